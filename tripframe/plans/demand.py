@@ -205,7 +205,8 @@ def zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return round_doubles(demand.trip_calendar_enrichment(_trips(spark, data_dir)))
+    trips = _trips(spark, data_dir)
+    return round_doubles(demand.trip_calendar_enrichment(trips), keep=trips.columns)
 
 
 def valid_demand_trips(spark: SparkSession, data_dir: str) -> DataFrame:

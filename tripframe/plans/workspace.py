@@ -36,11 +36,16 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return path
 
 
-def round_doubles(df: DataFrame, digits: int = 6) -> DataFrame:
-    """Round every double column, for reports compared across engines."""
+def round_doubles(df: DataFrame, digits: int = 6, keep=()) -> DataFrame:
+    """Round computed double columns, for reports compared across engines.
+
+    Columns named in ``keep`` (values passed through from the input) stay as
+    they are.
+    """
+    keep = set(keep)
     cols = []
     for field in df.schema.fields:
-        if isinstance(field.dataType, T.DoubleType):
+        if isinstance(field.dataType, T.DoubleType) and field.name not in keep:
             cols.append(F.round(F.col(field.name), digits).alias(field.name))
         else:
             cols.append(F.col(field.name))
