@@ -16,27 +16,32 @@ from tripframe.sources.tables import TripTables
 
 # Valid demand trips (both timestamps, positive duration, distance and total,
 # days 11-13 of any month) with their derived columns, in DuckDB SQL.
-VALID_DEMAND_TRIPS_CTE = """
+def valid_demand_trips_cte(table: str = "taxi_trips") -> str:
+    return f"""
 valid AS (
   SELECT *,
          CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
          CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
          (floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60 AS duration_minutes
-  FROM taxi_trips
+  FROM {table}
   WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
     AND (floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60 > 0
     AND trip_distance > 0 AND total_amount > 0
     AND day(tpep_pickup_datetime) IN (11, 12, 13)
 )"""
 
+
+VALID_DEMAND_TRIPS_CTE = valid_demand_trips_cte()
+
 TIME_BAND_SQL_EXPR = """CASE WHEN pickup_hour BETWEEN 0 AND 5 THEN 'Night'
             WHEN pickup_hour BETWEEN 6 AND 11 THEN 'Morning'
             WHEN pickup_hour BETWEEN 12 AND 16 THEN 'Afternoon'
             WHEN pickup_hour BETWEEN 17 AND 21 THEN 'Evening'
             ELSE 'Late' END"""
 
-HOURLY_DEMAND_SQL = f"""
-WITH {VALID_DEMAND_TRIPS_CTE},
+def hourly_demand_sql(cte: str = VALID_DEMAND_TRIPS_CTE) -> str:
+    return f"""
+WITH {cte},
 grouped AS (
   SELECT pickup_date, pickup_hour,
          COUNT(VendorID) AS trips, COUNT(*) AS n_rows,
@@ -59,12 +64,18 @@ SELECT pickup_date, pickup_hour, {TIME_BAND_SQL_EXPR} AS time_band,
 FROM grouped
 """
 
-BUSIEST_HOURS_SQL = f"""
-SELECT * FROM ({HOURLY_DEMAND_SQL}) h
+
+def busiest_hours_sql_over(cte: str = VALID_DEMAND_TRIPS_CTE) -> str:
+    return f"""
+SELECT * FROM ({hourly_demand_sql(cte)}) h
 ORDER BY trips DESC, total_revenue DESC, pickup_date, pickup_hour
 LIMIT 10
 """
 
+
+HOURLY_DEMAND_SQL = hourly_demand_sql()
+BUSIEST_HOURS_SQL = busiest_hours_sql_over()
+
 BUSIEST_HOURS_SQL_FORM_SQL = f"""
 WITH {VALID_DEMAND_TRIPS_CTE}
 SELECT pickup_date, pickup_hour, COUNT(*) AS trips,

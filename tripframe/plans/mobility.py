@@ -34,7 +34,7 @@ MOVING_SQL = f"""tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS N
   AND {DURATION_SQL_EXPR} > 0 AND trip_distance > 0"""
 
 
-def _measured_cte(hours_clause: str) -> str:
+def _measured_cte(hours_clause: str, table: str = "taxi_trips_legacy") -> str:
     return f"""
 measured AS (
   SELECT *, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
@@ -42,7 +42,7 @@ measured AS (
          {DURATION_SQL_EXPR} AS duration_minutes,
          {DURATION_SQL_EXPR} / 60 AS duration_hours,
          {HAVERSINE_SQL_EXPR} AS haversine_km
-  FROM taxi_trips_legacy
+  FROM {table}
   WHERE {MOVING_SQL} {hours_clause} AND {IN_BOX_SQL}
 ),
 kept AS (
@@ -55,9 +55,9 @@ kept AS (
 )"""
 
 
-def _hourly_mobility_sql(hours_clause: str) -> str:
+def hourly_mobility_sql_over(hours_clause: str, table: str = "taxi_trips_legacy", prefix: str = "") -> str:
     return f"""
-WITH {_measured_cte(hours_clause)},
+WITH {prefix}{_measured_cte(hours_clause, table)},
 ranked AS (
   SELECT pickup_hour, duration_minutes,
          row_number() OVER (PARTITION BY pickup_hour ORDER BY duration_minutes) AS rn,
@@ -87,8 +87,9 @@ GROUP BY k.pickup_hour ORDER BY k.pickup_hour
 
 _MOTION_HOURS = "AND hour(tpep_pickup_datetime) IN (11, 12, 13)"
 
-HOURLY_MOBILITY_SQL = _hourly_mobility_sql(_MOTION_HOURS)
-HOURLY_MOBILITY_ALL_HOURS_SQL = _hourly_mobility_sql("")
+MOTION_HOURS_SQL = _MOTION_HOURS
+HOURLY_MOBILITY_SQL = hourly_mobility_sql_over(_MOTION_HOURS)
+HOURLY_MOBILITY_ALL_HOURS_SQL = hourly_mobility_sql_over("")
 
 HOURLY_MOTION_COUNTS_SQL = f"""
 WITH {_measured_cte(_MOTION_HOURS)}
