@@ -64,7 +64,7 @@ def streaming_negative_amount_alerts(spark: SparkSession, data_dir: str) -> Data
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw recent files ingested as they arrive into a typed Parquet table."""
     root = job_dir(spark, "streaming_feed_ingest", fresh=True)
-    out, rejected, checkpoint = (os.path.join(root, p) for p in ("table", "rejected_files", "checkpoint"))
+    out, registry, checkpoint = (os.path.join(root, p) for p in ("table", "file_registry", "checkpoint"))
     lines = trip_stream.read_table_stream(spark, tables.table_path(data_dir, tables.FEED_LINES))
-    trip_stream.run_to_completion(feed_stream.start_feed_ingest(lines, out, rejected, checkpoint))
+    trip_stream.run_to_completion(feed_stream.start_feed_ingest(lines, out, registry, checkpoint))
     return spark.read.parquet(out).drop("batch_id")

@@ -129,9 +129,20 @@ def rejected_files(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
     )
 
 
-def accepted_lines(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
-    """Non-blank data lines of files whose name and header fit the layout."""
-    accepted = _candidate_files(lines, layout, name_pattern).where(F.col("accepted")).select("source_file")
+def file_decisions(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
+    """``source_file, header, accepted`` for every file whose header is in ``lines``."""
+    return _candidate_files(lines, layout, name_pattern).select("source_file", "header", "accepted")
+
+
+def accepted_lines(lines: DataFrame, layout, name_pattern: str, decisions: DataFrame | None = None) -> DataFrame:
+    """Non-blank data lines of files whose name and header fit the layout.
+
+    ``decisions`` (from :func:`file_decisions`) may carry header decisions
+    made earlier, for lines whose header is not among ``lines``.
+    """
+    if decisions is None:
+        decisions = file_decisions(lines, layout, name_pattern)
+    accepted = decisions.where(F.col("accepted")).select("source_file").distinct()
     return lines.where((F.col("line_number") > 1) & ~is_blank()).join(
         bounded_broadcast(accepted), "source_file", "left_semi"
     )
@@ -149,15 +160,17 @@ def read_feed(
     as_text: bool = False,
     trailing: Sequence[tuple[str, str]] = (),
     keep_line: bool = False,
+    decisions: DataFrame | None = None,
 ) -> FeedRead:
     """Read the accepted files of a feed with ``layout``.
 
     Returns rows of ``source_file, line_number`` and the layout columns
     (plus ``trailing`` ones), typed unless ``as_text``.  ``keep_line`` also
-    keeps the raw text as ``line``.
+    keeps the raw text as ``line``.  ``decisions`` replaces the header
+    decisions taken from ``lines`` (see :func:`accepted_lines`).
     """
     cols = list(layout_of(layout)) + list(trailing)
-    data = _split_fields(accepted_lines(lines, layout, name_pattern), [n for n, _ in cols])
+    data = _split_fields(accepted_lines(lines, layout, name_pattern, decisions), [n for n, _ in cols])
     values = [
         (F.col("_f")[n] if as_text else parse_as(F.col("_f")[n], t)).alias(n) for n, t in cols
     ]

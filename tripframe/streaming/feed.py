@@ -1,13 +1,19 @@
 """Ingest raw trip files as they arrive.
 
-The stream carries feed lines (``source_file, line_number, line``); each
-delivered file lands whole, as one file of the landing table, so every
-micro-batch holds complete files.  Each batch is read with the zone layout
-exactly as the batch reader does (header check, positional parsing, NULL
-rules) and written to a folder named after the batch id, replacing any
-partial output of an earlier attempt.  A batch replayed after a failure
-therefore rewrites its own folder and never duplicates rows, and batches that
-committed are never reprocessed.  Rejected files are written beside it.
+The stream carries feed lines (``source_file, line_number, line``) landed by
+the delivery process.  Each micro-batch:
+
+1. takes the header decision (layout check) of every file whose header line
+   is in the batch and records it in a small registry, one row per file;
+2. reads the batch's data lines of every file the registry accepts -- so a
+   file whose lines land across several micro-batches is still read, as
+   long as its header lands no later than its data lines;
+3. writes the typed rows to a folder named after the batch id, replacing
+   any partial output of an earlier attempt at the same batch.
+
+A batch replayed after a failure therefore rewrites its own folders and never
+duplicates rows, and committed batches are never reprocessed.  Files the
+header check rejects are listed in the registry with ``accepted = false``.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripframe.sources import feed
@@ -23,20 +30,29 @@ from tripframe.sources import feed
 def start_feed_ingest(
     lines: DataFrame,
     out_path: str,
-    rejected_path: str,
+    registry_path: str,
     checkpoint: str,
     layout=feed.ZONE_LAYOUT,
     name_pattern: str = feed.RECENT_FILES,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append each accepted file's typed rows to ``out_path`` once."""
+    """Append each accepted file's typed rows to ``out_path`` exactly once."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        read = feed.read_feed(batch, layout, name_pattern)
+        spark = batch.sparkSession
+        feed.file_decisions(batch, layout, name_pattern).write.mode("overwrite").parquet(
+            os.path.join(registry_path, f"batch_id={batch_id}")
+        )
+        known = spark.read.parquet(registry_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        read = feed.read_feed(batch, layout, name_pattern, decisions=known)
         read.rows.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
-        read.rejected.write.mode("overwrite").json(os.path.join(rejected_path, f"batch_id={batch_id}"))
 
     writer = lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def rejected_files(spark, registry_path: str) -> DataFrame:
+    """Files whose header the ingest rejected."""
+    return spark.read.parquet(registry_path).where(~F.col("accepted")).select("source_file", "header")
