@@ -55,7 +55,11 @@ def haversine_km(
     half_dphi = F.radians(la2 - la1) / 2
     half_dlmb = F.radians(lo2 - lo1) / 2
     a = F.pow(F.sin(half_dphi), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(half_dlmb), 2)
-    a = F.when(a < 0, F.lit(0.0)).when(a > 1, F.lit(1.0)).otherwise(a)
+    # least/greatest skip NULLs, but the finiteness guard below already makes
+    # the result NULL for any NULL or NaN input, so the clamp only meets
+    # finite values.  It keeps the expression small: filters on the distance
+    # are evaluated without common-subexpression elimination.
+    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
     dist = F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
     finite = _finite(la1) & _finite(lo1) & _finite(la2) & _finite(lo2)
     return F.when(finite, dist)

@@ -102,19 +102,31 @@ def feed_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split both feeds into clean typed rows and bad lines, each written to
-    its own table; returns the bad lines as saved."""
+    """Split both feeds into clean typed rows and bad lines, each in its own table.
+
+    Each feed is parsed once into a staging table partitioned by outcome;
+    ``clean_<era>`` is its clean partition and ``bad_lines`` gathers the bad
+    partitions of both feeds.  Returns the bad lines as saved.
+    """
     lines = _lines(spark, data_dir)
     out = job_dir(spark, "quarantine_bad_lines")
     bad_parts = []
     for era, layout, pattern in (("2024", ZONE_LAYOUT, feed.RECENT_FILES), ("2015", COORDINATE_LAYOUT, feed.LEGACY_FILES)):
-        clean, bad = feed.split_clean_and_bad(lines, layout, pattern)
-        write_parquet(clean, os.path.join(out, f"clean_{era}"))
-        bad_parts.append(bad)
+        staged = os.path.join(out, f"lines_{era}")
+        write_parquet(feed.classify_lines(lines, layout, pattern), staged, partition_by=["outcome"])
+        bad_parts.append(
+            spark.read.parquet(staged).where("outcome = 'bad'").select("source_file", "line_number", "reason", "line")
+        )
     write_parquet(bad_parts[0].unionByName(bad_parts[1]), os.path.join(out, "bad_lines"))
     return spark.read.parquet(os.path.join(out, "bad_lines"))
 
 
+def clean_feed_rows(spark: SparkSession, data_dir: str, era: str) -> DataFrame:
+    """The clean typed rows :func:`quarantine_bad_lines` kept for ``era``."""
+    staged = os.path.join(job_dir(spark, "quarantine_bad_lines"), f"lines_{era}")
+    return spark.read.parquet(staged).where("outcome = 'clean'").drop("reason", "line", "outcome")
+
+
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     recent = feed.late_rows(feed.read_recent_feed(lines).rows)

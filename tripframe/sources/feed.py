@@ -149,8 +149,16 @@ def accepted_lines(lines: DataFrame, layout, name_pattern: str, decisions: DataF
 
 
 def _split_fields(data: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``_f``, the line's fields as a struct of strings.
+
+    The struct comes out of a one-element ``inline`` generator.  Catalyst
+    does not push filters through a generator or merge it into later
+    projections, so each line is parsed exactly once however many tests and
+    columns use its fields.
+    """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    return data.withColumn("_f", F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE"}))
+    parsed = F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE"})
+    return data.select("*", F.inline(F.array(F.struct(parsed.alias("_f")))))
 
 
 def read_feed(
@@ -207,32 +215,58 @@ def bad_lines(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
 
 
 def _classified(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
+    """Typed layout columns plus ``reason`` and ``line``.
+
+    Each field is parsed once; a field fails when its text is non-empty and
+    its typed value is NULL.
+    """
     cols = list(layout_of(layout))
     data = _split_fields(accepted_lines(lines, layout, name_pattern), [n for n, _ in cols])
-    failures = []
-    for n, t in cols:
-        if t == "string":
-            continue
-        raw = F.col("_f")[n]
-        failures.append(raw.isNotNull() & (raw != F.lit("")) & parse_as(raw, t).isNull())
+    raw = {n: f"_raw_{i}" for i, (n, _) in enumerate(cols)}
+    typed = data.select(
+        "source_file",
+        "line_number",
+        "line",
+        *[F.col("_f")[n].alias(raw[n]) for n, _ in cols],
+    ).select("*", *[parse_as(F.col(raw[n]), t).alias(n) for n, t in cols])
     unparseable = F.lit(False)
-    for f in failures:
-        unparseable = unparseable | f
+    for n, t in cols:
+        if t != "string":
+            text = F.col(raw[n])
+            unparseable = unparseable | (text.isNotNull() & (text != F.lit("")) & F.col(n).isNull())
     reason = (
         F.when(field_count() < F.lit(len(cols)), F.lit("short"))
         .when(unparseable, F.lit("unparseable"))
         .otherwise(F.lit(None).cast("string"))
     )
-    return data.withColumn("reason", reason)
+    return typed.select("source_file", "line_number", "line", *[n for n, _ in cols], reason.alias("reason"))
+
+
+def classify_lines(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
+    """Every data line of the accepted files, typed, with its outcome.
+
+    Columns: ``source_file, line_number``, the layout columns, ``reason``
+    (NULL for a good line), ``line`` (kept only for bad lines) and
+    ``outcome`` (``clean`` or ``bad``).  One parse per line serves both the
+    clean table and the quarantine.
+    """
+    cols = [n for n, _ in layout_of(layout)]
+    bad = F.col("reason").isNotNull()
+    return _classified(lines, layout, name_pattern).select(
+        "source_file",
+        "line_number",
+        *cols,
+        "reason",
+        F.when(bad, F.col("line")).alias("line"),
+        F.when(bad, F.lit("bad")).otherwise(F.lit("clean")).alias("outcome"),
+    )
 
 
 def split_clean_and_bad(lines: DataFrame, layout, name_pattern: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows of the good lines, and the bad lines with their reason."""
-    cols = list(layout_of(layout))
+    cols = [n for n, _ in layout_of(layout)]
     classified = _classified(lines, layout, name_pattern)
-    clean = classified.where(F.col("reason").isNull()).select(
-        "source_file", "line_number", *[parse_as(F.col("_f")[n], t).alias(n) for n, t in cols]
-    )
+    clean = classified.where(F.col("reason").isNull()).select("source_file", "line_number", *cols)
     bad = classified.where(F.col("reason").isNotNull()).select("source_file", "line_number", "reason", "line")
     return clean, bad
 
