@@ -49,6 +49,7 @@ CASES = [
     (fares.avg_tip_by_vendor_band, fares.AVG_TIP_BY_VENDOR_BAND_SQL),
     (fares.fare_correlations, fares.FARE_CORRELATIONS_SQL),
     (fares.fare_correlations_drop_nulls, fares.FARE_CORRELATIONS_DROP_NULLS_SQL),
+    (fares.payment_type_tips, fares.PAYMENT_TYPE_TIPS_SQL),
     (profile.null_profile, profile.NULL_PROFILE_SQL),
     (profile.hour_distribution, profile.HOUR_DISTRIBUTION_SQL),
     (profile.day_distribution, profile.DAY_DISTRIBUTION_SQL),

@@ -79,6 +79,25 @@ def avg_tip_by_vendor_band(trips: DataFrame) -> DataFrame:
     )
 
 
+def payment_type_tips(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and payment type: trips, mean tip and tip share of fare.
+
+    ``tip_share_of_fare`` is total tip over total fare among rows with a
+    positive fare (NULL when there is none); tips skip NULLs.
+    """
+    parts = {}
+    for label, df in datasets.items():
+        positive = F.col("fare_amount") > 0
+        parts[label] = df.groupBy("payment_type").agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("tip_amount").alias("avg_tip_amount"),
+            F.try_divide(
+                F.sum(F.when(positive, F.col("tip_amount"))), F.sum(F.when(positive, F.col("fare_amount")))
+            ).alias("tip_share_of_fare"),
+        )
+    return union_datasets(parts)
+
+
 # Column pairs whose correlation the fare report gives, in report order.
 CORRELATION_PAIRS = (
     ("trip_distance", "fare_amount"),

@@ -47,6 +47,19 @@ FROM taxi_trips GROUP BY 1, 2
 """
 
 
+PAYMENT_TYPE_TIPS_SQL = """
+SELECT '2024' AS dataset, payment_type, COUNT(*) AS trips, round(AVG(tip_amount), 6) AS avg_tip_amount,
+       round(SUM(tip_amount) FILTER (WHERE fare_amount > 0)
+             / NULLIF(SUM(fare_amount) FILTER (WHERE fare_amount > 0), 0), 6) AS tip_share_of_fare
+FROM taxi_trips GROUP BY payment_type
+UNION ALL
+SELECT '2015', payment_type, COUNT(*), round(AVG(tip_amount), 6),
+       round(SUM(tip_amount) FILTER (WHERE fare_amount > 0)
+             / NULLIF(SUM(fare_amount) FILTER (WHERE fare_amount > 0), 0), 6)
+FROM taxi_trips_legacy GROUP BY payment_type
+"""
+
+
 def _correlation_sql(fill: bool) -> str:
     def r(table: str, a: str, b: str) -> str:
         if fill:
@@ -100,3 +113,8 @@ def fare_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_correlations_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_doubles(fares.fare_correlations(_tables(spark, data_dir).both_eras(), nulls="drop"))
+
+
+def payment_type_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean tip and tip share of fare per payment type in each trip table."""
+    return round_doubles(fares.payment_type_tips(_tables(spark, data_dir).both_eras()))
