@@ -49,3 +49,22 @@ def test_write_parquet_replaces_content(spark, scratch):
     files.write_parquet(recent_df(spark, [recent_trip()] * 2), dst)
     back = spark.read.parquet(dst)
     assert back.count() == 2 and back.schema == recent_df(spark, []).schema
+
+
+def test_prepare_slices_from_csv_files(spark, scratch):
+    from helpers import TS
+    from tripframe.plans import feed as feed_jobs
+
+    rows = [
+        recent_trip(tpep_pickup_datetime=TS(2024, 5, 12, 5, 30)),
+        recent_trip(tpep_pickup_datetime=TS(2024, 5, 12, 9, 30)),  # outside the hours
+        recent_trip(tpep_pickup_datetime=TS(2024, 5, 15, 6, 0)),  # outside the days
+        recent_trip(tpep_pickup_datetime=TS(2023, 5, 13, 6, 0)),  # other year
+    ]
+    src = os.path.join(scratch, "csv")
+    _write_csv(recent_df(spark, rows), src)
+    day_slice = feed_jobs.prepare_day_hour_slice(spark, src, os.path.join(scratch, "slice"))
+    got = day_slice.rows.collect()
+    assert [(r.pickup_day, r.pickup_hour) for r in got] == [(12, 5)]
+    hour_slice = feed_jobs.prepare_hour_slice(spark, src, os.path.join(scratch, "hours"), layout=ZONE_LAYOUT, year=2024)
+    assert sorted(r.pickup_hour for r in hour_slice.rows.collect()) == [5, 6]

@@ -201,3 +201,14 @@ def test_weekday_hour_demand_null_group(spark):
 def test_calendar_enrichment(spark):
     got = demand.trip_calendar_enrichment(recent_df(spark, [recent_trip(tpep_pickup_datetime=TS(2024, 1, 13, 23, 0))])).first()
     assert (got.weekday, got.is_weekend, got.time_band, got.pickup_date) == ("Sat", 1, "Late", datetime.date(2024, 1, 13))
+
+
+def test_generic_counts_and_share(spark):
+    rows = [recent_trip(PULocationID=1), recent_trip(PULocationID=2, VendorID=None), recent_trip(PULocationID=2)]
+    df = recent_df(spark, rows)
+    assert demand.row_count(df).first().total_rows == 3
+    assert demand.distinct_pickup_zones(df, ["VendorID"]).where("VendorID = 1").first().unique_pickup_zones == 2
+    share = demand.trip_share(df, ["PULocationID"]).collect()
+    assert {r.PULocationID: round(r.trip_share_in_personal_window, 4) for r in share} == {1: 33.3333, 2: 33.3333}
+    renamed = filters.project_rename(df, ["PULocationID"], {"PULocationID": "zone"})
+    assert renamed.columns == ["zone"]

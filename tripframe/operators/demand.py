@@ -31,6 +31,29 @@ HOURLY_DEMAND_COLUMNS = [
 ]
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, ``total_rows``: the number of rows (repeats included)."""
+    return df.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def distinct_pickup_zones(trips: DataFrame, keys: Sequence) -> DataFrame:
+    """Exact number of distinct non-NULL pickup zones per group of ``keys``."""
+    return trips.groupBy(*keys).agg(F.count_distinct("PULocationID").alias("unique_pickup_zones"))
+
+
+def trip_share(trips: DataFrame, keys: Sequence) -> DataFrame:
+    """Per group: trips with a vendor, and their percentage of *all* rows.
+
+    The denominator counts every row, so shares add up to less than 100
+    when vendors are missing.  It is a window over the grouped rows.
+    """
+    grouped = trips.groupBy(*keys).agg(F.count("VendorID").alias("trips"), F.count(F.lit(1)).alias("_rows"))
+    return grouped.withColumn(
+        "trip_share_in_personal_window",
+        F.try_divide(F.col("trips") * F.lit(100.0), F.sum("_rows").over(Window.partitionBy())),
+    ).drop("_rows")
+
+
 def trip_calendar_enrichment(trips: DataFrame) -> DataFrame:
     """Every trip with its pickup calendar parts, weekday, band and duration."""
     minutes = tm.duration_minutes()

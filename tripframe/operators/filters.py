@@ -107,3 +107,9 @@ def paid_trips(trips: DataFrame) -> DataFrame:
 def negative_amount_trips(trips: DataFrame) -> DataFrame:
     """Total strictly below zero, such as refunds."""
     return trips.where(F.col("total_amount") < 0)
+
+
+def project_rename(df: DataFrame, columns: Sequence[str] | None = None, renames: dict[str, str] | None = None) -> DataFrame:
+    """Keep ``columns`` (all when None), then rename per ``renames``."""
+    out = df.select(*columns) if columns is not None else df
+    return out.withColumnsRenamed(renames) if renames else out

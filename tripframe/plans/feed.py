@@ -18,7 +18,8 @@ from tripframe.operators import demand, fares, filters, mobility, profile
 from tripframe.plans.profile import save_report
 from tripframe.plans.workspace import job_dir, round_doubles
 from tripframe.schemas import COORDINATE_LAYOUT, ZONE_LAYOUT, ZONE_TRAILING
-from tripframe.sources import feed
+from tripframe.sources import feed, files
+from tripframe.sources.feed import FeedRead
 from tripframe.sources.files import write_parquet
 from tripframe.sources.tables import TripTables
 
@@ -62,6 +63,35 @@ def prepare_recent_slice_from(
     return kept.select(*_layout_names(ZONE_LAYOUT), "pickup_hour", "pickup_day")
 
 
+def prepare_hour_slice(
+    spark: SparkSession, src: str, dst: str, layout=COORDINATE_LAYOUT, year: int = 2015,
+    start_hour: int = SLICE_HOURS[0], length: int = SLICE_HOURS[1],
+) -> FeedRead:
+    """CSV files at ``src`` read with ``layout``, cut to ``year`` and the hour
+    window, written to ``dst`` as Parquet with ``pickup_hour``.
+
+    Returns the written slice read back and the files the header check rejected.
+    """
+    read = files.read_csv_typed(spark, src, layout)
+    rows = read.rows.withColumn("pickup_hour", tm.pickup_hour())
+    kept = filters.in_hour_window(rows, year, start_hour, length, hour_col="pickup_hour")
+    return FeedRead(write_slice(spark, kept, dst), read.rejected)
+
+
+def prepare_day_hour_slice(
+    spark: SparkSession, src: str, dst: str, layout=ZONE_LAYOUT, year: int = 2024,
+    start_day: int = RECENT_SLICE_DAYS[0], day_length: int = RECENT_SLICE_DAYS[1],
+    start_hour: int = SLICE_HOURS[0], hour_length: int = SLICE_HOURS[1],
+) -> FeedRead:
+    """As :func:`prepare_hour_slice`, also keeping a day window of every month
+    and adding ``pickup_day``."""
+    read = files.read_csv_typed(spark, src, layout)
+    rows = read.rows.withColumns({"pickup_hour": tm.pickup_hour(), "pickup_day": tm.pickup_day()})
+    kept = filters.in_hour_window(rows, year, start_hour, hour_length, hour_col="pickup_hour")
+    kept = filters.in_day_window(kept, start_day, day_length, day_col="pickup_day")
+    return FeedRead(write_slice(spark, kept, dst), read.rejected)
+
+
 def write_slice(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a slice as Parquet, replacing earlier output, and read it back."""
     write_parquet(df, path)
