@@ -71,6 +71,7 @@ CASES = [
     (feed.busiest_hours_from_feed, feed.BUSIEST_HOURS_FROM_FEED_SQL),
     (feed.hourly_mobility_from_feed, feed.HOURLY_MOBILITY_FROM_FEED_SQL),
     (feed.rate_code_counts_csv, feed.RATE_CODE_COUNTS_CSV_SQL),
+    (feed.profile_report_from_slices, feed.PROFILE_REPORT_FROM_SLICES_SQL),
     (streams.streaming_hourly_demand, streams.STREAMING_HOURLY_DEMAND_SQL),
     (streams.streaming_zone_counts, streams.STREAMING_ZONE_COUNTS_SQL),
     (streams.streaming_negative_amount_alerts, streams.STREAMING_NEGATIVE_AMOUNT_ALERTS_SQL),

@@ -45,13 +45,15 @@ def trip_share(trips: DataFrame, keys: Sequence) -> DataFrame:
     """Per group: trips with a vendor, and their percentage of *all* rows.
 
     The denominator counts every row, so shares add up to less than 100
-    when vendors are missing.  It is a window over the grouped rows.
+    when vendors are missing.  ``keys`` may have any number of groups, so the
+    denominator is a scalar subquery (one aggregate row) rather than a window
+    that would gather every group into one task.
     """
-    grouped = trips.groupBy(*keys).agg(F.count("VendorID").alias("trips"), F.count(F.lit(1)).alias("_rows"))
+    total = trips.select(F.count(F.lit(1))).scalar()
+    grouped = trips.groupBy(*keys).agg(F.count("VendorID").alias("trips"))
     return grouped.withColumn(
-        "trip_share_in_personal_window",
-        F.try_divide(F.col("trips") * F.lit(100.0), F.sum("_rows").over(Window.partitionBy())),
-    ).drop("_rows")
+        "trip_share_in_personal_window", F.try_divide(F.col("trips") * F.lit(100.0), total)
+    )
 
 
 def trip_calendar_enrichment(trips: DataFrame) -> DataFrame:

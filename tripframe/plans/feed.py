@@ -409,3 +409,25 @@ def _mobility_from_feed_sql() -> str:
 
 BUSIEST_HOURS_FROM_FEED_SQL = _busiest_from_feed_sql()
 HOURLY_MOBILITY_FROM_FEED_SQL = _mobility_from_feed_sql()
+
+
+def _slices_report_sql() -> str:
+    from tripframe.plans.profile import _report_rows_sql
+    from tripframe.plans.zones import LOOKUP_ROWS_CTE
+
+    legacy_cols = list(COORDINATE_LAYOUT) + [("pickup_hour", "int")]
+    recent_cols = list(ZONE_LAYOUT) + [("pickup_hour", "int"), ("pickup_day", "int")]
+    return f"""
+WITH {LOOKUP_ROWS_CTE},
+{_LEGACY_SLICE_CTE},
+{_RECENT_SLICE_CTE},
+report AS (
+{_report_rows_sql("2024", "recent_slice", recent_cols, "pickup_hour", "pickup_day", True)}
+UNION ALL
+{_report_rows_sql("2015", "legacy_slice", legacy_cols, "pickup_hour", None, False)}
+)
+SELECT dataset, metric, key, round(CAST(value AS DOUBLE), 6) AS value FROM report
+"""
+
+
+PROFILE_REPORT_FROM_SLICES_SQL = _slices_report_sql()
