@@ -22,7 +22,7 @@ TS = datetime.datetime
 
 
 def recent_trip(**values):
-    """A zone-layout row with harmless defaults, overridden by ``values``."""
+    """A made-up zone-layout row with harmless defaults, overridden by ``values``."""
     row = {
         "VendorID": 1,
         "tpep_pickup_datetime": TS(2024, 3, 12, 8, 0, 0),
@@ -49,7 +49,7 @@ def recent_trip(**values):
 
 
 def legacy_trip(**values):
-    """A coordinate-layout row inside the service box, overridden by ``values``."""
+    """A made-up coordinate-layout row inside the service box, overridden by ``values``."""
     row = {
         "VendorID": 1,
         "tpep_pickup_datetime": TS(2015, 3, 12, 12, 0, 0),

@@ -212,3 +212,31 @@ def test_generic_counts_and_share(spark):
     assert {r.PULocationID: round(r.trip_share_in_personal_window, 4) for r in share} == {1: 33.3333, 2: 33.3333}
     renamed = filters.project_rename(df, ["PULocationID"], {"PULocationID": "zone"})
     assert renamed.columns == ["zone"]
+
+
+def _executed(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_paid_filter_reaches_the_scan(spark, data_dir):
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet")
+    plan = _executed(filters.paid_trips(trips).select("RatecodeID"))
+    assert "GreaterThan(trip_distance,0.0)" in plan and "IsNotNull(fare_amount)" in plan
+    assert "ReadSchema: struct<trip_distance:double,RatecodeID:int,fare_amount:double>" in plan
+
+
+def test_top_zones_broadcast_the_checked_lookup(spark, data_dir):
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet")
+    lookup = spark.read.parquet(f"{data_dir}/taxi_zones.parquet")
+    plan = _executed(zones.top_pickup_zones(trips, lookup))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_hot_zone_counts_stay_exact(spark):
+    # A third of the made-up trips start in one zone.
+    rows = [recent_trip(PULocationID=161) for _ in range(30)] + [recent_trip(PULocationID=k) for k in range(1, 61)]
+    df = recent_df(spark, rows).repartition(7)
+    lookup = zones_df(spark, [(str(k), "B", f"Z{k}", "S") for k in range(1, 266)])
+    top = zones.top_pickup_zones(df, lookup, k=1).first()
+    assert (top.PULocationID, top["count"]) == (161, 30)
+    assert zones.lookup_coverage(df, lookup).first().matched_rows == 90
