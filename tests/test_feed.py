@@ -83,3 +83,12 @@ def test_type_inference(spark):
     types = feed.infer_types(text, [n for n, _ in COORDINATE_LAYOUT])
     assert types["VendorID"] == "int" and types["trip_distance"] == "double"
     assert types["tpep_pickup_datetime"] == "timestamp_ntz" and types["store_and_fwd_flag"] == "string"
+
+
+def test_doubled_quotes_inside_a_quoted_field(spark):
+    # A made-up line whose flag field holds an escaped quote and a comma.
+    line = '1,2024-03-01 07:26:04,2024-03-01 07:39:26,1,4.9,2,"say ""hi"", ok",10,217,2,68,5,0.5,0,6.55,1,83.8'
+    files = {"in/yellow_tripdata_2024-03.csv": [ZONE_HEADER, line]}
+    row = feed.read_recent_feed(lines_df(spark, files)).rows.first()
+    assert row.store_and_fwd_flag == 'say "hi", ok' and row.PULocationID == 10 and row.total_amount == 83.8
+    assert feed.bad_lines(lines_df(spark, files), ZONE_LAYOUT, feed.RECENT_FILES).count() == 0

@@ -258,7 +258,10 @@ _PARSE_SQL = {
 
 def _text_sql(i: int) -> str:
     f = f"f[{i}]"
-    return f"NULLIF(CASE WHEN {f} LIKE '\"%\"' AND length({f}) >= 2 THEN {f}[2:-2] ELSE {f} END, '')"
+    return (
+        f"NULLIF(CASE WHEN {f} LIKE '\"%\"' AND length({f}) >= 2 "
+        f"THEN replace({f}[2:-2], '\"\"', '\"') ELSE {f} END, '')"
+    )
 
 
 def _parse_sql(i: int, type_name: str) -> str:

@@ -82,7 +82,8 @@ def layout_check(lines: DataFrame) -> DataFrame:
 
     ``layout`` is ``zone``, ``coordinate`` or ``unknown``; ``header_fields``
     is the number of comma-separated header names.  Counting is a partial
-    aggregation per file, so a very large file costs one row per map task.
+    aggregation per file, so a very large file costs one row per map task;
+    the header table has one row per file.
     """
     counts = (
         lines.where(F.col("line_number") > 1)
@@ -100,10 +101,10 @@ def layout_check(lines: DataFrame) -> DataFrame:
         .alias("layout"),
         F.size("names").cast("int").alias("header_fields"),
     )
-    files = lines.select("source_file").distinct()
+    # Every file has a header row, data or blank lines, or both, so the outer
+    # join of the two one-row-per-file tables lists every file.
     return (
-        files.join(headers, "source_file", "left")
-        .join(counts, "source_file", "left")
+        headers.join(counts, "source_file", "full_outer")
         .select(
             "source_file",
             F.coalesce(F.col("layout"), F.lit("unknown")).alias("layout"),
@@ -157,7 +158,7 @@ def _split_fields(data: DataFrame, names: Sequence[str]) -> DataFrame:
     columns use its fields.
     """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("line"), ddl, {"mode": "PERMISSIVE", "escape": '"'})
     return data.select("*", F.inline(F.array(F.struct(parsed.alias("_f")))))
 
 
