@@ -17,6 +17,7 @@ from tripframe.sources.tables import TripTables
 # Valid demand trips (both timestamps, positive duration, distance and total,
 # days 11-13 of any month) with their derived columns, in DuckDB SQL.
 def valid_demand_trips_cte(table: str = "taxi_trips") -> str:
+    """DuckDB CTE ``valid``: the valid demand trips of ``table`` with derived columns."""
     return f"""
 valid AS (
   SELECT *,
@@ -40,6 +41,7 @@ TIME_BAND_SQL_EXPR = """CASE WHEN pickup_hour BETWEEN 0 AND 5 THEN 'Night'
             ELSE 'Late' END"""
 
 def hourly_demand_sql(cte: str = VALID_DEMAND_TRIPS_CTE) -> str:
+    """DuckDB SQL of the hourly demand report over the ``valid`` CTE given."""
     return f"""
 WITH {cte},
 grouped AS (
@@ -66,6 +68,7 @@ FROM grouped
 
 
 def busiest_hours_sql_over(cte: str = VALID_DEMAND_TRIPS_CTE) -> str:
+    """DuckDB SQL of the ten busiest date-hours over the ``valid`` CTE given."""
     return f"""
 SELECT * FROM ({hourly_demand_sql(cte)}) h
 ORDER BY trips DESC, total_revenue DESC, pickup_date, pickup_hour
@@ -196,31 +199,38 @@ def busiest_hours_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid demand trips on days 11-13 per time-of-day band: trips, mean duration and distance, revenue."""
     return round_doubles(demand.time_band_summary(_trips(spark, data_dir)))
 
 
 def weekend_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid demand trips on days 11-13 per weekend flag and time-of-day band."""
     return round_doubles(demand.weekend_band_summary(_trips(spark, data_dir)))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean total per weekday and pickup hour, over all trips."""
     return round_doubles(demand.weekday_hour_demand(_trips(spark, data_dir)))
 
 
 def monthly_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue, mean distance and refunds per pickup year and month, stray years included."""
     return round_doubles(demand.monthly_trip_summary(_trips(spark, data_dir)))
 
 
 def zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per pickup zone id and pickup date, over all trips."""
     return round_doubles(demand.zone_daily_demand(_trips(spark, data_dir)))
 
 
 def trip_calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recent trip with calendar parts, weekday, weekend flag, band and duration."""
     trips = _trips(spark, data_dir)
     return round_doubles(demand.trip_calendar_enrichment(trips), keep=trips.columns)
 
 
 def valid_demand_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent trips the demand reports count (complete, positive, days 11-13)."""
     return filters.valid_demand_trips(_trips(spark, data_dir))
 
 
@@ -235,10 +245,12 @@ def in_day_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent trips with positive distance and positive fare."""
     return filters.paid_trips(_trips(spark, data_dir))
 
 
 def negative_amount_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent trips with a total below zero, such as refunds."""
     return filters.negative_amount_trips(_trips(spark, data_dir))
 
 

@@ -88,30 +88,37 @@ def _tables(spark: SparkSession, data_dir: str) -> TripTables:
 
 
 def rate_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid recent trips per rate code."""
     return fares.rate_code_counts(_tables(spark, data_dir).trips())
 
 
 def rate_code_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid recent trips per rate code, in Spark SQL."""
     return fares.rate_code_counts_sql(spark, _tables(spark, data_dir).trips())
 
 
 def rate_code_share_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid trips per rate code in each table with each code's share of the table."""
     return round_doubles(fares.rate_code_share_by_era(_tables(spark, data_dir).both_eras()))
 
 
 def avg_tip_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tip per vendor in each trip table, unfiltered."""
     return round_doubles(fares.avg_tip_by_vendor(_tables(spark, data_dir).both_eras()))
 
 
 def avg_tip_by_vendor_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean tip and card trips per vendor and time-of-day band of recent trips."""
     return round_doubles(fares.avg_tip_by_vendor_band(_tables(spark, data_dir).trips()))
 
 
 def fare_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of distance, fare and tip per table, NULLs counted as zero."""
     return round_doubles(fares.fare_correlations(_tables(spark, data_dir).both_eras(), nulls="zero"))
 
 
 def fare_correlations_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of distance, fare and tip per table, leaving out NULL pairs."""
     return round_doubles(fares.fare_correlations(_tables(spark, data_dir).both_eras(), nulls="drop"))
 
 

@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.functions import temporal as tm
 from tripframe.operators import demand, fares, filters, mobility, profile
-from tripframe.plans.profile import save_report
+from tripframe.plans.demand import busiest_hours_sql_over, valid_demand_trips_cte
+from tripframe.plans.mobility import MOTION_HOURS_SQL, hourly_mobility_sql_over
+from tripframe.plans.profile import report_rows_sql, save_report
+from tripframe.plans.zones import LOOKUP_ROWS_CTE
 from tripframe.plans.workspace import job_dir, round_doubles
 from tripframe.schemas import COORDINATE_LAYOUT, ZONE_LAYOUT, ZONE_TRAILING
 from tripframe.sources import feed, files
@@ -115,6 +118,8 @@ def read_trips_zone_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_trips_coordinate_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older raw files as typed coordinate-layout rows; rejected files are reported
+    to ``rejected_files`` in the job folder."""
     lines = _lines(spark, data_dir)
     read = feed.read_legacy_feed(lines)
     read.rejected.write.mode("overwrite").json(
@@ -124,10 +129,12 @@ def read_trips_coordinate_layout(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def read_trips_as_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent raw files with every field kept as text under the zone layout's names."""
     return feed.read_recent_feed_text(_lines(spark, data_dir)).rows
 
 
 def feed_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw file's layout by header, with its data and blank line counts."""
     return feed.layout_check(_lines(spark, data_dir))
 
 
@@ -158,6 +165,7 @@ def clean_feed_rows(spark: SparkSession, data_dir: str, era: str) -> DataFrame:
 
 
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw files whose pickup month differs from the file's month."""
     lines = _lines(spark, data_dir)
     recent = feed.late_rows(feed.read_recent_feed(lines).rows)
     legacy = feed.late_rows(feed.read_legacy_feed(lines).rows)
@@ -172,6 +180,7 @@ def ingest_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_legacy_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older raw files cut to 2015 and hours 5-8, written as Parquet (rejected files reported)."""
     lines = _lines(spark, data_dir)
     out = job_dir(spark, "prepare_legacy_slice")
     _report_rejected(lines, COORDINATE_LAYOUT, feed.LEGACY_FILES, os.path.join(out, "rejected_files"))
@@ -179,6 +188,7 @@ def prepare_legacy_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_recent_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent raw files cut to 2024, days 12-14 and hours 5-8, written as Parquet (rejected files reported)."""
     lines = _lines(spark, data_dir)
     out = job_dir(spark, "prepare_recent_slice")
     _report_rejected(lines, ZONE_LAYOUT, feed.RECENT_FILES, os.path.join(out, "rejected_files"))
@@ -397,14 +407,10 @@ WRITE_TRIPS_PARQUET_SQL = "SELECT * FROM taxi_trips"
 
 
 def _busiest_from_feed_sql() -> str:
-    from tripframe.plans.demand import busiest_hours_sql_over, valid_demand_trips_cte
-
     return busiest_hours_sql_over(_RECENT_SLICE_CTE + ",\n" + valid_demand_trips_cte("recent_slice"))
 
 
 def _mobility_from_feed_sql() -> str:
-    from tripframe.plans.mobility import MOTION_HOURS_SQL, hourly_mobility_sql_over
-
     return hourly_mobility_sql_over(
         MOTION_HOURS_SQL, table="legacy", prefix=feed_rows_cte(COORDINATE_LAYOUT, "legacy") + ",\n"
     )
@@ -415,9 +421,6 @@ HOURLY_MOBILITY_FROM_FEED_SQL = _mobility_from_feed_sql()
 
 
 def _slices_report_sql() -> str:
-    from tripframe.plans.profile import _report_rows_sql
-    from tripframe.plans.zones import LOOKUP_ROWS_CTE
-
     legacy_cols = list(COORDINATE_LAYOUT) + [("pickup_hour", "int")]
     recent_cols = list(ZONE_LAYOUT) + [("pickup_hour", "int"), ("pickup_day", "int")]
     return f"""
@@ -425,9 +428,9 @@ WITH {LOOKUP_ROWS_CTE},
 {_LEGACY_SLICE_CTE},
 {_RECENT_SLICE_CTE},
 report AS (
-{_report_rows_sql("2024", "recent_slice", recent_cols, "pickup_hour", "pickup_day", True)}
+{report_rows_sql("2024", "recent_slice", recent_cols, "pickup_hour", "pickup_day", True)}
 UNION ALL
-{_report_rows_sql("2015", "legacy_slice", legacy_cols, "pickup_hour", None, False)}
+{report_rows_sql("2015", "legacy_slice", legacy_cols, "pickup_hour", None, False)}
 )
 SELECT dataset, metric, key, round(CAST(value AS DOUBLE), 6) AS value FROM report
 """

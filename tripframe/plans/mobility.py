@@ -56,6 +56,7 @@ kept AS (
 
 
 def hourly_mobility_sql_over(hours_clause: str, table: str = "taxi_trips_legacy", prefix: str = "") -> str:
+    """DuckDB SQL of the hourly mobility report over ``table`` (``prefix`` adds CTEs)."""
     return f"""
 WITH {prefix}{_measured_cte(hours_clause, table)},
 ranked AS (
@@ -202,55 +203,68 @@ def hourly_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_mobility_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly mobility report for every pickup hour of the day."""
     return round_doubles(mobility.hourly_mobility(_legacy(spark, data_dir), hours=None))
 
 
 def hourly_mobility_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly mobility report in Spark SQL; equals the DataFrame form."""
     return round_doubles(mobility.hourly_mobility_sql(spark, _legacy(spark, data_dir)))
 
 
 def hourly_motion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mobility trips per hour counted with the pandas-UDF distance, a check of the native one."""
     return mobility.hourly_motion_counts(_legacy(spark, data_dir))
 
 
 def slowest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five mobility trips with the most minutes per metered km."""
     legacy = _legacy(spark, data_dir)
     return round_doubles(mobility.slowest_trips(legacy), keep=legacy.columns)
 
 
 def fastest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five mobility trips with the highest metered speed."""
     legacy = _legacy(spark, data_dir)
     return round_doubles(mobility.fastest_trips(legacy), keep=legacy.columns)
 
 
 def trip_motion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every older trip with km, duration, speed, pace, distance, detour and congestion flag."""
     legacy = _legacy(spark, data_dir)
     return round_doubles(mobility.trip_motion_metrics(legacy), keep=legacy.columns)
 
 
 def valid_motion_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older trips with complete, positive duration and distance, picked up in hours 11-13."""
     return filters.valid_motion_trips(_legacy(spark, data_dir))
 
 
 def within_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older trips with both endpoints inside the service box."""
     return filters.within_bounding_box(_legacy(spark, data_dir))
 
 
 def min_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older trips whose endpoints are more than 0.2 km apart."""
     return filters.min_displacement(_legacy(spark, data_dir))
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and p90 of recent trip durations per pickup hour."""
     return round_doubles(mobility.duration_percentiles(_recent(spark, data_dir)))
 
 
 def duration_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median and p90 of recent trip durations per pickup hour."""
     return round_doubles(mobility.duration_percentiles(_recent(spark, data_dir), exact=True))
 
 
 def aggregate_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup hour: mean per-trip speed beside total km over total hours."""
     return round_doubles(mobility.aggregate_speed(_recent(spark, data_dir)))
 
 
 def congestion_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup hour: the fraction of moving recent trips that look congested."""
     return round_doubles(mobility.congestion_share(_recent(spark, data_dir)))

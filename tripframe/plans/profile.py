@@ -98,7 +98,8 @@ FROM s ORDER BY pickup_hour
 """
 
 
-def _report_rows_sql(label: str, table: str, columns, hour_expr: str, day_expr: str | None, with_zones: bool) -> str:
+def report_rows_sql(label: str, table: str, columns, hour_expr: str, day_expr: str | None, with_zones: bool) -> str:
+    """DuckDB SQL of one table's profile rows (needs the ``lookup_rows`` CTE when ``with_zones``)."""
     parts = [
         f"SELECT '{label}' AS dataset, 'null_percentage' AS metric, '{name}' AS key, "
         f"100.0 * COUNT(*) FILTER (WHERE {name} IS NULL) / NULLIF(COUNT(*), 0) AS value FROM {table}"
@@ -131,9 +132,9 @@ def _report_rows_sql(label: str, table: str, columns, hour_expr: str, day_expr:
 TRIP_PROFILE_REPORT_SQL = f"""
 WITH {LOOKUP_ROWS_CTE},
 report AS (
-{_report_rows_sql("2024", "taxi_trips", _TABLE_COLUMNS["taxi_trips"], "hour(tpep_pickup_datetime)", "day(tpep_pickup_datetime)", True)}
+{report_rows_sql("2024", "taxi_trips", _TABLE_COLUMNS["taxi_trips"], "hour(tpep_pickup_datetime)", "day(tpep_pickup_datetime)", True)}
 UNION ALL
-{_report_rows_sql("2015", "taxi_trips_legacy", _TABLE_COLUMNS["taxi_trips_legacy"], "hour(tpep_pickup_datetime)", None, False)}
+{report_rows_sql("2015", "taxi_trips_legacy", _TABLE_COLUMNS["taxi_trips_legacy"], "hour(tpep_pickup_datetime)", None, False)}
 )
 SELECT dataset, metric, key, round(CAST(value AS DOUBLE), 6) AS value FROM report
 """
@@ -160,34 +161,42 @@ def _tables(spark: SparkSession, data_dir: str) -> TripTables:
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, NULL count and NULL percentage of every column of both trip tables."""
     return round_doubles(profile.null_profile(_tables(spark, data_dir).both_eras()))
 
 
 def hour_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup hour in each trip table."""
     return profile.hour_distribution(_tables(spark, data_dir).both_eras())
 
 
 def day_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent trips per day of the month, all months pooled."""
     return profile.day_distribution(_tables(spark, data_dir).trips())
 
 
 def negative_amount_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with a negative total in each trip table."""
     return profile.negative_amount_count(_tables(spark, data_dir).both_eras())
 
 
 def longest_distance_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five longest metered distances of each table, with duration and total."""
     return round_doubles(profile.longest_distance_trips(_tables(spark, data_dir).both_eras()), keep=("trip_distance", "total_amount"))
 
 
 def longest_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five longest durations of each table, with distance and total."""
     return round_doubles(profile.longest_duration_trips(_tables(spark, data_dir).both_eras()), keep=("trip_distance", "total_amount"))
 
 
 def negative_amount_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most negative totals of each table."""
     return round_doubles(profile.negative_amount_sample(_tables(spark, data_dir).both_eras()), keep=("trip_distance", "total_amount"))
 
 
 def hourly_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each table's trips per pickup hour and the change between eras."""
     t = _tables(spark, data_dir)
     return round_doubles(profile.hourly_share_comparison(spark, t.legacy_trips(), t.trips()))
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 
 def work_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, created locally only when the session has none."""
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)

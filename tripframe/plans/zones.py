@@ -94,15 +94,18 @@ def _tables(spark: SparkSession, data_dir: str) -> TripTables:
 
 
 def zone_lookup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup with integer ids, one row per id."""
     return zones.zone_lookup_clean(_tables(spark, data_dir).zones())
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of recent trips whose pickup zone id the lookup knows."""
     t = _tables(spark, data_dir)
     return round_doubles(zones.lookup_coverage(t.trips(), t.zones()))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pickup zones with most trips among ids the lookup knows, with names."""
     t = _tables(spark, data_dir)
     return zones.top_pickup_zones(t.trips(), t.zones())
 
@@ -114,19 +117,23 @@ def trips_by_zone_shuffle_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid trips paired with matching lookup rows on pickup zone id, per zone name."""
     t = _tables(spark, data_dir)
     return zones.trips_by_zone(t.trips(), t.zones(), key="PULocationID")
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent directed pickup-to-dropoff zone pairs."""
     return zones.top_routes(_tables(spark, data_dir).trips())
 
 
 def top_routes_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent directed zone pairs with both zone names."""
     t = _tables(spark, data_dir)
     return zones.top_routes_named(t.trips(), t.zones())
 
 
 def congestion_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone: moving trips, aggregate speed and congested share, with name."""
     t = _tables(spark, data_dir)
     return round_doubles(zones.congestion_by_pickup_zone(t.trips(), t.zones()))
