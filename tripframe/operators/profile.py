@@ -167,6 +167,46 @@ def _metric(df: DataFrame, metric: str, key, value) -> DataFrame:
     )
 
 
+def _column_measures(trips: DataFrame) -> DataFrame:
+    """``null_percentage`` per column and ``negative_total_amount``, from one aggregate row."""
+    cols = trips.columns
+    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("total_amount") < 0).alias("_neg")] + [
+        F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)
+    ]
+
+    def entry(metric: str, key, value):
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            (F.lit(key) if key is not None else F.lit(None)).cast("string").alias("key"),
+            value.cast("double").alias("value"),
+        )
+
+    entries = [
+        entry("null_percentage", c, F.try_divide(F.col(f"_n{i}") * F.lit(100.0), F.col("_rows")))
+        for i, c in enumerate(cols)
+    ]
+    entries.append(entry("negative_total_amount", None, F.col("_neg")))
+    return trips.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
+def _time_measures(trips: DataFrame, hour, day) -> DataFrame:
+    """``hour_trips`` (and ``day_trips`` when ``day`` is given) from one pass.
+
+    Trips are counted per (hour, day) cell; each cell then contributes to its
+    hour row and its day row, so the table is read once for both.
+    """
+    keys = [hour.alias("h")] + ([day.alias("d")] if day is not None else [])
+    cells = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    rows = [F.struct(F.lit("hour_trips").alias("metric"), F.col("h").cast("string").alias("key"), F.col("n").alias("n"))]
+    if day is not None:
+        rows.append(F.struct(F.lit("day_trips").alias("metric"), F.col("d").cast("string").alias("key"), F.col("n").alias("n")))
+    return (
+        cells.select(F.inline(F.array(*rows)))
+        .groupBy("metric", "key")
+        .agg(F.sum("n").cast("double").alias("value"))
+    )
+
+
 def profile_measures(
     trips: DataFrame,
     zones: DataFrame | None = None,
@@ -182,19 +222,14 @@ def profile_measures(
     and, given a lookup, ``joinability_percentage`` and the ``top_k``
     ``top_pickup_zone`` counts.  Stored ``hour_col``/``day_col`` columns are
     used when the table has them.
+
+    One global aggregate gives all NULL counts and the negative count; one
+    aggregate per (hour, day) cell gives both distributions; one count per
+    pickup zone feeds the lookup measures.
     """
-    parts = [
-        _metric(null_profile_of(trips), "null_percentage", F.col("column_name"), F.col("null_percentage")),
-    ]
     hour = F.col(hour_col) if hour_col else tm.pickup_hour()
-    hours = trips.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("n"))
-    parts.append(_metric(hours, "hour_trips", F.col("h"), F.col("n")))
-    if with_days:
-        day = F.col(day_col) if day_col else tm.pickup_day()
-        days = trips.groupBy(day.alias("d")).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_metric(days, "day_trips", F.col("d"), F.col("n")))
-    negatives = trips.agg(F.count_if(F.col("total_amount") < 0).alias("n"))
-    parts.append(_metric(negatives, "negative_total_amount", None, F.col("n")))
+    day = (F.col(day_col) if day_col else tm.pickup_day()) if with_days else None
+    parts = [_column_measures(trips), _time_measures(trips, hour, day)]
     if zones is not None:
         per_zone = zone_ops.pickup_zone_counts(trips)
         ids = zone_ops.lookup_rows(zones).select(F.col("zone_id").alias("PULocationID")).distinct()
