@@ -192,18 +192,23 @@ def _column_measures(trips: DataFrame) -> DataFrame:
 def _time_measures(trips: DataFrame, hour, day) -> DataFrame:
     """``hour_trips`` (and ``day_trips`` when ``day`` is given) from one pass.
 
-    Trips are counted per (hour, day) cell; each cell then contributes to its
-    hour row and its day row, so the table is read once for both.
+    With days, one GROUPING SETS aggregation counts per hour and per day in
+    the same scan and the same shuffle; ``grouping_id`` tells the two apart
+    (it is 1 for the per-hour rows, where the day is rolled up).
     """
-    keys = [hour.alias("h")] + ([day.alias("d")] if day is not None else [])
-    cells = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    rows = [F.struct(F.lit("hour_trips").alias("metric"), F.col("h").cast("string").alias("key"), F.col("n").alias("n"))]
-    if day is not None:
-        rows.append(F.struct(F.lit("day_trips").alias("metric"), F.col("d").cast("string").alias("key"), F.col("n").alias("n")))
-    return (
-        cells.select(F.inline(F.array(*rows)))
-        .groupBy("metric", "key")
-        .agg(F.sum("n").cast("double").alias("value"))
+    if day is None:
+        hours = trips.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("n"))
+        return _metric(hours, "hour_trips", F.col("h"), F.col("n"))
+    counted = (
+        trips.select(hour.alias("h"), day.alias("d"))
+        .groupingSets([["h"], ["d"]], "h", "d")
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+    )
+    per_hour = F.col("gid") == 1
+    return counted.select(
+        F.when(per_hour, F.lit("hour_trips")).otherwise(F.lit("day_trips")).alias("metric"),
+        F.when(per_hour, F.col("h")).otherwise(F.col("d")).cast("string").alias("key"),
+        F.col("n").cast("double").alias("value"),
     )
 
 
