@@ -94,3 +94,17 @@ def test_strict_parsing(spark):
 def test_lookup_id_trims_and_rejects_text(spark):
     df = spark.createDataFrame([(" 57 ",), ("1",), ("x",), ("1.0",), (None,)], "v string")
     assert [r[0] for r in df.select(parsing.lookup_id("v")).collect()] == [57, 1, None, None, None]
+
+
+def test_composite_column_builders(spark):
+    df = spark.createDataFrame(
+        [(TS(2024, 1, 13, 9, 0), TS(2024, 1, 13, 9, 30), 10.0, 5.0)], "p timestamp_ntz, d timestamp_ntz, km double, gc double"
+    )
+    out = df.withColumns(tm.trip_duration("p", "d")).withColumns(tm.calendar_parts("p")).withColumns(tm.weekday_flags("p"))
+    out = out.withColumns(geo.speed_and_pace(F.col("km"), F.col("duration_hours"))).withColumns(
+        geo.detour_metrics(F.col("km"), F.col("gc"))
+    )
+    r = out.first()
+    assert (r.duration_minutes, r.duration_hours, r.pickup_day, r.pickup_hour) == (30.0, 0.5, 13, 9)
+    assert (r.weekday, r.is_weekend, r.speed_kmh, r.duration_per_km) == ("Sat", 1, 20.0, 3.0)
+    assert (r.distance_gap_km, r.detour_ratio) == (5.0, 2.0)

@@ -31,6 +31,7 @@ def _col(c) -> Column:
 
 
 def miles_to_km(miles="trip_distance") -> Column:
+    """Metered miles in kilometres, by the reports' factor."""
     return _col(miles) * F.lit(KM_PER_MILE)
 
 
@@ -98,14 +99,27 @@ def duration_per_km(minutes: Column, km: Column) -> Column:
     return F.try_divide(minutes, km)
 
 
+def speed_and_pace(km: Column, hours: Column, minutes: Column | None = None) -> dict[str, Column]:
+    """``speed_kmh`` and ``duration_per_km`` as named columns."""
+    minutes = hours * F.lit(60.0) if minutes is None else minutes
+    return {"speed_kmh": speed_kmh(km, hours), "duration_per_km": duration_per_km(minutes, km)}
+
+
 def distance_gap_km(km: Column, great_circle_km: Column) -> Column:
+    """Metered minus great-circle kilometres; negative when the meter under-reads."""
     return km - great_circle_km
 
 
 def detour_ratio(km: Column, great_circle_km: Column) -> Column:
+    """Metered over great-circle kilometres; NULL for a zero distance."""
     return F.try_divide(km, great_circle_km)
 
 
+def detour_metrics(km: Column, great_circle_km: Column) -> dict[str, Column]:
+    """``distance_gap_km`` and ``detour_ratio`` as named columns."""
+    return {"distance_gap_km": distance_gap_km(km, great_circle_km), "detour_ratio": detour_ratio(km, great_circle_km)}
+
+
 def congestion_flag(speed: Column, km: Column, max_kmh: float = CONGESTION_MAX_KMH, min_km: float = CONGESTION_MIN_KM) -> Column:
     """1 when the trip crawls (speed below ``max_kmh`` over at least ``min_km``), else 0."""
     return F.when((speed < F.lit(max_kmh)) & (km >= F.lit(min_km)), F.lit(1)).otherwise(F.lit(0))

@@ -32,6 +32,12 @@ def duration_hours(pickup=PICKUP, dropoff=DROPOFF) -> Column:
     return duration_minutes(pickup, dropoff) / F.lit(60.0)
 
 
+def trip_duration(pickup=PICKUP, dropoff=DROPOFF) -> dict[str, Column]:
+    """``duration_minutes`` and ``duration_hours`` as named columns."""
+    minutes = duration_minutes(pickup, dropoff)
+    return {"duration_minutes": minutes, "duration_hours": minutes / F.lit(60.0)}
+
+
 def pickup_year(ts=PICKUP) -> Column:
     return F.year(_col(ts))
 
@@ -105,15 +111,21 @@ def day_window(start_day: int, length: int = 3) -> list[int]:
     return [int(start_day) + i for i in range(int(length))]
 
 
-def calendar_columns(ts=PICKUP) -> dict[str, Column]:
-    """Calendar parts of a pickup, as the enrichment appends them."""
-    hour = pickup_hour(ts)
+def calendar_parts(ts=PICKUP) -> dict[str, Column]:
+    """Year, date, day of month and hour of the pickup as named columns."""
     return {
         "pickup_year": pickup_year(ts),
         "pickup_date": pickup_date(ts),
         "pickup_day": pickup_day(ts),
-        "pickup_hour": hour,
-        "weekday": weekday(ts),
-        "is_weekend": is_weekend(ts),
-        "time_band": time_band(hour),
+        "pickup_hour": pickup_hour(ts),
     }
+
+
+def weekday_flags(ts=PICKUP) -> dict[str, Column]:
+    """English three-letter weekday and the 0/1 weekend flag as named columns."""
+    return {"weekday": weekday(ts), "is_weekend": is_weekend(ts)}
+
+
+def calendar_columns(ts=PICKUP) -> dict[str, Column]:
+    """Calendar parts, weekday flags and time-of-day band, as the enrichment appends them."""
+    return {**calendar_parts(ts), **weekday_flags(ts), "time_band": time_band(pickup_hour(ts))}

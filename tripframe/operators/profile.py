@@ -4,7 +4,7 @@ Each measure is one aggregation pass over the columns it needs: the NULL
 profile and the negative-total count share a single global aggregate, the
 hour and day distributions are small group-bys, and the lookup measures
 reuse one count per pickup zone.  Results are long-form DataFrames, so a
-report is written by Spark rather than assembled on the driver.
+report is written by Spark rather than assembled on the Spark driver.
 """
 
 from __future__ import annotations
