@@ -62,7 +62,9 @@ def test_feed_ingest_once_per_file(spark, data_dir, scratch):
 
     def run():
         stream = trip_stream.read_table_stream(spark, landing)
-        trip_stream.run_to_completion(feed_stream.start_feed_ingest(stream, out, registry, checkpoint))
+        query = feed_stream.start_feed_ingest(stream, out, registry, checkpoint)
+        trip_stream.run_to_completion(query)
+        return query.lastProgress["batchId"] if query.lastProgress else None
 
     # First delivery: whole files.  Second: headers land before the data lines.
     lines.where(F.col("source_file").isin(first)).coalesce(1).write.mode("append").parquet(landing)
@@ -70,9 +72,10 @@ def test_feed_ingest_once_per_file(spark, data_dir, scratch):
     later = lines.where(F.col("source_file").isin(second))
     later.where(F.col("line_number") == 1).coalesce(1).write.mode("append").parquet(landing)
     later.where(F.col("line_number") > 1).coalesce(1).write.mode("append").parquet(landing)
-    run()
+    last = run()
     run()  # nothing new: no row is added twice
     got = spark.read.parquet(out).drop("batch_id").collect()
     assert same_rows(got, feed.read_recent_feed(lines).rows.collect())
-    rejected = {r.source_file for r in feed_stream.rejected_files(spark, registry).collect()}
+    assert last == 2  # three batches: the first delivery, the headers, the data lines
+    rejected = {r.source_file for r in feed_stream.rejected_files(spark, registry, last).collect()}
     assert rejected == {r.source_file for r in feed.read_recent_feed(lines).rejected.collect()}

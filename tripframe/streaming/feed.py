@@ -4,7 +4,10 @@ The stream carries feed lines (``source_file, line_number, line``) landed by
 the delivery process.  Each micro-batch:
 
 1. takes the header decision (layout check) of every file whose header line
-   is in the batch and records it in a small registry, one row per file;
+   is in the batch and adds them to the registry of decisions, one row per
+   file: batch ``n`` reads snapshot ``v=n-1`` by its path, adds its own
+   decisions and writes snapshot ``v=n``, so no batch lists or reads more
+   than one snapshot however long the stream runs;
 2. reads the batch's data lines of every file the registry accepts -- so a
    file whose lines land across several micro-batches is still read, as
    long as its header lands no later than its data lines;
@@ -13,7 +16,7 @@ the delivery process.  Each micro-batch:
 
 A batch replayed after a failure therefore rewrites its own folders and never
 duplicates rows, and committed batches are never reprocessed.  Files the
-header check rejects are listed in the registry with ``accepted = false``.
+header check rejects stay in the registry with ``accepted = false``.
 """
 
 from __future__ import annotations
@@ -40,11 +43,12 @@ def start_feed_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        feed.file_decisions(batch, layout, name_pattern).write.mode("overwrite").parquet(
-            os.path.join(registry_path, f"batch_id={batch_id}")
-        )
-        known = spark.read.parquet(registry_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        read = feed.read_feed(batch, layout, name_pattern, decisions=known)
+        known = feed.file_decisions(batch, layout, name_pattern)
+        if batch_id > 0:
+            known = spark.read.parquet(snapshot(registry_path, batch_id - 1)).unionByName(known)
+        known.write.mode("overwrite").parquet(snapshot(registry_path, batch_id))
+        decisions = spark.read.parquet(snapshot(registry_path, batch_id))
+        read = feed.read_feed(batch, layout, name_pattern, decisions=decisions)
         read.rows.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
     writer = lines.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
@@ -53,6 +57,16 @@ def start_feed_ingest(
     return writer.start()
 
 
-def rejected_files(spark, registry_path: str) -> DataFrame:
-    """Files whose header the ingest rejected."""
-    return spark.read.parquet(registry_path).where(~F.col("accepted")).select("source_file", "header")
+def snapshot(registry_path: str, batch_id: int) -> str:
+    """Folder of the registry snapshot written by micro-batch ``batch_id``."""
+    return os.path.join(registry_path, f"v={batch_id}")
+
+
+def rejected_files(spark, registry_path: str, batch_id: int) -> DataFrame:
+    """Files whose header the ingest rejected, as of micro-batch ``batch_id``."""
+    return (
+        spark.read.parquet(snapshot(registry_path, batch_id))
+        .where(~F.col("accepted"))
+        .select("source_file", "header")
+        .distinct()
+    )
