@@ -66,27 +66,32 @@ def haversine_km(
     return F.when(finite, dist)
 
 
-def _haversine_numpy(lat1, lon1, lat2, lon2) -> np.ndarray:
-    la1, lo1, la2, lo2 = (np.asarray(v, dtype="float64") for v in (lat1, lon1, lat2, lon2))
-    with np.errstate(invalid="ignore"):
-        a = (
-            np.sin(np.radians(la2 - la1) / 2) ** 2
-            + np.cos(np.radians(la1)) * np.cos(np.radians(la2)) * np.sin(np.radians(lo2 - lo1) / 2) ** 2
-        )
-        a = np.clip(a, 0.0, 1.0)
-        d = 2 * EARTH_RADIUS_KM * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
-    ok = np.isfinite(la1) & np.isfinite(lo1) & np.isfinite(la2) & np.isfinite(lo2)
-    return np.where(ok, d, np.nan)
-
-
-@F.pandas_udf(T.DoubleType())
-def haversine_km_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
-    """The great-circle distance as an Arrow-batched pandas UDF.
-
-    Same formula and clamping as :func:`haversine_km`; a NULL or non-finite
-    input gives NULL.
+def _make_haversine_udf():
+    """Build the pandas UDF from a nested function.
+
+    A nested function is serialised by value, so Spark's Python workers run
+    it without importing this package; only numpy and pandas must be present.
     """
-    return pd.Series(_haversine_numpy(lat1, lon1, lat2, lon2)).where(lambda s: s.notna(), None)
+    radius = EARTH_RADIUS_KM
+
+    def haversine(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+        la1, lo1, la2, lo2 = (np.asarray(v, dtype="float64") for v in (lat1, lon1, lat2, lon2))
+        with np.errstate(invalid="ignore"):
+            a = (
+                np.sin(np.radians(la2 - la1) / 2) ** 2
+                + np.cos(np.radians(la1)) * np.cos(np.radians(la2)) * np.sin(np.radians(lo2 - lo1) / 2) ** 2
+            )
+            a = np.clip(a, 0.0, 1.0)
+            d = 2 * radius * np.arctan2(np.sqrt(a), np.sqrt(1.0 - a))
+        ok = np.isfinite(la1) & np.isfinite(lo1) & np.isfinite(la2) & np.isfinite(lo2)
+        return pd.Series(np.where(ok, d, np.nan)).where(lambda s: s.notna(), None)
+
+    return F.pandas_udf(haversine, T.DoubleType())
+
+
+# The great-circle distance as an Arrow-batched pandas UDF: same formula and
+# clamping as haversine_km; a NULL or non-finite input gives NULL.
+haversine_km_udf = _make_haversine_udf()
 
 
 def speed_kmh(km: Column, hours: Column) -> Column:
