@@ -103,3 +103,15 @@ def test_ingest_keeps_every_line(spark, duck, data_dir):
     expected = duck.sql(f"WITH {feed.feed_rows_cte(feed.COORDINATE_LAYOUT, 'legacy')} SELECT COUNT(*) FROM legacy")
     assert got.count() == expected.fetchall()[0][0]
     assert dict(got.dtypes)["trip_distance"] == "double"
+
+
+@pytest.mark.parametrize("job", [demand.busiest_hours, mobility.hourly_mobility, feed.late_feed_rows], ids=lambda j: j.__name__)
+def test_reports_do_not_depend_on_the_session_time_zone(spark, data_dir, job):
+    utc = [tuple(r) for r in job(spark, data_dir).collect()]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = [tuple(r) for r in job(spark, data_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert same_rows(utc, local)
