@@ -240,3 +240,12 @@ def test_hot_zone_counts_stay_exact(spark):
     top = zones.top_pickup_zones(df, lookup, k=1).first()
     assert (top.PULocationID, top["count"]) == (161, 30)
     assert zones.lookup_coverage(df, lookup).first().matched_rows == 90
+
+
+def test_displacement_threshold_is_exclusive(spark):
+    from tripframe.functions import geo
+
+    df = legacy_df(spark, [legacy_trip(dropoff_latitude=40.7518, dropoff_longitude=-73.98)])
+    d = df.select(geo.haversine_km()).first()[0]
+    assert filters.min_displacement(df, km=d).count() == 0
+    assert filters.min_displacement(df, km=d - 1e-9).count() == 1
