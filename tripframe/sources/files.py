@@ -45,6 +45,11 @@ def read_csv_typed(spark: SparkSession, path: str, layout, trailing=(), as_text:
     Fields bind by position; extra trailing fields are ignored and missing,
     empty or unparseable values are NULL.  Files whose header does not fit
     the layout are returned in ``rejected`` and contribute no rows.
+
+    Finding each file's header takes one text pass over the files before the
+    typed read (a text scan cannot be limited to the first line of a file);
+    the accepted paths, one per file, are then read as CSV.  Feeds that
+    arrive as a line table (see :mod:`tripframe.sources.feed`) avoid that pass.
     """
     cols = list(layout_of(layout)) + list(trailing)
     headers = _headers(spark, path, cols[0][0]).withColumn(
