@@ -283,39 +283,51 @@ def late_rows(parsed: DataFrame) -> DataFrame:
     ).where(F.col(PICKUP).isNotNull() & (F.date_format(F.col(PICKUP), "yyyy-MM") != F.col("file_month")))
 
 
-# Candidate types for inference, narrowest first, with the text form each accepts.
-INFERENCE_ORDER = (
-    ("int", INTEGER_TEXT),
-    ("bigint", INTEGER_TEXT),
-    ("double", DECIMAL_TEXT),
-    ("timestamp_ntz", TIMESTAMP_TEXT),
-)
+def _value_class(v) -> Column:
+    """0 int, 1 bigint, 2 double, 100 timestamp, 200 other text; NULL when empty."""
+    cls = (
+        F.when(v.rlike(INTEGER_TEXT), F.when(v.try_cast("int").isNotNull(), F.lit(0))
+               .when(v.try_cast("bigint").isNotNull(), F.lit(1)).otherwise(F.lit(2)))
+        .when(v.rlike(DECIMAL_TEXT), F.lit(2))
+        .when(v.rlike(TIMESTAMP_TEXT) & v.try_cast("timestamp_ntz").isNotNull(), F.lit(100))
+        .otherwise(F.lit(200))
+    )
+    return F.when(v.isNotNull() & (v != F.lit("")), cls)
+
+
+# Candidate types for inference, in the order of their class codes above.
+NUMERIC_CLASSES = ("int", "bigint", "double")
 
 
 def infer_types(text_rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The narrowest type every non-empty value of each column parses as.
 
-    One aggregation pass counts, per column and candidate type, the
-    non-empty values that do *not* parse; the result is a single small row.
-    A column with no non-empty value, or with text that fits no candidate,
-    is a string.
+    Candidates are int, bigint, double and timestamp.  The rows are unpivoted
+    to (column, text) pairs so one small expression classifies every value;
+    a group-by on the column position then keeps the widest numeric class
+    and whether timestamps or other text occur (at most one row per column
+    reaches the Spark driver).  A column with no non-empty value, with text
+    that fits no candidate, or mixing numbers and timestamps is a string.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        present = v.isNotNull() & (v != F.lit(""))
-        for j, (type_name, _) in enumerate(INFERENCE_ORDER):
-            aggs.append(F.count_if(present & parse_as(v, type_name).isNull()).alias(f"f{i}_{j}"))
-        aggs.append(F.count_if(present).alias(f"p{i}"))
-    counts = text_rows.agg(*aggs).first().asDict()
+    pairs = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(c).alias("text")) for i, c in enumerate(columns)])
+    classes = text_rows.select(F.inline(pairs)).select("pos", _value_class(F.col("text")).alias("k"))
+    k = F.col("k")
+    stats = classes.groupBy("pos").agg(
+        F.max(F.when(k < 100, k)).alias("num"),
+        F.count_if(k == 100).alias("ts"),
+        F.count_if(k == 200).alias("text"),
+        F.count(k).alias("present"),
+    )
+    seen = {r["pos"]: r for r in stats.collect()}
     types = {}
     for i, c in enumerate(columns):
+        r = seen.get(i)
         chosen = "string"
-        if counts[f"p{i}"] > 0:
-            for j, (type_name, _) in enumerate(INFERENCE_ORDER):
-                if counts[f"f{i}_{j}"] == 0:
-                    chosen = type_name
-                    break
+        if r is not None and r["present"] > 0 and r["text"] == 0:
+            if r["ts"] == 0:
+                chosen = NUMERIC_CLASSES[r["num"]]
+            elif r["num"] is None:
+                chosen = "timestamp_ntz"
         types[c] = chosen
     return types
 
