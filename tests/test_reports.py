@@ -1,5 +1,8 @@
 """Each report job against the DuckDB SQL that states its result."""
 
+import os
+
+import duckdb
 import pytest
 
 from helpers import same_rows
@@ -87,6 +90,30 @@ def test_report_matches_reference_sql(spark, duck, data_dir, job, sql):
     assert same_rows([tuple(r) for r in got.collect()], expected.fetchall())
 
 
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows copy of the tables")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    con = duckdb.connect()
+    for t in ("taxi_trips", "taxi_trips_legacy", "taxi_zones", "trip_feed_lines"):
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_report_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, job, sql):
+    """The same comparison on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    got = job(spark, odd_dir)
+    expected = odd_duck.sql(sql)
+    assert same_rows([tuple(r) for r in got.collect()], expected.fetchall())
+
+
 def test_profile_report_from_slices(spark, data_dir):
     got = feed.profile_report_from_slices(spark, data_dir).collect()
     metrics = {(r.dataset, r.metric) for r in got}
