@@ -19,13 +19,21 @@ from pyspark.sql import types as T
 
 def work_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, created locally only when the session has none."""
-    root = spark.sparkContext.getCheckpointDir()
+    root = None
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) expose only the conf.
+        context = None
+    else:
+        context = spark.sparkContext
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = tempfile.mkdtemp(prefix="tripframe-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        if context is not None:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir() or root
     return root
 
 
