@@ -249,3 +249,12 @@ def test_displacement_threshold_is_exclusive(spark):
     d = df.select(geo.haversine_km()).first()[0]
     assert filters.min_displacement(df, km=d).count() == 0
     assert filters.min_displacement(df, km=d - 1e-9).count() == 1
+
+
+def test_dataframe_and_sql_busiest_hours_agree_without_null_vendors(spark, data_dir):
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet").where("VendorID IS NOT NULL")
+    shared = ["pickup_date", "pickup_hour", "trips", "unique_pickup_zones", "avg_passenger_count",
+              "avg_duration_minutes", "avg_trip_distance", "avg_total_amount", "total_revenue"]
+    frame = demand.busiest_hours(trips).select(shared).collect()
+    sql = demand.busiest_hours_sql(spark, trips).select(shared).collect()
+    assert [tuple(r) for r in frame] == [tuple(r) for r in sql]
