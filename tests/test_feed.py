@@ -92,3 +92,30 @@ def test_doubled_quotes_inside_a_quoted_field(spark):
     row = feed.read_recent_feed(lines_df(spark, files)).rows.first()
     assert row.store_and_fwd_flag == 'say "hi", ok' and row.PULocationID == 10 and row.total_amount == 83.8
     assert feed.bad_lines(lines_df(spark, files), ZONE_LAYOUT, feed.RECENT_FILES).count() == 0
+
+
+def test_trip_table_round_trips_through_feed_lines(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tripframe.operators import fares
+
+    names = [n for n, _ in ZONE_LAYOUT]
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet").select(names)
+
+    def text(c, t):
+        if t == "timestamp_ntz":
+            return F.coalesce(F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss"), F.lit(""))
+        return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
+    body = trips.select(
+        F.lit("in/yellow_tripdata_2024-01.csv").alias("source_file"),
+        (F.monotonically_increasing_id() + 2).alias("line_number"),
+        F.concat_ws(",", *[text(c, t) for c, t in ZONE_LAYOUT]).alias("line"),
+    )
+    header = spark.createDataFrame([("in/yellow_tripdata_2024-01.csv", 1, ",".join(names))], body.schema)
+    lines = header.unionByName(body)
+    back = feed.read_recent_feed(lines).rows.drop("source_file", "line_number")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, trips.collect()), key=str)
+    by_csv = {r.RatecodeID: r["count"] for r in fares.rate_code_counts_named(back).collect()}
+    by_table = {r.RatecodeID: r.trips for r in fares.rate_code_counts(trips).collect()}
+    assert by_csv == by_table
