@@ -1,5 +1,7 @@
 import datetime
 
+import pytest
+
 from helpers import lines_df
 from tripframe.schemas import COORDINATE_LAYOUT, ZONE_LAYOUT
 from tripframe.sources import feed
@@ -94,13 +96,17 @@ def test_doubled_quotes_inside_a_quoted_field(spark):
     assert feed.bad_lines(lines_df(spark, files), ZONE_LAYOUT, feed.RECENT_FILES).count() == 0
 
 
-def test_trip_table_round_trips_through_feed_lines(spark, data_dir):
+@pytest.mark.parametrize("table,layout,name", [
+    ("taxi_trips", ZONE_LAYOUT, "in/yellow_tripdata_2024-01.csv"),
+    ("taxi_trips_legacy", COORDINATE_LAYOUT, "in/yellow_tripdata_2015-01.csv"),
+])
+def test_trip_tables_round_trip_through_feed_lines(spark, data_dir, table, layout, name):
     from pyspark.sql import functions as F
 
     from tripframe.operators import fares
 
-    names = [n for n, _ in ZONE_LAYOUT]
-    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet").select(names)
+    names = [n for n, _ in layout]
+    trips = spark.read.parquet(f"{data_dir}/{table}.parquet").select(names)
 
     def text(c, t):
         if t == "timestamp_ntz":
@@ -108,13 +114,14 @@ def test_trip_table_round_trips_through_feed_lines(spark, data_dir):
         return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
     body = trips.select(
-        F.lit("in/yellow_tripdata_2024-01.csv").alias("source_file"),
+        F.lit(name).alias("source_file"),
         (F.monotonically_increasing_id() + 2).alias("line_number"),
-        F.concat_ws(",", *[text(c, t) for c, t in ZONE_LAYOUT]).alias("line"),
+        F.concat_ws(",", *[text(c, t) for c, t in layout]).alias("line"),
     )
-    header = spark.createDataFrame([("in/yellow_tripdata_2024-01.csv", 1, ",".join(names))], body.schema)
+    header = spark.createDataFrame([(name, 1, ",".join(names))], body.schema)
     lines = header.unionByName(body)
-    back = feed.read_recent_feed(lines).rows.drop("source_file", "line_number")
+    pattern = feed.RECENT_FILES if layout is ZONE_LAYOUT else feed.LEGACY_FILES
+    back = feed.read_feed(lines, layout, pattern).rows.drop("source_file", "line_number")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, trips.collect()), key=str)
     by_csv = {r.RatecodeID: r["count"] for r in fares.rate_code_counts_named(back).collect()}
     by_table = {r.RatecodeID: r.trips for r in fares.rate_code_counts(trips).collect()}
