@@ -126,10 +126,19 @@ def test_profile_report_from_slices(spark, data_dir):
 
 
 def test_ingest_keeps_every_line(spark, duck, data_dir):
+    from pyspark.sql import functions as F
+
+    from tripframe.functions.parsing import parse_as
+    from tripframe.sources import feed as feed_source
+
     got = feed.ingest_legacy_csv(spark, data_dir)
     expected = duck.sql(f"WITH {feed.feed_rows_cte(feed.COORDINATE_LAYOUT, 'legacy')} SELECT COUNT(*) FROM legacy")
     assert got.count() == expected.fetchall()[0][0]
-    assert dict(got.dtypes)["trip_distance"] == "double"
+    types = dict(got.dtypes)
+    assert types["trip_distance"] == "double" and types["tpep_pickup_datetime"] == "timestamp_ntz"
+    text = feed_source.read_legacy_feed(spark.read.parquet(f"{data_dir}/trip_feed_lines.parquet"), as_text=True).rows
+    again = text.select(*[parse_as(F.col(c), types[c]).alias(c) for c in got.columns])
+    assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in again.collect()])
 
 
 @pytest.mark.parametrize("job", [demand.busiest_hours, mobility.hourly_mobility, feed.late_feed_rows], ids=lambda j: j.__name__)
