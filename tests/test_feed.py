@@ -126,3 +126,27 @@ def test_trip_tables_round_trip_through_feed_lines(spark, data_dir, table, layou
     by_csv = {r.RatecodeID: r["count"] for r in fares.rate_code_counts_named(back).collect()}
     by_table = {r.RatecodeID: r.trips for r in fares.rate_code_counts(trips).collect()}
     assert by_csv == by_table
+
+
+def test_text_fields_survive_csv_quoting(spark):
+    import csv
+    import io
+    import random
+
+    # Made-up field values mixing commas, doubled quotes, spaces and empty text.
+    rng = random.Random(7)
+    alphabet = ['a', 'B', '7', ',', '"', ' ', '-', '.', ':']
+    names = [n for n, _ in ZONE_LAYOUT]
+    rows = []
+    for _ in range(300):
+        rows.append(["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in names])
+    lines = []
+    for r in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(r)
+        lines.append(buf.getvalue())
+    files = {"in/yellow_tripdata_2024-07.csv": [ZONE_HEADER] + lines}
+    got = feed.read_feed(lines_df(spark, files), ZONE_LAYOUT, feed.RECENT_FILES, as_text=True).rows
+    back = {r.line_number: [r[n] for n in names] for r in got.collect()}
+    expected = {i + 2: [v if v != "" else None for v in r] for i, r in enumerate(rows) if lines[i].strip() != ""}
+    assert back == expected
