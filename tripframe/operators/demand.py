@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tripframe.functions import temporal as tm
 from tripframe.operators import filters
-from tripframe.schemas import PICKUP
 
 HOURLY_DEMAND_COLUMNS = [
     "pickup_date",
@@ -208,8 +207,3 @@ def zone_daily_demand(trips: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_revenue"),
         F.avg("trip_distance").alias("avg_trip_distance"),
     )
-
-
-def pickup_hour_counts(trips: DataFrame, hour_col: str | None = None) -> DataFrame:
-    hour = F.col(hour_col) if hour_col else F.hour(PICKUP)
-    return trips.groupBy(hour.alias("pickup_hour")).agg(F.count(F.lit(1)).alias("count"))

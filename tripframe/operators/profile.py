@@ -83,9 +83,6 @@ def negative_amount_count(datasets: Mapping[str, DataFrame]) -> DataFrame:
     return union_datasets(parts)
 
 
-ANOMALY_COLUMNS = ["trip_distance", "duration_minutes", "total_amount"]
-
-
 def _anomalies(df: DataFrame) -> DataFrame:
     return df.select("trip_distance", tm.duration_minutes().alias("duration_minutes"), "total_amount")
 

@@ -37,9 +37,6 @@ RECENT_FILES = r"(^|/)yellow_tripdata_2024-[^/]*\.csv$"
 LEGACY_FILES = r"yellow_tripdata_2015-[0-9]{2}\.csv$"
 FILE_MONTH = r"yellow_tripdata_([0-9]{4}-[0-9]{2})"
 
-FEED_COLUMNS = ("source_file", "line_number", "line")
-
-
 class FeedRead(NamedTuple):
     """Rows read from accepted files, and the files the header check rejected."""
 
