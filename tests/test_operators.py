@@ -258,3 +258,15 @@ def test_dataframe_and_sql_busiest_hours_agree_without_null_vendors(spark, data_
     frame = demand.busiest_hours(trips).select(shared).collect()
     sql = demand.busiest_hours_sql(spark, trips).select(shared).collect()
     assert [tuple(r) for r in frame] == [tuple(r) for r in sql]
+
+
+def test_bounded_broadcast_falls_back_to_a_shuffle_join(spark):
+    from tripframe.operators.joins import bounded_broadcast
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    with_hint = big.join(bounded_broadcast(small, max_rows=10), "k")
+    without = big.join(bounded_broadcast(small, max_rows=2), "k")
+    assert "BroadcastHashJoin" in _executed(with_hint)
+    assert "broadcast" not in without._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(r.k for r in without.collect()) == [1, 2, 3]
