@@ -270,3 +270,25 @@ def test_bounded_broadcast_falls_back_to_a_shuffle_join(spark):
     assert "BroadcastHashJoin" in _executed(with_hint)
     assert "broadcast" not in without._jdf.queryExecution().analyzed().toString().lower()
     assert sorted(r.k for r in without.collect()) == [1, 2, 3]
+
+
+def _child_of(plan: str, node: str, depth: int = 1) -> str:
+    """The plan lines up to ``depth`` levels below the first ``node``."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if node in line)
+    return "\n".join(lines[at + 1 : at + 1 + depth])
+
+
+def test_share_window_sees_aggregated_rows_only(spark, data_dir):
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet")
+    plan = _executed(demand.hourly_demand(trips))
+    assert "HashAggregate" in _child_of(plan, "Exchange SinglePartition")
+
+
+def test_lookup_joins_take_aggregated_trips(spark, data_dir):
+    trips = spark.read.parquet(f"{data_dir}/taxi_trips.parquet")
+    lookup = spark.read.parquet(f"{data_dir}/taxi_zones.parquet")
+    for df in (zones.top_pickup_zones(trips, lookup), zones.lookup_coverage(trips, lookup)):
+        assert "HashAggregate" in _child_of(_executed(df), "BroadcastHashJoin")
+    merge = _executed(zones.trips_by_zone(trips, lookup, key="RatecodeID", strategy="merge"))
+    assert "HashAggregate" in _child_of(merge, "SortMergeJoin", depth=2)  # below the join's sort
