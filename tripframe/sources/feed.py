@@ -132,6 +132,20 @@ def file_decisions(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
     return _candidate_files(lines, layout, name_pattern).select("source_file", "header", "accepted")
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute a small table once and cut its lineage.
+
+    Uses a reliable checkpoint in the session's checkpoint folder, so a lost
+    executor does not force the table to be recomputed; without a checkpoint
+    folder the table stays lazy.
+    """
+    try:
+        has_folder = bool(df.sparkSession.sparkContext.getCheckpointDir())
+    except Exception:
+        has_folder = bool(df.sparkSession.conf.get("spark.checkpoint.dir", None))
+    return df.checkpoint(eager=True) if has_folder else df
+
+
 def accepted_lines(lines: DataFrame, layout, name_pattern: str, decisions: DataFrame | None = None) -> DataFrame:
     """Non-blank data lines of files whose name and header fit the layout.
 
@@ -139,7 +153,7 @@ def accepted_lines(lines: DataFrame, layout, name_pattern: str, decisions: DataF
     made earlier, for lines whose header is not among ``lines``.
     """
     if decisions is None:
-        decisions = file_decisions(lines, layout, name_pattern)
+        decisions = materialized(file_decisions(lines, layout, name_pattern))
     accepted = decisions.where(F.col("accepted")).select("source_file").distinct()
     return lines.where((F.col("line_number") > 1) & ~is_blank()).join(
         bounded_broadcast(accepted), "source_file", "left_semi"
@@ -176,13 +190,23 @@ def read_feed(
     decisions taken from ``lines`` (see :func:`accepted_lines`).
     """
     cols = list(layout_of(layout)) + list(trailing)
+    own = decisions is None
+    if own:
+        decisions = materialized(file_decisions(lines, layout, name_pattern))
     data = _split_fields(accepted_lines(lines, layout, name_pattern, decisions), [n for n, _ in cols])
     values = [
         (F.col("_f")[n] if as_text else parse_as(F.col("_f")[n], t)).alias(n) for n, t in cols
     ]
     extra = [F.col("line")] if keep_line else []
     rows = data.select("source_file", "line_number", *values, *extra)
-    return FeedRead(rows, rejected_files(lines, layout, name_pattern))
+    rejected = (
+        decisions.where(~F.col("accepted")).select(
+            "source_file", "header", F.lit("header does not match the layout").alias("reason")
+        )
+        if own
+        else rejected_files(lines, layout, name_pattern)
+    )
+    return FeedRead(rows, rejected)
 
 
 def read_recent_feed(lines: DataFrame, as_text: bool = False) -> FeedRead:
