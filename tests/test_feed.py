@@ -150,3 +150,12 @@ def test_text_fields_survive_csv_quoting(spark):
     back = {r.line_number: [r[n] for n in names] for r in got.collect()}
     expected = {i + 2: [v if v != "" else None for v in r] for i, r in enumerate(rows) if lines[i].strip() != ""}
     assert back == expected
+
+
+def test_header_decisions_are_read_once(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/trip_feed_lines.parquet")
+    read = feed.read_recent_feed(lines)
+    plan = read.rows._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" in plan  # the checkpointed decisions, not a second scan of the lines
+    assert plan.count("FileScan parquet") == 1
+    assert "FileScan" not in read.rejected._jdf.queryExecution().executedPlan().toString()
