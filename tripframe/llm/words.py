@@ -19,6 +19,8 @@ _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Every ASCII character that is neither letter nor digit.
+_MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _CODE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_CODE = _CODE.copy()
 _LOWER_CODE[65:91] = _CODE[97:123]
@@ -53,20 +55,21 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(column: pa.Array | pa.ChunkedArray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array | pa.ChunkedArray, lower: bool = True, marks: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and the index of each text's first word (one more at the end).
 
-    ``lower`` folds A-Z to a-z first.
+    ``lower`` folds A-Z to a-z first; without ``marks``, ASCII punctuation
+    separates words as white space does.
     """
     data, offsets = text_buffer(column)
-    codes = _LOWER_CODE if lower else _CODE
+    codes, gaps = _LOWER_CODE if lower else _CODE, _SPACE if marks else _MARKS
     hashes, starts = [], []
     lo, size = 0, _BLOCK
     up = down = np.zeros(0, np.uint64)
     while lo < len(data):
         hi = min(lo + size, len(data))
         part = data[lo:hi]
-        space = _SPACE[part]
+        space = gaps[part]
         if hi < len(data):
             # End the block after its last blank or text, so that no word is cut.
             blanks = np.flatnonzero(space)
