@@ -149,15 +149,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     found = []
     for block in range(blocks):
         own = rows.where(F.pmod(F.xxhash64("text", "item"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(_prepare([tuple(r) for r in own.collect()], docs.select(text)))
+        shared = spark.sparkContext.broadcast(tuple(_prepare([tuple(r) for r in own.collect()], docs.select(text))))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            items = Items(*shared.value)
             for batch in batches:
                 words, first = word_hashes(batch.column(1), marks=False)
                 out = [
                     (batch.column(0)[d].as_py(), *match)
                     for d in range(batch.num_rows)
-                    for match in _matches(words[first[d] : first[d + 1]], shared.value, least)
+                    for match in _matches(words[first[d] : first[d + 1]], items, least)
                 ]
                 columns = list(zip(*out, strict=True)) or [()] * 5
                 types = (batch.schema.field(0).type, None, pa.float64(), pa.int64(), pa.int64())

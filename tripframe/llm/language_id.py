@@ -9,7 +9,6 @@ where a classifier counts for a language as much as it was right on it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +33,7 @@ class LanguageModel(NamedTuple):
     trust: np.ndarray  # languages x bits; each row sums to 1
 
 
-@lru_cache(1)
-def _letters() -> np.ndarray:
-    return np.array([chr(i).isalpha() for i in range(0x30000)])
+_LETTERS = np.array([chr(i).isalpha() for i in range(0x30000)])
 
 
 def _letter_runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,7 +41,7 @@ def _letter_runs(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for i, text in enumerate(texts):
         for start in range(0, len(text or ""), BLOCK):
             codes = np.frombuffer(text[start : start + BLOCK].lower().encode("utf-32-le", "replace"), dtype=np.uint32)
-            is_letter = _letters()[np.minimum(codes, len(_letters()) - 1)]
+            is_letter = _LETTERS[np.minimum(codes, len(_LETTERS) - 1)]
             codes = np.where(is_letter, codes, 0)
             codes = codes[is_letter | np.concatenate(([False], is_letter[:-1]))]
             if not codes.any():
@@ -115,10 +112,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     ``und`` with score 0; ``ambiguous`` marks scores under ``unsure``.
     Equal texts get equal answers, and rows are independent of each other.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = LanguageModel(*shared.value)
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 batch = whole.slice(i, 1000)

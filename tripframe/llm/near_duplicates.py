@@ -1,8 +1,8 @@
 """Near-duplicate documents by b-bit MinHash.
 
-1. Every document becomes the set of its distinct word shingles.  128 hash
-   minima of that set give 32 band keys of four minima each, and a sketch that
-   keeps the low four bits of every minimum.  Documents with equal sets are
+1. Every document becomes the set of its distinct word shingles.  256 hash
+   minima are taken of that set.  32 band keys are made of four minima each, and a
+   sketch keeps the low four bits of every minimum.  Documents with equal sets are
    folded into one.
 2. Sets that share a band key are candidates: each is paired with the smallest
    document of its band bucket.  Sketches are compared by bit counts, corrected
@@ -10,11 +10,12 @@
 3. The pairs left are confirmed on their full shingle sets and joined into
    components.
 4. Band buckets that still hold more than one component are compared in full,
-   in blocks of sketches across components, so no link is lost to step 2's
-   choice of one partner.  The blocks give only the pairs whose sketches agree.
+   in blocks across components, by sketches first and by full sets where those
+   agree, so no link is lost to step 2's choice of one partner.  A block gives
+   one link per document and component, not all pairs.
 
 Two sets at similarity 0.8 share no band with probability 5e-8, and their
-sketches estimate under 0.6 with a probability of the same order.
+sketches estimate under 0.69 with a probability of 1e-5; more similar sets are missed less.
 """
 
 from __future__ import annotations
@@ -30,14 +31,15 @@ from tripframe.llm.graph import components
 from tripframe.llm.storage import cut_lineage
 from tripframe.llm.words import mix, shingle_hashes, word_hashes
 
-HASHES = 128
+HASHES = 256
+BANDS = 32
 BAND_ROWS = 4
 #: Bits kept of each minimum; two unequal minima agree in them once in 16 times.
 BITS = 4
-#: How far a sketch may estimate below the wanted similarity: over five standard deviations.
-SLACK = 0.2
+#: How far a sketch may estimate below the wanted similarity: over four standard deviations.
+SLACK = 0.11
 #: Members of a band bucket compared at once in one block.
-BLOCK = 1000
+BLOCK = 500
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -70,9 +72,9 @@ def _signatures(width: int):
                         low[d] = _minima(own)
                 nibbles = (low & 15).astype(np.uint8)
                 sketch = np.ascontiguousarray(nibbles[:, ::2] | nibbles[:, 1::2] << 4).view(np.int64)
-                keys = np.zeros((n, HASHES // BAND_ROWS), np.uint64) + np.arange(HASHES // BAND_ROWS, dtype=np.uint64)
+                keys = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for row in range(BAND_ROWS):
-                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + low[:, row::BAND_ROWS])
+                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + low[:, row : BANDS * BAND_ROWS : BAND_ROWS])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
@@ -108,33 +110,73 @@ def _similar(width: int, percent: int):
     return confirm
 
 
-def _block_pairs(least: float):
-    """Pairs of a block that lie in different components and whose sketches agree enough."""
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each group; rows are sorted by their first ``keys`` columns, all of them integers."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        values = np.stack([batch.column(c).to_numpy() for c in range(keys)])
+        cuts = (np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            if end == start:
+                continue
+            if held and tuple(values[:, start]) != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = tuple(values[:, start])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _block_links(width: int, percent: int):
+    """One confirmed link from a document to each other component of its block that it is similar to."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out: list[list] = [[], []]
-            for members in batch.column(0).to_pylist():
-                ids = [m["node"] for m in members]
-                labels = np.unique([m["component"] for m in members], return_inverse=True)[1]
-                sides = np.array([m["side"] for m in members])
-                sketches = np.array([m["sketch"] for m in members], dtype=np.int64)
-                for i in range(len(ids) - 1):
-                    differ = sketches[i + 1 :] ^ sketches[i]
-                    differ |= differ >> 2
-                    differ |= differ >> 1
-                    agree = 1 - np.bitwise_count(differ & _LANES).sum(axis=1) / HASHES
-                    same = (agree - 2.0**-BITS) / (1 - 2.0**-BITS)
-                    across = (labels[i + 1 :] != labels[i]) & ((sides[i + 1 :] != sides[i]) | (sides[i] == 2))
-                    for j in np.flatnonzero((same >= least) & across):
-                        out[0].append(ids[i])
-                        out[1].append(ids[i + 1 + j])
-            kind = batch.schema.field(0).type.value_type.field("node").type
-            yield pa.RecordBatch.from_arrays([pa.array(x, type=kind) for x in out], names=["a", "b"])
+        for block in _groups(batches, 3):
+            labels = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+            # Members of small components come first, so that a large one is hardly ever walked through.
+            order = np.argsort(np.bincount(labels)[labels], kind="stable")
+            block, labels = block.take(pa.array(order)), labels[order]
+            sides = block["side"].to_numpy()
+            sketches = block["sketch"].combine_chunks().flatten().to_numpy().reshape(len(labels), -1)
+            sets, found = None, []
+            for i in range(len(labels) - 1):
+                differ = sketches[i + 1 :] ^ sketches[i]
+                differ |= differ >> 2
+                differ |= differ >> 1
+                agree = 1 - np.bitwise_count(differ & _LANES).sum(axis=1) / HASHES
+                near = (agree - 2.0**-BITS) / (1 - 2.0**-BITS) >= percent / 100 - SLACK
+                near &= (labels[i + 1 :] != labels[i]) & ((sides[i + 1 :] != sides[i]) | (sides[i] == 2))
+                if not near.any():
+                    continue
+                sets = sets or _SetIndex(*shingle_hashes(*word_hashes(block["text"]), width))
+                both = sets.common(i)[i + 1 :]
+                close = i + 1 + np.flatnonzero(near & (both > 0) & (100 * both >= percent * (sets.sizes[i] + sets.sizes[i + 1 :] - both)))
+                found += [(i, close[k]) for k in np.unique(labels[close], return_index=True)[1]]
+            if found:
+                yield pa.RecordBatch.from_arrays([block["node"].combine_chunks().take(pa.array(x)) for x in zip(*found, strict=True)], names=["a", "b"])
 
     return compare
 
 
+class _SetIndex:
+    """Shingle sets with, for every shingle, the sets that hold it."""
+
+    def __init__(self, shingles: np.ndarray, begin: np.ndarray, end: np.ndarray):
+        own = [np.unique(shingles[a:b]) for a, b in zip(begin, end, strict=True)]
+        self.sizes = np.array([len(x) for x in own])
+        self.ends = np.cumsum(self.sizes)
+        self.shingle = np.unique(np.concatenate(own), return_inverse=True)[1]
+        self.holders = np.repeat(np.arange(len(own)), self.sizes)[np.argsort(self.shingle, kind="stable")]
+        self.first = np.concatenate(([0], np.cumsum(np.bincount(self.shingle))))
+
+    def common(self, i: int) -> np.ndarray:
+        """How many shingles of set ``i`` each set has."""
+        own = self.shingle[self.ends[i] - self.sizes[i] : self.ends[i]]
+        return np.bincount(np.concatenate([self.holders[self.first[x] : self.first[x + 1]] for x in own]), minlength=len(self.sizes))
+
+
 def _agreement(a: str, b: str):
     """Similarity estimated from two sketches: the share of equal low bits, less those equal by chance."""
     lanes = F.lit(_LANES)
@@ -200,22 +242,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     own_block = F.pmod(F.hash("node"), blocks)
     crossed = (
         placed.join(split, "band")
-        .join(sketches, "node")
-        .select("band", "node", "component", "sketch", own_block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("band", "node", "component", own_block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select(
             "band",
             F.least("own", "other").alias("i"),
             F.greatest("own", "other").alias("j"),
-            F.struct("node", "component", "sketch", F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side")).alias("member"),
+            "node",
+            "component",
+            F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
         )
-        .groupBy("band", "i", "j")
-        .agg(F.collect_list("member").alias("members"))
-        .select("members")
-        .mapInArrow(_block_pairs(least), f"a {kind}, b {kind}")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        .join(sketches.join(texts.toDF("node", "text"), "node"), "node")
+        .select("band", "i", "j", "node", "component", "side", "sketch", "text")
     )
-    more = confirmed(crossed)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crossed = crossed.repartition(tasks, "band", "i", "j").sortWithinPartitions("band", "i", "j")
+    more = cut_lineage(crossed.mapInArrow(_block_links(width, percent), f"a {kind}, b {kind}").distinct())
     if not more.isEmpty():
         found = cut_lineage(components(links.union(more)))
 

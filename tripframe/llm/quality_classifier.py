@@ -103,10 +103,10 @@ def score_quality(docs: DataFrame, model: QualityModel, key: str = "doc_id", tex
     Null and empty texts have no neighbours and score the share of label 1
     among the labelled texts.  Equal texts score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        known = QualityModel(*shared.value)
         for whole in batches:
             for i in range(0, whole.num_rows, 500):
                 batch = whole.slice(i, 500)
