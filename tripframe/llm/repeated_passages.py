@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.llm.storage import cut_lineage
 from tripframe.llm.words import mix, shingle_hashes, word_hashes
 
 WIDTH = 5
@@ -130,7 +129,7 @@ def common_passages(own: np.ndarray, other: np.ndarray, size: int, similarity: f
     parts = [(0, len(shared))]
     while parts:
         low, high = parts.pop()
-        if high <= low or shared[high - 1] - shared[low] + 1 < size:
+        if high - low < similarity * size or shared[high - 1] - shared[low] + 1 < size:
             continue
         first, last = int(shared[low]), int(shared[high - 1])
         mine = np.unique(own[first : last + 1])
@@ -192,7 +191,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    windows = cut_lineage(texts.mapInArrow(_windows(words), f"id {kind}, low long, first int, last int"))
+    # Dealt out once, for both the smallest window of each hash and the join with it.
+    windows = texts.mapInArrow(_windows(words), f"id {kind}, low long, first int, last int").repartition("low")
     first = windows.groupBy("low").agg(F.min(F.struct("id", "first", "last")).alias("other"), F.max("id").alias("most")).where("most > other.id").drop("most")
     pairs = (
         windows.join(first, "low")
