@@ -159,3 +159,18 @@ def test_header_decisions_are_read_once(spark, data_dir):
     assert "ExistingRDD" in plan  # the checkpointed decisions, not a second scan of the lines
     assert plan.count("FileScan parquet") == 1
     assert "FileScan" not in read.rejected._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unclosed_quote_runs_to_the_end_of_the_line(spark):
+    # Made-up lines, deliberately damaged.
+    cases = {'1,"a, b",2': 3, '1,"cut, off, here': 2, '1,"a ""b, c"" d",2': 3, "a,b": 2, '"x","y, z': 2, 'in"side,2': 2}
+    rows = spark.createDataFrame([(line,) for line in cases], "line string").select("line", feed.field_count().alias("n")).collect()
+    assert {r.line: r.n for r in rows} == cases
+
+
+def test_lines_of_many_files_without_a_broadcast(spark):
+    lines = spark.createDataFrame([(f"f{i % 5}", i, "x") for i in range(100)], "source_file string, line_number long, line string")
+    accepted = spark.createDataFrame([("f1",), ("f3",)], "source_file string")
+    kept = feed.lines_of_files(lines, accepted, broadcast_bytes=0)
+    assert kept.columns == lines.columns
+    assert sorted(r.line_number for r in kept.collect()) == [i for i in range(100) if i % 5 in (1, 3)]

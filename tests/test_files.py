@@ -68,3 +68,38 @@ def test_prepare_slices_from_csv_files(spark, scratch):
     assert [(r.pickup_day, r.pickup_hour) for r in got] == [(12, 5)]
     hour_slice = feed_jobs.prepare_hour_slice(spark, src, os.path.join(scratch, "hours"), layout=ZONE_LAYOUT, year=2024)
     assert sorted(r.pickup_hour for r in hour_slice.rows.collect()) == [5, 6]
+
+
+HEADER = ",".join(n for n, _ in ZONE_LAYOUT)
+# Made-up trip lines; the second has a quoted note with doubled quotes and commas.
+PLAIN = "1,2024-01-01 10:00:00,2024-01-01 10:30:00,1,2.5,1,N,10,20,1,10.0,0,0,1.5,0,1,12.5"
+QUOTED = '2,2024-01-02 10:00:00,2024-01-02 10:30:00,1,2.5,1,"a ""held"" note, long",10,20,1,80.0,0,0,1.5,0,1,83.8'
+
+
+def _write(folder, **files_by_name):
+    os.makedirs(folder)
+    for name, lines in files_by_name.items():
+        with open(os.path.join(folder, name + " +1.csv"), "w") as f:
+            f.write("\n".join(lines))
+
+
+def test_every_csv_file_is_read_or_rejected(spark, scratch):
+    folder = os.path.join(scratch, "a folder")
+    _write(folder, good=[HEADER.upper(), PLAIN, "", QUOTED], other=["some,header", "1,2"])
+    read = files.read_csv_typed(spark, folder, ZONE_LAYOUT)
+    assert sorted((r.VendorID, r.store_and_fwd_flag, r.total_amount) for r in read.rows.collect()) == [(1, "N", 12.5), (2, 'a "held" note, long', 83.8)]
+    assert sorted(os.path.basename(r.source_file) for r in read.rejected.collect()) == ["other +1.csv"]
+
+
+def test_no_accepted_file_gives_typed_empty_rows(spark, scratch):
+    folder = os.path.join(scratch, "none")
+    _write(folder, other=["some,header", "1,2"])
+    rows = files.read_csv_typed(spark, folder, ZONE_LAYOUT).rows
+    assert rows.count() == 0 and dict(rows.dtypes)["total_amount"] == "double"
+
+
+def test_columns_follow_each_files_header(spark, scratch):
+    folder = os.path.join(scratch, "mixed")
+    _write(folder, one=["id,fare", "1,7.5"], two=["fare,id,more", "8.5,2,x"])
+    rows = files.read_csv_inferred(spark, folder).collect()
+    assert sorted((r.id, r.fare, r.more) for r in rows) == [(1, 7.5, None), (2, 8.5, "x")]

@@ -66,16 +66,17 @@ def test_feed_ingest_once_per_file(spark, data_dir, scratch):
         trip_stream.run_to_completion(query)
         return query.lastProgress["batchId"] if query.lastProgress else None
 
-    # First delivery: whole files.  Second: headers land before the data lines.
+    # First delivery: whole files.  Second: the data lines land before the headers.
     lines.where(F.col("source_file").isin(first)).coalesce(1).write.mode("append").parquet(landing)
     run()
     later = lines.where(F.col("source_file").isin(second))
-    later.where(F.col("line_number") == 1).coalesce(1).write.mode("append").parquet(landing)
     later.where(F.col("line_number") > 1).coalesce(1).write.mode("append").parquet(landing)
+    run()  # a stop before any of their headers is known
+    later.where(F.col("line_number") == 1).coalesce(1).write.mode("append").parquet(landing)
     last = run()
     run()  # nothing new: no row is added twice
     got = spark.read.parquet(out).drop("batch_id").collect()
     assert same_rows(got, feed.read_recent_feed(lines).rows.collect())
-    assert last == 2  # three batches: the first delivery, the headers, the data lines
-    rejected = {r.source_file for r in feed_stream.rejected_files(spark, registry, last).collect()}
+    assert last == 2  # one batch per delivery
+    rejected = {r.source_file for r in feed_stream.rejected_files(spark, registry).collect()}
     assert rejected == {r.source_file for r in feed.read_recent_feed(lines).rejected.collect()}

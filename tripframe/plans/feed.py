@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripframe.functions import temporal as tm
 from tripframe.operators import demand, fares, filters, mobility, profile
@@ -113,7 +114,7 @@ def read_trips_zone_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     to ``rejected_files`` in the job folder."""
     lines = _lines(spark, data_dir)
     read = feed.read_recent_feed(lines)
-    read.rejected.write.mode("overwrite").json(os.path.join(job_dir(spark, "read_trips_zone_layout"), "rejected_files"))
+    read.rejected.write.mode("overwrite").json(os.path.join(job_dir(spark, "read_trips_zone_layout", data_dir), "rejected_files"))
     return read.rows
 
 
@@ -123,7 +124,7 @@ def read_trips_coordinate_layout(spark: SparkSession, data_dir: str) -> DataFram
     lines = _lines(spark, data_dir)
     read = feed.read_legacy_feed(lines)
     read.rejected.write.mode("overwrite").json(
-        os.path.join(job_dir(spark, "read_trips_coordinate_layout"), "rejected_files")
+        os.path.join(job_dir(spark, "read_trips_coordinate_layout", data_dir), "rejected_files")
     )
     return read.rows
 
@@ -138,30 +139,57 @@ def feed_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.layout_check(_lines(spark, data_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split both feeds into clean typed rows and bad lines, each in its own table.
+ERAS = (
+    (2024, ZONE_LAYOUT, feed.RECENT_FILES),
+    (2015, COORDINATE_LAYOUT, feed.LEGACY_FILES),
+)
+
+CLEAN_COLUMNS = (
+    "VendorID tpep_pickup_datetime tpep_dropoff_datetime passenger_count trip_distance RatecodeID store_and_fwd_flag "
+    "PULocationID DOLocationID pickup_longitude pickup_latitude dropoff_longitude dropoff_latitude payment_type "
+    "fare_amount extra mta_tax tip_amount tolls_amount improvement_surcharge total_amount"
+).split()
 
-    Each feed is parsed once into a staging table partitioned by outcome;
-    ``clean_<era>`` is its clean partition and ``bad_lines`` gathers the bad
-    partitions of both feeds.  Returns the bad lines as saved.
+
+def _staged_lines(lines: DataFrame, era: int, layout, pattern: str, out: str) -> DataFrame:
+    """One era's data lines, parsed once and stored apart by outcome.
+
+    The schema is stated on reading back: without a file of this era the
+    folder holds no data to infer it from.
     """
+    rows = feed.classify_lines(lines, layout, pattern)
+    path = os.path.join(out, f"lines_{era}")
+    write_parquet(rows, path, partition_by=["outcome"])
+    return lines.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split both feeds into clean typed rows and bad lines, and return the bad lines as saved."""
     lines = _lines(spark, data_dir)
-    out = job_dir(spark, "quarantine_bad_lines")
-    bad_parts = []
-    for era, layout, pattern in (("2024", ZONE_LAYOUT, feed.RECENT_FILES), ("2015", COORDINATE_LAYOUT, feed.LEGACY_FILES)):
-        staged = os.path.join(out, f"lines_{era}")
-        write_parquet(feed.classify_lines(lines, layout, pattern), staged, partition_by=["outcome"])
-        bad_parts.append(
-            spark.read.parquet(staged).where("outcome = 'bad'").select("source_file", "line_number", "reason", "line")
-        )
-    write_parquet(bad_parts[0].unionByName(bad_parts[1]), os.path.join(out, "bad_lines"))
-    return spark.read.parquet(os.path.join(out, "bad_lines"))
+    out = job_dir(spark, "quarantine_bad_lines", data_dir)
+    bad = [
+        _staged_lines(lines, *era, out).where("outcome = 'bad'").select("source_file", "line_number", "reason", "line")
+        for era in ERAS
+    ]
+    return write_slice(spark, bad[0].unionByName(bad[1]), os.path.join(out, "bad_lines"))
+
 
+def clean_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows of both eras' raw files that are neither short nor unparseable.
 
-def clean_feed_rows(spark: SparkSession, data_dir: str, era: str) -> DataFrame:
-    """The clean typed rows :func:`quarantine_bad_lines` kept for ``era``."""
-    staged = os.path.join(job_dir(spark, "quarantine_bad_lines"), f"lines_{era}")
-    return spark.read.parquet(staged).where("outcome = 'clean'").drop("reason", "line", "outcome")
+    Each era's rows are stored apart from its bad lines, and rejected files are
+    reported beside them.  Columns that only the other era has are NULL.
+    """
+    lines = _lines(spark, data_dir)
+    out = job_dir(spark, "clean_feed_rows", data_dir)
+    clean = []
+    for era, layout, pattern in ERAS:
+        _report_rejected(lines, layout, pattern, os.path.join(out, f"rejected_files_{era}"))
+        rows = _staged_lines(lines, era, layout, pattern, out).where("outcome = 'clean'").drop("reason", "line", "outcome")
+        rows = rows.withColumnsRenamed({"RateCodeID": "RatecodeID"} if era == 2015 else {})
+        clean.append(rows.select(F.lit(era).alias("era"), "*"))
+    both = clean[0].unionByName(clean[1], allowMissingColumns=True)
+    return both.select("era", "source_file", "line_number", *CLEAN_COLUMNS)
 
 
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,13 +204,13 @@ def ingest_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older raw files copied whole to Parquet with inferred column types."""
     lines = _lines(spark, data_dir)
     inferred = feed.read_feed_inferred(lines, COORDINATE_LAYOUT, feed.LEGACY_FILES)
-    return write_slice(spark, inferred, os.path.join(job_dir(spark, "ingest_legacy_csv"), "trips_2015"))
+    return write_slice(spark, inferred, os.path.join(job_dir(spark, "ingest_legacy_csv", data_dir), "trips_2015"))
 
 
 def prepare_legacy_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older raw files cut to 2015 and hours 5-8, written as Parquet (rejected files reported)."""
     lines = _lines(spark, data_dir)
-    out = job_dir(spark, "prepare_legacy_slice")
+    out = job_dir(spark, "prepare_legacy_slice", data_dir)
     _report_rejected(lines, COORDINATE_LAYOUT, feed.LEGACY_FILES, os.path.join(out, "rejected_files"))
     return write_slice(spark, prepare_legacy_slice_from(lines), os.path.join(out, "slice"))
 
@@ -190,7 +218,7 @@ def prepare_legacy_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_recent_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent raw files cut to 2024, days 12-14 and hours 5-8, written as Parquet (rejected files reported)."""
     lines = _lines(spark, data_dir)
-    out = job_dir(spark, "prepare_recent_slice")
+    out = job_dir(spark, "prepare_recent_slice", data_dir)
     _report_rejected(lines, ZONE_LAYOUT, feed.RECENT_FILES, os.path.join(out, "rejected_files"))
     return write_slice(spark, prepare_recent_slice_from(lines), os.path.join(out, "slice"))
 
@@ -198,7 +226,7 @@ def prepare_recent_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_hours_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw recent files to the prepared slice, then its ten busiest date-hours."""
     lines = _lines(spark, data_dir)
-    out = job_dir(spark, "busiest_hours_from_feed")
+    out = job_dir(spark, "busiest_hours_from_feed", data_dir)
     sliced = write_slice(spark, prepare_recent_slice_from(lines), os.path.join(out, "slice"))
     return round_doubles(demand.busiest_hours(sliced, day_col="pickup_day", hour_col="pickup_hour"))
 
@@ -207,7 +235,7 @@ def hourly_mobility_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Older raw files copied to Parquet with their layout, then the hourly
     mobility report of that copy."""
     lines = _lines(spark, data_dir)
-    out = job_dir(spark, "hourly_mobility_from_feed")
+    out = job_dir(spark, "hourly_mobility_from_feed", data_dir)
     rows = feed.read_legacy_feed(lines).rows.select(*_layout_names(COORDINATE_LAYOUT))
     copy = write_slice(spark, rows, os.path.join(out, "trips_2015"))
     return round_doubles(mobility.hourly_mobility(copy))
@@ -217,7 +245,7 @@ def profile_report_from_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile report over the two prepared slices, saved as JSON."""
     t = TripTables(spark, data_dir)
     lines = t.feed_lines()
-    out = job_dir(spark, "profile_report_from_slices")
+    out = job_dir(spark, "profile_report_from_slices", data_dir)
     legacy = write_slice(spark, prepare_legacy_slice_from(lines), os.path.join(out, "slice_2015"))
     recent = write_slice(spark, prepare_recent_slice_from(lines), os.path.join(out, "slice_2024"))
     report = profile.profile_report(
@@ -240,7 +268,7 @@ def rate_code_counts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_trips_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent trip table written to Parquet (replacing the folder) and read back."""
     trips = TripTables(spark, data_dir).trips()
-    return write_slice(spark, trips, os.path.join(job_dir(spark, "write_trips_parquet"), "taxi_trips"))
+    return write_slice(spark, trips, os.path.join(job_dir(spark, "write_trips_parquet", data_dir), "taxi_trips"))
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------

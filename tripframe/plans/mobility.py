@@ -125,14 +125,14 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
        pickup_longitude, pickup_latitude, RateCodeID, store_and_fwd_flag, dropoff_longitude,
        dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
        improvement_surcharge, total_amount,
-       round(trip_distance_km, 6) AS trip_distance_km,
-       round(duration_minutes, 6) AS duration_minutes,
-       round(duration_hours, 6) AS duration_hours,
-       round(trip_distance_km / NULLIF(duration_hours, 0), 6) AS speed_kmh,
-       round(duration_minutes / NULLIF(trip_distance_km, 0), 6) AS duration_per_km,
-       round(haversine_km, 6) AS haversine_km,
-       round(trip_distance_km - haversine_km, 6) AS distance_gap_km,
-       round(trip_distance_km / NULLIF(haversine_km, 0), 6) AS detour_ratio,
+       trip_distance_km AS trip_distance_km,
+       duration_minutes AS duration_minutes,
+       duration_hours AS duration_hours,
+       trip_distance_km / NULLIF(duration_hours, 0) AS speed_kmh,
+       duration_minutes / NULLIF(trip_distance_km, 0) AS duration_per_km,
+       haversine_km AS haversine_km,
+       trip_distance_km - haversine_km AS distance_gap_km,
+       trip_distance_km / NULLIF(haversine_km, 0) AS detour_ratio,
        CAST(CASE WHEN trip_distance_km / NULLIF(duration_hours, 0) < 10 AND trip_distance_km >= 1
                  THEN 1 ELSE 0 END AS INTEGER) AS congestion_candidate
 FROM m
@@ -232,7 +232,7 @@ def fastest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_motion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every older trip with km, duration, speed, pace, distance, detour and congestion flag."""
     legacy = _legacy(spark, data_dir)
-    return round_doubles(mobility.trip_motion_metrics(legacy), keep=legacy.columns)
+    return mobility.trip_motion_metrics(legacy)
 
 
 def valid_motion_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,5 +211,5 @@ def trip_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "2015": profile.profile_measures(t.legacy_trips()),
         }
     )
-    saved = save_report(spark, report, os.path.join(job_dir(spark, "trip_profile_report"), "report.json"))
+    saved = save_report(spark, report, os.path.join(job_dir(spark, "trip_profile_report", data_dir), "report.json"))
     return round_doubles(saved)

@@ -1,7 +1,8 @@
 """Streaming jobs over a data folder.
 
 Each job streams a table of the folder to completion (available-now trigger)
-into a fresh folder of its own and returns the final result read back.  The
+into its own folder, resumes from the checkpoint
+there, and returns the final result read back.  The
 reference SQL states the batch equivalent each stream must reach.
 """
 
@@ -35,8 +36,8 @@ def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_stream.read_table_stream(spark, tables.table_path(data_dir, tables.TRIPS))
 
 
-def _snapshot(spark: SparkSession, name: str, aggregate: DataFrame) -> DataFrame:
-    out, checkpoint = trip_stream.stream_paths(job_dir(spark, name, fresh=True))
+def _snapshot(spark: SparkSession, name: str, data_dir: str, aggregate: DataFrame) -> DataFrame:
+    out, checkpoint = trip_stream.stream_paths(job_dir(spark, name, data_dir))
     trip_stream.run_to_completion(trip_stream.start_snapshot(aggregate, out, checkpoint))
     return spark.read.parquet(out)
 
@@ -44,18 +45,18 @@ def _snapshot(spark: SparkSession, name: str, aggregate: DataFrame) -> DataFrame
 def streaming_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips and revenue per pickup date-hour over the streamed trips."""
     totals = trip_stream.hourly_demand_totals(_trip_stream(spark, data_dir))
-    return round_doubles(_snapshot(spark, "streaming_hourly_demand", totals))
+    return round_doubles(_snapshot(spark, "streaming_hourly_demand", data_dir, totals))
 
 
 def streaming_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips and revenue per pickup zone over the streamed trips."""
     totals = trip_stream.zone_totals(_trip_stream(spark, data_dir))
-    return round_doubles(_snapshot(spark, "streaming_zone_counts", totals))
+    return round_doubles(_snapshot(spark, "streaming_zone_counts", data_dir, totals))
 
 
 def streaming_negative_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed trip with a negative total, emitted once."""
-    out, checkpoint = trip_stream.stream_paths(job_dir(spark, "streaming_negative_amount_alerts", fresh=True))
+    out, checkpoint = trip_stream.stream_paths(job_dir(spark, "streaming_negative_amount_alerts", data_dir))
     alerts = trip_stream.negative_amount_alerts(_trip_stream(spark, data_dir))
     trip_stream.run_to_completion(trip_stream.start_append(alerts, out, checkpoint))
     return spark.read.parquet(out)
@@ -63,8 +64,9 @@ def streaming_negative_amount_alerts(spark: SparkSession, data_dir: str) -> Data
 
 def streaming_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw recent files ingested as they arrive into a typed Parquet table."""
-    root = job_dir(spark, "streaming_feed_ingest", fresh=True)
-    out, registry, checkpoint = (os.path.join(root, p) for p in ("table", "file_registry", "checkpoint"))
+    root = job_dir(spark, "streaming_feed_ingest", data_dir)
+    out, state, checkpoint = (os.path.join(root, p) for p in ("table", "state", "checkpoint"))
     lines = trip_stream.read_table_stream(spark, tables.table_path(data_dir, tables.FEED_LINES))
-    trip_stream.run_to_completion(feed_stream.start_feed_ingest(lines, out, registry, checkpoint))
+    trip_stream.run_to_completion(feed_stream.start_feed_ingest(lines, out, state, checkpoint))
+    feed_stream.rejected_files(spark, state).write.mode("overwrite").json(os.path.join(root, "rejected_files"))
     return spark.read.parquet(out).drop("batch_id")

@@ -1,52 +1,41 @@
 """Where jobs put the files they write.
 
-Jobs that persist results (prepared slices, reports, stream checkpoints)
-write below the session's checkpoint folder, which on a cluster names shared
-storage every executor can reach.  The folder is read from the session; only
-when it is unset (a local run or a test) does the job create one.
+A job's outputs and stream checkpoints live in one folder per job and data
+folder, so a later session replaces or resumes what an earlier one left.  The
+folder lies below the session setting ``tripframe.output.dir``, else below
+``spark.checkpoint.dir``, else below the session's warehouse.  On a cluster
+each of them names storage that every executor can reach.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
+import posixpath
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+OUTPUT_SETTING = "tripframe.output.dir"
+
 
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, created locally only when the session has none."""
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        # Sessions without a SparkContext handle (Spark Connect) expose only the conf.
-        context = None
-    else:
-        context = spark.sparkContext
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="tripframe-")
-        if context is not None:
-            context.setCheckpointDir(root)
-            root = context.getCheckpointDir() or root
-    return root
-
-
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """Folder for ``job``'s outputs; ``fresh`` gives a new one for this run."""
-    path = os.path.join(work_root(spark), "tripframe", job)
-    if fresh:
-        path = os.path.join(path, uuid.uuid4().hex)
-    return path
+    """The folder below which jobs write."""
+    for setting in (OUTPUT_SETTING, "spark.checkpoint.dir"):
+        if root := spark.conf.get(setting, None):
+            return root
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder for the outputs of ``job`` over ``data_dir``."""
+    place = data_dir.rstrip("/")
+    name = f"{posixpath.basename(place)}-{zlib.crc32(place.encode()):08x}"
+    return posixpath.join(work_root(spark), "tripframe", name, job)
 
 
 def round_doubles(df: DataFrame, digits: int = 6, keep=()) -> DataFrame:
-    """Round computed double columns, for reports compared across engines.
+    """Round computed double columns of a report.
 
     Columns named in ``keep`` (values passed through from the input) stay as
     they are.

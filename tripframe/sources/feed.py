@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripframe.functions.parsing import DECIMAL_TEXT, INTEGER_TEXT, TIMESTAMP_TEXT, parse_as
-from tripframe.operators.joins import bounded_broadcast
+from tripframe.storage import checkpoint_dir
 from tripframe.schemas import COORDINATE_LAYOUT, PICKUP, ZONE_LAYOUT, ZONE_TRAILING, layout_of
 
 # File names each layout reads: recent monthly files (any suffix after the
@@ -37,6 +37,14 @@ RECENT_FILES = r"(^|/)yellow_tripdata_2024-[^/]*\.csv$"
 LEGACY_FILES = r"yellow_tripdata_2015-[0-9]{2}\.csv$"
 FILE_MONTH = r"yellow_tripdata_([0-9]{4}-[0-9]{2})"
 
+QUOTED_FIELD = '(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
+
+# Accepted file names are sent to every executor up to this size.
+BROADCAST_BYTES = 64 << 20
+# Beyond it, each file's lines are spread over so many join keys.
+FILE_PARTS = 32
+
+
 class FeedRead(NamedTuple):
     """Rows read from accepted files, and the files the header check rejected."""
 
@@ -63,9 +71,13 @@ def header_matches(names: Column, layout) -> Column:
 
 
 def field_count(line: Column | str = "line") -> Column:
-    """Number of comma-separated fields, commas inside double quotes excluded."""
+    """Number of comma-separated fields, commas inside double quotes excluded.
+
+    A doubled quote stays inside its field, and an unclosed one runs to the
+    end of the line.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.size(F.split(F.regexp_replace(c, '"[^"]*"', ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(c, QUOTED_FIELD, "$1"), ",", -1))
 
 
 def _file_headers(lines: DataFrame) -> DataFrame:
@@ -133,17 +145,9 @@ def file_decisions(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """Compute a small table once and cut its lineage.
-
-    Uses a reliable checkpoint in the session's checkpoint folder, so a lost
-    executor does not force the table to be recomputed; without a checkpoint
-    folder the table stays lazy.
-    """
-    try:
-        has_folder = bool(df.sparkSession.sparkContext.getCheckpointDir())
-    except Exception:
-        has_folder = bool(df.sparkSession.conf.get("spark.checkpoint.dir", None))
-    return df.checkpoint(eager=True) if has_folder else df
+    """``df`` computed once and kept in the checkpoint folder, where lost executors can't take it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def accepted_lines(lines: DataFrame, layout, name_pattern: str, decisions: DataFrame | None = None) -> DataFrame:
@@ -155,12 +159,24 @@ def accepted_lines(lines: DataFrame, layout, name_pattern: str, decisions: DataF
     if decisions is None:
         decisions = materialized(file_decisions(lines, layout, name_pattern))
     accepted = decisions.where(F.col("accepted")).select("source_file").distinct()
-    return lines.where((F.col("line_number") > 1) & ~is_blank()).join(
-        bounded_broadcast(accepted), "source_file", "left_semi"
-    )
+    return lines_of_files(lines.where((F.col("line_number") > 1) & ~is_blank()), accepted)
+
+
+def lines_of_files(lines: DataFrame, accepted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The lines whose ``source_file`` is in ``accepted`` (one row per file).
+
+    The file names are broadcast if they are small enough.  If not, lines are
+    shuffled by file and line number, so a large file is split over tasks.
+    """
+    size = accepted.agg(F.sum(F.octet_length("source_file") + 32)).first()[0] or 0
+    if size <= broadcast_bytes:
+        return lines.join(F.broadcast(accepted), "source_file", "left_semi")
+    parts = accepted.select("source_file", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))).alias("_part"))
+    spread = lines.withColumn("_part", F.pmod(F.hash("line_number"), F.lit(FILE_PARTS)))
+    return spread.join(parts, ["source_file", "_part"], "left_semi").drop("_part")
 
 
-def _split_fields(data: DataFrame, names: Sequence[str]) -> DataFrame:
+def split_fields(data: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``_f``, the line's fields as a struct of strings.
 
     The struct comes out of a one-element ``inline`` generator.  Catalyst
@@ -193,7 +209,7 @@ def read_feed(
     own = decisions is None
     if own:
         decisions = materialized(file_decisions(lines, layout, name_pattern))
-    data = _split_fields(accepted_lines(lines, layout, name_pattern, decisions), [n for n, _ in cols])
+    data = split_fields(accepted_lines(lines, layout, name_pattern, decisions), [n for n, _ in cols])
     values = [
         (F.col("_f")[n] if as_text else parse_as(F.col("_f")[n], t)).alias(n) for n, t in cols
     ]
@@ -243,7 +259,7 @@ def _classified(lines: DataFrame, layout, name_pattern: str) -> DataFrame:
     its typed value is NULL.
     """
     cols = list(layout_of(layout))
-    data = _split_fields(accepted_lines(lines, layout, name_pattern), [n for n, _ in cols])
+    data = split_fields(accepted_lines(lines, layout, name_pattern), [n for n, _ in cols])
     raw = {n: f"_raw_{i}" for i, (n, _) in enumerate(cols)}
     typed = data.select(
         "source_file",

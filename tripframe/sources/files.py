@@ -8,13 +8,15 @@ arrives.  A file whose header does not start with the layout's names
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripframe.functions.parsing import parse_as
 from tripframe.schemas import layout_of
-from tripframe.sources.feed import FeedRead, header_matches, header_names, infer_types
+from tripframe.sources.feed import FeedRead, header_matches, header_names, infer_types, is_blank, lines_of_files, materialized, split_fields
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
@@ -29,48 +31,60 @@ def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
-def _headers(spark: SparkSession, path: str, first_name: str) -> DataFrame:
-    """The header line of every CSV file under ``path`` (one per file)."""
-    return (
-        spark.read.text(path)
-        .select(F.input_file_name().alias("source_file"), F.col("value").alias("header"))
-        .where(F.lower(F.col("header")).startswith(first_name.lower() + ","))
-        .dropDuplicates(["source_file"])
+def _csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(source_file, line)`` of all data lines below ``path``, and ``(source_file, header)`` of every file.
+
+    Lines equal to their file's header are header lines.  Spark leaves out files
+    of no bytes, which hold nothing to read.
+    """
+    lines = spark.read.text(path).select(
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("source_file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
+    first = lines.where("start = 0").groupBy("source_file").agg(F.min_by("line", "place").alias("header"))
+    return lines.select("source_file", "line"), materialized(first)
 
 
 def read_csv_typed(spark: SparkSession, path: str, layout, trailing=(), as_text: bool = False) -> FeedRead:
     """Read headed CSV files with a fixed positional layout.
 
     Fields bind by position; extra trailing fields are ignored and missing,
-    empty or unparseable values are NULL.  Files whose header does not fit
-    the layout are returned in ``rejected`` and contribute no rows.
-
-    Finding each file's header takes one text pass over the files before the
-    typed read (a text scan cannot be limited to the first line of a file);
-    the accepted paths, one per file, are then read as CSV.  Feeds that
-    arrive as a line table (see :mod:`tripframe.sources.feed`) avoid that pass.
+    empty or unparseable values are NULL.  A record is one line.  Every file
+    whose header does not fit the layout is returned in
+    ``rejected`` and contributes no rows.
     """
     cols = list(layout_of(layout)) + list(trailing)
-    headers = _headers(spark, path, cols[0][0]).withColumn(
-        "accepted", header_matches(header_names("header"), layout)
-    )
-    accepted = [r["source_file"] for r in headers.where(F.col("accepted")).select("source_file").collect()]
-    rejected = headers.where(~F.col("accepted")).select(
-        "source_file", "header", F.lit("header does not match the layout").alias("reason")
-    )
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n, _ in cols])
-    if not accepted:
-        return FeedRead(spark.createDataFrame([], text_schema), rejected)
-    raw = spark.read.csv(accepted, schema=text_schema, header=True, mode="PERMISSIVE")
-    if as_text:
-        return FeedRead(raw, rejected)
-    return FeedRead(raw.select(*[parse_as(F.col(n), t).alias(n) for n, t in cols]), rejected)
+    lines, headers = _csv_lines(spark, path)
+    fits = F.coalesce(header_matches(header_names("header"), layout), F.lit(False))
+    rejected = headers.where(~fits).select("source_file", "header", F.lit("header does not match the layout").alias("reason"))
+    data = _data_lines(lines, headers.where(fits))
+    fields = split_fields(data, [n for n, _ in cols])
+    return FeedRead(fields.select(*[(F.col("_f")[n] if as_text else parse_as(F.col("_f")[n], t)).alias(n) for n, t in cols]), rejected)
+
+
+def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    own = lines_of_files(lines, headers.select("source_file"))
+    known = [r.header for r in headers.select("header").distinct().collect()]
+    return own.where(~F.col("line").isin(known) & ~is_blank())
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV with every column a string, named by the header."""
-    return spark.read.csv(path, header=True)
+    """Headed CSV with every column a string, bound to its name in the file's own header.
+
+    Files may order their columns differently; a column that a file lacks is NULL there.
+    """
+    lines, headers = _csv_lines(spark, path)
+    parts = []
+    # One part per distinct header line, of which a delivery has a few.
+    for (header,) in headers.select("header").distinct().orderBy("header").collect():
+        names = [name.strip('"') for name in header.split(",")]
+        own = _data_lines(lines, headers.where(F.col("header") == header))
+        parts.append(split_fields(own, names).select("_f.*"))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -25,19 +25,19 @@ from tripframe.functions import temporal as tm
 from tripframe.operators import filters
 
 
-def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream the files of a Parquet table in arrival order.
+def read_table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of a Parquet table, all that have arrived in one micro-batch.
 
     ``path`` may be a folder of Parquet files or a single file; a single file
-    is streamed from its folder with a name filter.
+    is streamed from its folder with a name filter.  ``max_files_per_trigger``
+    makes micro-batches smaller.
     """
-    batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = batch.inputFiles()
     base = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + posixpath.basename(base)):
+    place = spark._jvm.org.apache.hadoop.fs.Path(base)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         reader = reader.option("pathGlobFilter", posixpath.basename(base))
         base = posixpath.dirname(base) or "."
     return reader.parquet(base)
