@@ -89,7 +89,15 @@ def _windows(words: int):
                 for k in range(HASHES):
                     values = np.where(tokens > 0, mix(tokens + np.uint64(k << 40)) | np.uint64(1), np.uint64(0))
                     centre, left, right = compact_windows(values, size)
+                    if not len(centre):
+                        continue
                     doc = np.searchsorted(starts, centre, "right") - 1
+                    # A shingle that a document repeats gives one window over all its places.
+                    order = np.lexsort((values[centre], doc))
+                    centre, doc = centre[order], doc[order]
+                    new = np.flatnonzero(np.concatenate(([True], (np.diff(doc) != 0) | (values[centre[1:]] != values[centre[:-1]]))))
+                    left, right = np.minimum.reduceat(left[order], new), np.maximum.reduceat(right[order], new)
+                    centre, doc = centre[new], doc[new]
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column(0).take(pa.array(long[doc])),
