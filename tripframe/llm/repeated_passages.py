@@ -199,7 +199,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    # Dealt out once, for both the smallest window of each hash and the join with it.
+    # Dealt out by hash, for both the smallest window of each hash and the join with it.
     windows = texts.mapInArrow(_windows(words), f"id {kind}, low long, first int, last int").repartition("low")
     first = windows.groupBy("low").agg(F.min(F.struct("id", "first", "last")).alias("other"), F.max("id").alias("most")).where("most > other.id").drop("most")
     pairs = (
