@@ -155,13 +155,12 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, data_dir, job):
 
 def test_quarantine_partitions_every_accepted_line(spark, duck, data_dir):
     bad = feed.quarantine_bad_lines(spark, data_dir)
-    recent = feed.clean_feed_rows(spark, data_dir, "2024")
-    legacy = feed.clean_feed_rows(spark, data_dir, "2015")
+    clean = feed.clean_feed_rows(spark, data_dir)
     accepted = duck.sql(
         f"WITH {feed.feed_rows_cte(feed.ZONE_LAYOUT, 'recent')}, {feed.feed_rows_cte(feed.COORDINATE_LAYOUT, 'legacy')} "
         "SELECT (SELECT COUNT(*) FROM recent) + (SELECT COUNT(*) FROM legacy)"
     ).fetchall()[0][0]
-    assert recent.count() + legacy.count() + bad.count() == accepted
-    assert recent.columns == ["source_file", "line_number"] + [n for n, _ in feed.ZONE_LAYOUT]
+    assert clean.count() + bad.count() == accepted
+    assert clean.columns == ["era", "source_file", "line_number", *feed.CLEAN_COLUMNS]
     keys = {(r.source_file, r.line_number) for r in bad.collect()}
-    assert not keys & {(r.source_file, r.line_number) for r in recent.select("source_file", "line_number").collect()}
+    assert not keys & {(r.source_file, r.line_number) for r in clean.select("source_file", "line_number").collect()}
