@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripframe.llm.words import mix, shingle_hashes, word_hashes
+from tripframe.llm.storage import cut_lineage
+from tripframe.llm.words import mix, shingle_hashes, word_array, word_hashes
 
 WIDTH = 5
 HASHES = 4
@@ -155,6 +156,15 @@ def common_passages(own: np.ndarray, other: np.ndarray, size: int, similarity: f
         parts += [(low, cut), (cut, high)]
 
 
+def _areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each area that two documents seem to share, with its shingle range in both."""
+    for batch in batches:
+        found = [(d, *area) for d, windows in enumerate(batch.column(2).to_pylist()) for area in _agreeing(windows)]
+        rows, *bounds = zip(*found, strict=True) if found else [()] * 5
+        ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in (0, 1)]
+        yield pa.RecordBatch.from_arrays([*ids, *(pa.array(x, pa.int32()) for x in bounds)], names=["id", "other", "first", "last", "other_first", "other_last"])
+
+
 def _verify(words: int, similarity: float):
     size = words - WIDTH + 1
 
@@ -162,17 +172,12 @@ def _verify(words: int, similarity: float):
         for whole in batches:
             for i in range(0, whole.num_rows, 500):
                 batch = whole.slice(i, 500)
-                sides = [shingle_hashes(*word_hashes(batch.column(c)), WIDTH) for c in (2, 3)]
-                out: list[tuple] = []
-                rows = []
-                for d, windows in enumerate(batch.column(4).to_pylist()):
-                    own, other = (s[begin[d] : end[d]] for s, begin, end in sides)
-                    found = set()
-                    for a, b, c, e in _agreeing(windows):
-                        for first, last, x, y, alike in common_passages(own[a : b + 1], other[c : e + 1], size, similarity):
-                            found.add((a + first, a + last + WIDTH, c + x, c + y + WIDTH, alike))
-                    out += sorted(found)
-                    rows += [d] * len(found)
+                (own, begin, end), (other, other_begin, other_end) = (shingle_hashes(*word_hashes(batch.column(c)), WIDTH) for c in (4, 5))
+                out, rows = [], []
+                for d, (a, c) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+                    for first, last, x, y, alike in common_passages(own[begin[d] : end[d]], other[other_begin[d] : other_end[d]], size, similarity):
+                        out.append((a + first, a + last + WIDTH, c + x, c + y + WIDTH, alike))
+                        rows.append(d)
                 ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in (0, 1)]
                 columns = list(zip(*out, strict=True)) or [()] * 5
                 kinds = [pa.int64()] * 4 + [pa.float64()]
@@ -194,13 +199,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     costs one row per document and hash function.
 
     Null, empty and short texts share nothing, and rows with a null key are left
-    out.  Rows
-    with equal keys count as one document, whose passages are given once.
+    out.  Repeated rows count as one document, whose passages are given once.
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    # Dealt out by hash, for both the smallest window of each hash and the join with it.
-    windows = texts.mapInArrow(_windows(words), f"id {kind}, low long, first int, last int").repartition("low")
+    windows = texts.mapInArrow(_windows(words), f"id {kind}, low long, first int, last int")
+    # Only minima are gathered per hash, and Spark can split the join where many documents share one.
     first = windows.groupBy("low").agg(F.min(F.struct("id", "first", "last")).alias("other"), F.max("id").alias("most")).where("most > other.id").drop("most")
     pairs = (
         windows.join(first, "low")
@@ -209,11 +213,17 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .agg(F.collect_list(F.struct("low", "first", "last", F.col("other.first").alias("other_first"), F.col("other.last").alias("other_last"))).alias("windows"))
         .where(F.size(F.array_distinct(F.transform("windows", lambda w: w.low.bitwiseAND(F.lit(7).cast("long"))))) >= AGREE)
     )
-    sides = texts
+    areas = cut_lineage(pairs.mapInArrow(_areas, f"id {kind}, other {kind}, first int, last int, other_first int, other_last int"))
+    # Both sides fetch their words in one join, and only the words inside the areas travel on.
+    area = F.struct("*").alias("area")
+    wanted = areas.select(area, F.lit(True).alias("own"), "id", "first", "last").union(areas.select(area, F.lit(False), "other", "other_first", "other_last"))
+    passage = F.array_join(F.slice(word_array(F.col("text")), F.col("first") + 1, F.col("last") - F.col("first") + WIDTH), " ")
     found = (
-        pairs.join(sides, "id")
-        .join(sides.select(F.col("id").alias("other"), F.col("text").alias("other_text")), "other")
-        .select("id", "other", "text", "other_text", "windows")
+        wanted.join(texts, "id")
+        .select("area", "own", passage.alias("passage"))
+        .groupBy("area")
+        .agg(F.max(F.when(F.col("own"), F.col("passage"))).alias("passage"), F.max(F.when(~F.col("own"), F.col("passage"))).alias("other_passage"))
+        .select("area.id", "area.other", "area.first", "area.other_first", "passage", "other_passage")
         .mapInArrow(_verify(words, similarity), f"id {kind}, other {kind}, start_word long, end_word long, other_start_word long, other_end_word long, similarity double")
     )
     return found.distinct().withColumnsRenamed({"id": key, "other": f"first_{key}", "other_start_word": "first_start_word", "other_end_word": "first_end_word"})
