@@ -81,9 +81,11 @@ def test_percentiles_are_observed_values(spark):
         recent_trip(tpep_pickup_datetime=TS(2024, 3, 12, 8, 0), tpep_dropoff_datetime=TS(2024, 3, 12, 8, m))
         for m in (1, 2, 3, 4)
     ]
-    for exact in (False, True):
-        r = mobility.duration_percentiles(recent_df(spark, rows), exact=exact).first()
-        assert (r.median_duration_minutes, r.p90_duration_minutes) == (2.0, 4.0)
+    r = mobility.duration_percentiles(recent_df(spark, rows)).first()
+    assert (r.trips, r.median_duration_minutes, r.p90_duration_minutes) == (4, 2.0, 4.0)
+    # Nine trips of one minute and one of four: the ninth of ten is still a short one.
+    r = mobility.duration_percentiles(recent_df(spark, rows[:1] * 9 + rows[3:])).first()
+    assert (r.trips, r.median_duration_minutes, r.p90_duration_minutes) == (10, 1.0, 1.0)
 
 
 def test_aggregate_speed_differs_from_mean_speed(spark):
@@ -96,6 +98,22 @@ def test_aggregate_speed_differs_from_mean_speed(spark):
     assert r.avg_speed_kmh == pytest.approx(25.0) and r.agg_speed_kmh == pytest.approx(16.0)
 
 
+def test_hourly_mobility_measures_by_hand(spark):
+    # Both trips go a tenth of a degree due north: 6371 * pi / 1800 = 11.119493 km.
+    ends = dict(pickup_latitude=40.7, pickup_longitude=-73.9, dropoff_latitude=40.8, dropoff_longitude=-73.9)
+    km = 12 / 1.60934
+    rows = [
+        legacy_trip(**ends, trip_distance=km, tpep_pickup_datetime=TS(2015, 3, 12, 12, 0), tpep_dropoff_datetime=TS(2015, 3, 12, 12, 30)),
+        legacy_trip(**ends, trip_distance=km, tpep_pickup_datetime=TS(2015, 3, 12, 12, 0), tpep_dropoff_datetime=TS(2015, 3, 12, 13, 30)),
+    ]
+    trips = legacy_df(spark, rows)
+    want = (12, 2, 60.0, 30.0, 90.0, 16.0, 12.0, 11.119493, 0.880507, 1.079185, 0.5)
+    for report in (mobility.hourly_mobility(trips), mobility.hourly_mobility_sql(spark, trips)):
+        assert [tuple(r) for r in report.collect()] == [pytest.approx(want, abs=1e-6)]
+    slow, fast = mobility.slowest_trips(trips, k=1).first(), mobility.fastest_trips(trips, k=1).first()
+    assert slow.duration_per_km == pytest.approx(7.5) and fast.speed_kmh == pytest.approx(24.0)
+
+
 def test_motion_metrics_null_ratios(spark):
     rows = [legacy_trip(trip_distance=0.0), legacy_trip(tpep_dropoff_datetime=TS(2015, 3, 12, 12, 0, 0))]
     got = mobility.trip_motion_metrics(legacy_df(spark, rows)).collect()

@@ -34,7 +34,6 @@ CASES = [
     (mobility.within_bounding_box, mobility.WITHIN_BOUNDING_BOX_SQL),
     (mobility.min_displacement, mobility.MIN_DISPLACEMENT_SQL),
     (mobility.duration_percentiles, mobility.DURATION_PERCENTILES_SQL),
-    (mobility.duration_percentiles_exact, mobility.DURATION_PERCENTILES_SQL),
     (mobility.aggregate_speed, mobility.AGGREGATE_SPEED_SQL),
     (mobility.congestion_share, mobility.CONGESTION_SHARE_SQL),
     (zones.zone_lookup_clean, zones.ZONE_LOOKUP_CLEAN_SQL),

@@ -1,25 +1,22 @@
 """Mobility reports: speed, great-circle distance, detours and congestion.
 
-The per-trip measures are native column expressions.  Hourly reports group
-on the pickup hour (24 keys), so partial aggregation leaves at most 24 rows
-per map task to shuffle; the two duration percentiles share one quantile
-sketch per group.
+The per-trip measures are native column expressions.  Durations are whole
+seconds, so reports with duration percentiles first sum up the trips of each
+pickup hour and duration, then rank those few rows: no task has to gather an
+hour's trips or merge a sketch from every other task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions import geo
 from tripframe.functions import temporal as tm
 from tripframe.operators import filters
 
-# Relative accuracy of the approximate percentiles: ranks are within n/10000.
-PERCENTILE_ACCURACY = 10000
-
 MOBILITY_COLUMNS = [
     "pickup_hour",
     "trips",
@@ -98,25 +95,39 @@ def mobility_trips(
     ).withColumn("congestion_candidate", geo.congestion_flag(F.col("speed_kmh"), km))
 
 
+def _duration_at(percent: int):
+    """The smallest duration that at least ``percent`` of the group's trips don't exceed."""
+    return F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col("duration_minutes")))
+
+
+def _ranked(per_duration: DataFrame) -> DataFrame:
+    """Rows per pickup hour and duration, with the trips up to that duration and in the whole hour."""
+    hour = Window.partitionBy("pickup_hour")
+    return per_duration.withColumns({"_up_to": F.sum("trips").over(hour.orderBy("duration_minutes")), "_all": F.sum("trips").over(hour)})
+
+
 def _hourly_mobility(measured: DataFrame) -> DataFrame:
-    pct =F.percentile_approx("duration_minutes", [0.5, 0.9], PERCENTILE_ACCURACY).alias("_pct")
-    agg = measured.groupBy("pickup_hour").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("duration_minutes").alias("avg_duration_minutes"),
-        pct,
-        F.avg("speed_kmh").alias("avg_speed_kmh"),
-        F.try_divide(F.sum("trip_distance_km"), F.sum("duration_hours")).alias("agg_speed_kmh"),
-        F.avg("haversine_km").alias("avg_haversine_km"),
-        F.avg("distance_gap_km").alias("avg_distance_gap_km"),
-        F.avg("detour_ratio").alias("avg_detour_ratio"),
-        F.avg("congestion_candidate").alias("congestion_candidate_share"),
+    summed = ["speed_kmh", "trip_distance_km", "duration_hours", "haversine_km", "distance_gap_km", "detour_ratio", "congestion_candidate"]
+    per_duration = measured.groupBy("pickup_hour", "duration_minutes").agg(F.count(F.lit(1)).alias("trips"), *(F.sum(c).alias(c) for c in summed))
+    trips = F.sum("trips")
+    return (
+        _ranked(per_duration)
+        .groupBy("pickup_hour")
+        .agg(
+            trips.alias("trips"),
+            (F.sum(F.col("duration_minutes") * F.col("trips")) / trips).alias("avg_duration_minutes"),
+            _duration_at(50).alias("median_duration_minutes"),
+            _duration_at(90).alias("p90_duration_minutes"),
+            (F.sum("speed_kmh") / trips).alias("avg_speed_kmh"),
+            F.try_divide(F.sum("trip_distance_km"), F.sum("duration_hours")).alias("agg_speed_kmh"),
+            (F.sum("haversine_km") / trips).alias("avg_haversine_km"),
+            (F.sum("distance_gap_km") / trips).alias("avg_distance_gap_km"),
+            (F.sum("detour_ratio") / trips).alias("avg_detour_ratio"),
+            (F.sum("congestion_candidate") / trips).alias("congestion_candidate_share"),
+        )
+        .select(MOBILITY_COLUMNS)
+        .orderBy("pickup_hour")
     )
-    return agg.withColumns(
-        {
-            "median_duration_minutes": F.col("_pct")[0],
-            "p90_duration_minutes": F.col("_pct")[1],
-        }
-    ).select(MOBILITY_COLUMNS).orderBy("pickup_hour")
 
 
 def hourly_mobility(
@@ -125,7 +136,7 @@ def hourly_mobility(
     min_km: float = filters.MIN_DISPLACEMENT_KM,
     hour_col: str | None = None,
 ) -> DataFrame:
-    """Per pickup hour: trips, mean duration, approximate median and p90,
+    """Per pickup hour: trips, mean duration, median and p90,
     mean and aggregate speed, mean great-circle distance, gap, detour and the
     congested share.  ``hours=None`` reports every hour of the day."""
     return _hourly_mobility(mobility_trips(trips, hours, min_km, hour_col=hour_col))
@@ -133,19 +144,31 @@ def hourly_mobility(
 
 # Spark SQL form of the hourly mobility report over the measured trips.
 HOURLY_MOBILITY_SPARK_SQL = """
-SELECT hour(tpep_pickup_datetime) AS pickup_hour,
-       COUNT(*) AS trips,
-       AVG(duration_minutes) AS avg_duration_minutes,
-       percentile_approx(duration_minutes, array(0.5D, 0.9D), 10000)[0] AS median_duration_minutes,
-       percentile_approx(duration_minutes, array(0.5D, 0.9D), 10000)[1] AS p90_duration_minutes,
-       AVG(speed_kmh) AS avg_speed_kmh,
-       try_divide(SUM(trip_distance_km), SUM(duration_hours)) AS agg_speed_kmh,
-       AVG(haversine_km) AS avg_haversine_km,
-       AVG(distance_gap_km) AS avg_distance_gap_km,
-       AVG(detour_ratio) AS avg_detour_ratio,
-       AVG(congestion_candidate) AS congestion_candidate_share
-FROM {measured}
-GROUP BY hour(tpep_pickup_datetime)
+WITH per_duration AS (
+  SELECT hour(tpep_pickup_datetime) AS pickup_hour, duration_minutes, COUNT(*) AS n,
+         SUM(speed_kmh) AS speed, SUM(trip_distance_km) AS km, SUM(duration_hours) AS hours,
+         SUM(haversine_km) AS haversine, SUM(distance_gap_km) AS gap, SUM(detour_ratio) AS detour,
+         SUM(congestion_candidate) AS congested
+  FROM {measured}
+  GROUP BY hour(tpep_pickup_datetime), duration_minutes
+), ranked AS (
+  SELECT *, SUM(n) OVER (PARTITION BY pickup_hour ORDER BY duration_minutes) AS up_to,
+         SUM(n) OVER (PARTITION BY pickup_hour) AS all_trips
+  FROM per_duration
+)
+SELECT pickup_hour,
+       SUM(n) AS trips,
+       SUM(duration_minutes * n) / SUM(n) AS avg_duration_minutes,
+       MIN(duration_minutes) FILTER (WHERE up_to * 100 >= all_trips * 50) AS median_duration_minutes,
+       MIN(duration_minutes) FILTER (WHERE up_to * 100 >= all_trips * 90) AS p90_duration_minutes,
+       SUM(speed) / SUM(n) AS avg_speed_kmh,
+       try_divide(SUM(km), SUM(hours)) AS agg_speed_kmh,
+       SUM(haversine) / SUM(n) AS avg_haversine_km,
+       SUM(gap) / SUM(n) AS avg_distance_gap_km,
+       SUM(detour) / SUM(n) AS avg_detour_ratio,
+       SUM(congested) / SUM(n) AS congestion_candidate_share
+FROM ranked
+GROUP BY pickup_hour
 ORDER BY pickup_hour
 """
 
@@ -215,31 +238,17 @@ def _positive_durations(trips: DataFrame) -> DataFrame:
     )
 
 
-def duration_percentiles(trips: DataFrame, exact: bool = False) -> DataFrame:
+def duration_percentiles(trips: DataFrame) -> DataFrame:
     """Median and 90th percentile of trip duration per pickup hour.
 
-    Both are durations that occur in the group, never interpolated.  The
-    default is one approximate quantile sketch per group (rank within n/10000).
-    ``exact=True`` returns the values at rank ceil(p * n) instead; Spark keeps
-    a count per distinct duration for that, which is bounded by the number of
-    distinct whole-second durations rather than by the number of trips.
+    Both are exact and occur in the group: the durations at rank ceil(p * n),
+    never interpolated.
     """
-    durations = _positive_durations(trips)
-    if exact:
-        median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_minutes)")
-        p90 = F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration_minutes)")
-        return durations.groupBy("pickup_hour").agg(
-            F.count(F.lit(1)).alias("trips"),
-            median.alias("median_duration_minutes"),
-            p90.alias("p90_duration_minutes"),
-        )
-    pct = F.percentile_approx("duration_minutes", [0.5, 0.9], PERCENTILE_ACCURACY)
-    agg = durations.groupBy("pickup_hour").agg(F.count(F.lit(1)).alias("trips"), pct.alias("_pct"))
-    return agg.select(
-        "pickup_hour",
-        "trips",
-        F.col("_pct")[0].alias("median_duration_minutes"),
-        F.col("_pct")[1].alias("p90_duration_minutes"),
+    per_duration = _positive_durations(trips).groupBy("pickup_hour", "duration_minutes").agg(F.count(F.lit(1)).alias("trips"))
+    return (
+        _ranked(per_duration)
+        .groupBy("pickup_hour")
+        .agg(F.sum("trips").alias("trips"), _duration_at(50).alias("median_duration_minutes"), _duration_at(90).alias("p90_duration_minutes"))
     )
 
 

@@ -251,15 +251,10 @@ def min_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and p90 of recent trip durations per pickup hour."""
+    """Lower median and p90 of recent trip durations per pickup hour."""
     return round_doubles(mobility.duration_percentiles(_recent(spark, data_dir)))
 
 
-def duration_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact lower median and p90 of recent trip durations per pickup hour."""
-    return round_doubles(mobility.duration_percentiles(_recent(spark, data_dir), exact=True))
-
-
 def aggregate_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup hour: mean per-trip speed beside total km over total hours."""
     return round_doubles(mobility.aggregate_speed(_recent(spark, data_dir)))
