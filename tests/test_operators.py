@@ -192,6 +192,24 @@ def test_top_routes_ties_and_nulls(spark):
     assert got == [(1, 2, 2), (2, 1, 2)]
 
 
+def test_zone_flows_run_up_over_the_day(spark):
+    def trip(a, b, start, end):
+        return recent_trip(PULocationID=a, DOLocationID=b, tpep_pickup_datetime=start, tpep_dropoff_datetime=end)
+
+    rows = [
+        trip(1, 2, TS(2024, 3, 12, 8, 50), TS(2024, 3, 12, 9, 10)),
+        trip(1, 1, TS(2024, 3, 12, 8, 0), TS(2024, 3, 12, 8, 5)),
+        trip(2, 1, TS(2024, 3, 12, 23, 50), TS(2024, 3, 13, 0, 10)),
+    ]
+    got = zones.zone_flow_balance(recent_df(spark, rows)).collect()
+    assert sorted((r.zone_id, r.flow_date.day, *r[2:]) for r in got) == [
+        (1, 12, 8, 2, 1, -1, -1),
+        (1, 13, 0, 0, 1, 1, 1),
+        (2, 12, 9, 0, 1, 1, 1),
+        (2, 12, 23, 1, 0, -1, 0),
+    ]
+
+
 def test_profile_on_empty_table(spark):
     empty = recent_df(spark, [])
     rows = profile.null_profile_of(empty).collect()

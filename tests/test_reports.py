@@ -44,6 +44,7 @@ CASES = [
     (zones.top_routes, zones.TOP_ROUTES_SQL),
     (zones.top_routes_named, zones.TOP_ROUTES_NAMED_SQL),
     (zones.congestion_by_pickup_zone, zones.CONGESTION_BY_PICKUP_ZONE_SQL),
+    (zones.zone_flow_balance, zones.ZONE_FLOW_BALANCE_SQL),
     (fares.rate_code_counts, fares.RATE_CODE_COUNTS_SQL),
     (fares.rate_code_counts_sql, fares.RATE_CODE_COUNTS_SQL),
     (fares.rate_code_share_by_era, fares.RATE_CODE_SHARE_BY_ERA_SQL),

@@ -12,7 +12,7 @@ task, and the join itself is between two tables of a few hundred rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions.parsing import lookup_id
@@ -160,3 +160,23 @@ def congestion_by_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return per_zone.join(bounded_broadcast(names), "PULocationID", "left").select(
         "PULocationID", "Zone", "trips", "agg_speed_kmh", "congestion_candidate_share"
     )
+
+
+def zone_flow_balance(trips: DataFrame) -> DataFrame:
+    """Per zone, date and hour: trips departing and arriving, and the day's running balance.
+
+    A trip departs at its pickup and arrives at its dropoff, each in its own
+    zone and hour.  Every trip counts, whatever its duration, year or zone id.
+    """
+
+    def end(zone: str, at: str, leaves: int):
+        return F.struct(F.col(zone).alias("zone_id"), F.col(at).alias("at"), F.lit(leaves).alias("leaves"))
+
+    ends = F.array(end("PULocationID", "tpep_pickup_datetime", 1), end("DOLocationID", "tpep_dropoff_datetime", 0))
+    flows = (
+        trips.select(F.inline(ends))
+        .groupBy("zone_id", F.to_date("at").alias("flow_date"), F.hour("at").alias("flow_hour"))
+        .agg(F.sum("leaves").alias("departures"), F.sum(1 - F.col("leaves")).alias("arrivals"))
+    )
+    day = Window.partitionBy("zone_id", "flow_date").orderBy("flow_hour")
+    return flows.withColumn("net", F.col("arrivals") - F.col("departures")).withColumn("day_balance", F.sum("net").over(day))

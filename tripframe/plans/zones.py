@@ -88,6 +88,21 @@ FROM speeds s LEFT JOIN names n ON s.PULocationID = n.zone_id
 GROUP BY s.PULocationID
 """
 
+ZONE_FLOW_BALANCE_SQL = """
+WITH ends AS (
+  SELECT PULocationID AS zone_id, tpep_pickup_datetime AS moment, 1 AS departure, 0 AS arrival FROM taxi_trips
+  UNION ALL
+  SELECT DOLocationID, tpep_dropoff_datetime, 0, 1 FROM taxi_trips
+), flows AS (
+  SELECT zone_id, CAST(moment AS DATE) AS flow_date, CAST(hour(moment) AS INTEGER) AS flow_hour,
+         CAST(SUM(departure) AS BIGINT) AS departures, CAST(SUM(arrival) AS BIGINT) AS arrivals
+  FROM ends GROUP BY ALL
+)
+SELECT *, arrivals - departures AS net,
+       CAST(SUM(arrivals - departures) OVER (PARTITION BY zone_id, flow_date ORDER BY flow_hour) AS BIGINT) AS day_balance
+FROM flows
+"""
+
 
 def _tables(spark: SparkSession, data_dir: str) -> TripTables:
     return TripTables(spark, data_dir)
@@ -137,3 +152,8 @@ def congestion_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone: moving trips, aggregate speed and congested share, with name."""
     t = _tables(spark, data_dir)
     return round_doubles(zones.congestion_by_pickup_zone(t.trips(), t.zones()))
+
+
+def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals against departures per zone and hour, to see where free taxis gather or run short."""
+    return zones.zone_flow_balance(_tables(spark, data_dir).trips())
