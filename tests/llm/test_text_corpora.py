@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,7 @@ from tripframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tripframe.llm.quality_classifier import fit_quality_model, score_quality
 from tripframe.llm.quality_rules import apply_quality_rules, keep_good_documents
 from tripframe.llm.repeated_passages import compact_windows, repeated_passages
-from tripframe.llm.sharding import shuffle_into_shards
+from tripframe.llm.sharding import shard_report, shuffle_into_shards
 from tripframe.llm.warc import read_archives, records_in_range, write_archives
 from tripframe.llm.words import word_hashes
 
@@ -185,6 +186,16 @@ def test_shards_hold_every_row_once(spark):
     assert shuffle_into_shards(docs.limit(0)).count() == 0
 
 
+def test_shard_report_deals_out_whole_documents(spark, scratch):
+    # 40 MB of text, more than one bucket holds.
+    table(spark, [None, *(f"{i} " * 350_000 for i in range(10, 50))]).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    want = {(r.doc_id, r.shard, r.slot) for r in shuffle_into_shards(docs).select("doc_id", "shard", "slot").collect()}
+    rows = shard_report(spark, scratch).collect()
+    assert {(r.doc_id, r.shard, r.slot) for r in rows} == want
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(t) + 8, zlib.crc32(t)) for i, t in enumerate([b"", *(b"%d " % i * 350_000 for i in range(10, 50))])}
+
+
 def test_source_targets_fill_by_weight(spark):
     sizes = {"a": 100, "b": 1000, "c": 50, "d": 10, "é": 400, None: 0}
     rows = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()

@@ -69,8 +69,13 @@ def shuffle_into_shards(df: DataFrame, shards: int = 24, seed: int = 1, bucket_b
 def shard_report(spark, data_dir: str) -> DataFrame:
     """Shard and slot of every document, with its size and checksum."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    sized = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(sized).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    # Sizes and checksums come from the texts as they lie in their shards.
+    return shuffle_into_shards(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
