@@ -265,3 +265,14 @@ def test_repeated_passages_are_located(spark):
     rows = repeated_passages(table(spark, texts)).collect()
     assert {(r.doc_id, r.first_doc_id) for r in rows} == {(n + 1, n), (n + 2, n), (n + 5, n)}
     assert {(r.start_word, r.end_word, r.first_start_word, r.first_end_word) for r in rows} == {(80, 150, 80, 150)}
+
+
+def beside(passages, seed):
+    """Texts of 40 words, each passage and 40 more words, all different but for the passages."""
+    return [" ".join(prose(seed + 2 * i, 40, 10**6) + p + prose(seed + 2 * i + 1, 40, 10**6)) for i, p in enumerate(passages)]
+
+
+def test_barely_similar_passages_are_found(spark):
+    passages = [prose(i, 50, 10**6) for i in range(400)]
+    texts = beside(passages + [[*p[:25], "changed", *p[26:]] for p in passages], 1000)
+    assert {(r.doc_id, r.first_doc_id) for r in repeated_passages(table(spark, texts)).collect()} == {(400 + i, i) for i in range(400)}

@@ -25,8 +25,8 @@ from tripframe.llm.storage import cut_lineage
 from tripframe.llm.words import mix, shingle_hashes, word_array, word_hashes
 
 WIDTH = 5
-HASHES = 4
-#: Hash functions that have to agree; at similarity 0.8 they do with a chance of 97%, and more above.
+HASHES = 8
+#: Hash functions that have to agree; at similarity 0.8 they fail to with a chance of 0.008%, and less above.
 AGREE = 2
 
 
