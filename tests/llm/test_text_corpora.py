@@ -276,3 +276,11 @@ def test_barely_similar_passages_are_found(spark):
     passages = [prose(i, 50, 10**6) for i in range(400)]
     texts = beside(passages + [[*p[:25], "changed", *p[26:]] for p in passages], 1000)
     assert {(r.doc_id, r.first_doc_id) for r in repeated_passages(table(spark, texts)).collect()} == {(400 + i, i) for i in range(400)}
+
+
+def test_passages_changed_near_an_end_are_found(spark):
+    passages = [prose(i, 52, 10**6) for i in range(40)]
+    changed = [[*p[:at], "changed", *p[at + 1 :]] for p, at in zip(passages, [2, 49] * 20, strict=True)]
+    rows = repeated_passages(table(spark, beside(passages + changed, 1000))).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in rows} == {(40 + i, i) for i in range(40)}
+    assert all(r.end_word - r.start_word >= 50 and r.similarity >= 0.8 for r in rows)

@@ -15,6 +15,7 @@ compared, and passages with enough common shingles are reported.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -129,7 +130,9 @@ def common_passages(own: np.ndarray, other: np.ndarray, size: int, similarity: f
     """``(first, last, other first, other last, similarity)`` of the passages that two shingle sequences share.
 
     A stretch that is not similar enough as a whole is cut where the two
-    sequences part the most, until its pieces are similar or too short.
+    sequences part the most, until its pieces are similar or too short.  A
+    stretch below ``size`` is widened to it over shingles that differ, as an
+    edit near the end of a passage hides the words beyond.
     """
     order = np.argsort(other, kind="stable")
     at = np.minimum(np.searchsorted(other[order], own), len(other) - 1)
@@ -138,17 +141,25 @@ def common_passages(own: np.ndarray, other: np.ndarray, size: int, similarity: f
     parts = [(0, len(shared))]
     while parts:
         low, high = parts.pop()
-        if high - low < similarity * size or shared[high - 1] - shared[low] + 1 < size:
+        if high - low < similarity * size:
             continue
         first, last = int(shared[low]), int(shared[high - 1])
         mine = np.unique(own[first : last + 1])
         theirs = np.flatnonzero(np.isin(other, mine))
         piece = max(np.split(theirs, np.flatnonzero(np.diff(theirs) > 2 * WIDTH) + 1), key=len)
-        facing = np.unique(other[piece[0] : piece[-1] + 1])
+        start, end = int(piece[0]), int(piece[-1])
+        if (missing := size - (last - first + 1)) > 0:
+            before = min(missing, first, start)
+            after = missing - before
+            if max(last - len(own), end - len(other)) + after >= 0:
+                continue
+            first, last, start, end = first - before, last + after, start - before, end + after
+            mine = np.unique(own[first : last + 1])
+        facing = np.unique(other[start : end + 1])
         both = len(np.intersect1d(mine, facing, assume_unique=True))
         alike = both / (len(mine) + len(facing) - both)
         if alike >= similarity:
-            yield first, last, int(piece[0]), int(piece[-1]), alike
+            yield first, last, start, end, alike
             continue
         steps = np.diff(shared[low:high])
         breaks = steps - 1 + np.abs(np.diff(places[low:high]) - steps)
@@ -156,13 +167,21 @@ def common_passages(own: np.ndarray, other: np.ndarray, size: int, similarity: f
         parts += [(low, cut), (cut, high)]
 
 
-def _areas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each area that two documents seem to share, with its shingle range in both."""
-    for batch in batches:
-        found = [(d, *area) for d, windows in enumerate(batch.column(2).to_pylist()) for area in _agreeing(windows)]
-        rows, *bounds = zip(*found, strict=True) if found else [()] * 5
-        ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in (0, 1)]
-        yield pa.RecordBatch.from_arrays([*ids, *(pa.array(x, pa.int32()) for x in bounds)], names=["id", "other", "first", "last", "other_first", "other_last"])
+def _areas(margin: int):
+    """One row for each area that two documents seem to share, with its shingle range in both, ``margin`` wider at each end."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                (d, max(0, a - margin), b + margin, max(0, x - margin), y + margin)
+                for d, windows in enumerate(batch.column(2).to_pylist())
+                for a, b, x, y in _agreeing(windows)
+            ]
+            rows, *bounds = zip(*found, strict=True) if found else [()] * 5
+            ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*ids, *(pa.array(x, pa.int32()) for x in bounds)], names=["id", "other", "first", "last", "other_first", "other_last"])
+
+    return place
 
 
 def _verify(words: int, similarity: float):
@@ -213,7 +232,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .agg(F.collect_list(F.struct("low", "first", "last", F.col("other.first").alias("other_first"), F.col("other.last").alias("other_last"))).alias("windows"))
         .where(F.size(F.array_distinct(F.transform("windows", lambda w: w.low.bitwiseAND(F.lit(7).cast("long"))))) >= AGREE)
     )
-    areas = cut_lineage(pairs.mapInArrow(_areas, f"id {kind}, other {kind}, first int, last int, other_first int, other_last int"))
+    areas = cut_lineage(pairs.mapInArrow(_areas(ceil((1 - similarity) * words)), f"id {kind}, other {kind}, first int, last int, other_first int, other_last int"))
     # Both sides fetch their words in one join, and only the words inside the areas travel on.
     area = F.struct("*").alias("area")
     wanted = areas.select(area, F.lit(True).alias("own"), "id", "first", "last").union(areas.select(area, F.lit(False), "other", "other_first", "other_last"))
