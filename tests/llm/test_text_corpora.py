@@ -284,3 +284,10 @@ def test_passages_changed_near_an_end_are_found(spark):
     rows = repeated_passages(table(spark, beside(passages + changed, 1000))).collect()
     assert {(r.doc_id, r.first_doc_id) for r in rows} == {(40 + i, i) for i in range(40)}
     assert all(r.end_word - r.start_word >= 50 and r.similarity >= 0.8 for r in rows)
+
+
+def test_passages_are_found_behind_a_shorter_common_part(spark):
+    passages = [prose(i, 60, 10**6) for i in range(60)]
+    texts = beside([p[8:52] for p in passages] + passages + passages, 1000)
+    rows = repeated_passages(table(spark, texts)).collect()
+    assert {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in rows} == {(120 + i, 60 + i, 40, 100) for i in range(60)}

@@ -110,7 +110,7 @@ def _similar(width: int, percent: int):
     return confirm
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
     """The rows of each group; rows are sorted by their first ``keys`` columns, all of them integers."""
     held: list[pa.RecordBatch] = []
     last = None
@@ -133,7 +133,7 @@ def _block_links(width: int, percent: int):
     """One confirmed link from a document to each other component of its block that it is similar to."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _groups(batches, 3):
+        for block in sorted_groups(batches, 3):
             labels = np.unique(block["component"].to_numpy(), return_inverse=True)[1]
             # Members of small components come first, so that a large one is hardly ever walked through.
             order = np.argsort(np.bincount(labels)[labels], kind="stable")

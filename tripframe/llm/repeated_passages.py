@@ -10,6 +10,11 @@ function instead of one signature per passage.
 Windows of different documents that share a smallest hash are joined.  Where the
 windows of two documents overlap under enough hash functions, both texts are
 compared, and passages with enough common shingles are reported.
+
+At first each window meets only the first document of its hash.  Where three or
+more documents have a hash and a window reaches beyond the passages found so
+far, the contents of all its windows are compared in blocks.  A block names one
+partner for each stretch that is still open, not all pairs.
 """
 
 from __future__ import annotations
@@ -19,9 +24,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripframe.llm.near_duplicates import sorted_groups
 from tripframe.llm.storage import cut_lineage
 from tripframe.llm.words import mix, shingle_hashes, word_array, word_hashes
 
@@ -29,6 +35,8 @@ WIDTH = 5
 HASHES = 8
 #: Hash functions that have to agree; at similarity 0.8 they fail to with a chance of 0.008%, and less above.
 AGREE = 2
+#: Windows of one hash that are compared at once in one block.
+BLOCK = 2000
 
 
 def _window_minima(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -208,26 +216,152 @@ def _verify(words: int, similarity: float):
     return verify
 
 
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each window; their lowest bit tells whether they lie outside all passages found so far."""
+    for whole in batches:
+        for i in range(0, whole.num_rows, 50):
+            batch = whole.slice(i, 50)
+            shingles, begin, end = shingle_hashes(*word_hashes(batch.column(1)), WIDTH)
+            rows, lows, sizes, parts = [], [], [], []
+            for d, (windows, found) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
+                # Half a hash does here, as links are confirmed on the texts.
+                own = (shingles[begin[d] : end[d]] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                for passage in found or ():
+                    own[passage["start_word"] : passage["end_word"] - WIDTH + 1] &= ~np.uint32(1)
+                for w in windows:
+                    rows.append(d)
+                    lows.append(w["low"])
+                    sizes.append(w["size"])
+                    parts.append(own[w["first"] : w["last"] + 1])
+            if rows:
+                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).take(pa.array(rows)),
+                        pa.array(lows, pa.int64()),
+                        pa.array(sizes, pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int32))),
+                    ],
+                    names=["id", "low", "size", "shingles"],
+                )
+
+
+def block_partners(ids: list, sides: np.ndarray, windows: list[np.ndarray], size: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """``(window, earlier window)`` for each open stretch that a window shares with one of a smaller id.
+
+    Windows are in order of their ids.  Those of the same side are not compared, unless it is side 2.
+    """
+    least = ceil(similarity * size)
+    ends = np.cumsum([0, *map(len, windows)])
+    every = np.concatenate(windows)
+    tokens, number = np.unique(every >> np.uint32(1), return_inverse=True)
+    n = len(windows)
+    # For every shingle, the windows that hold it.
+    held = np.unique(number * n + np.repeat(np.arange(n), np.diff(ends)))
+    starts, holders = np.searchsorted(held, np.arange(len(tokens) + 1) * n), held % n
+
+    def holding(shingles: np.ndarray) -> np.ndarray:
+        return np.concatenate([holders[starts[x] : starts[x + 1]] for x in shingles]) if len(shingles) else holders[:0]
+
+    for i in range(1, n):
+        own = number[ends[i] : ends[i + 1]]
+        free = (windows[i] & np.uint32(1)).astype(bool)
+        shared = np.bincount(holding(np.unique(own[free])), minlength=n) > 0
+        shared[i:] = False
+        if not shared.any():
+            continue
+        shared &= (sides != sides[i]) | (sides == 2)
+        shared &= np.bincount(holding(np.unique(own)), minlength=n) >= least
+        others = np.array([j for j in np.flatnonzero(shared) if ids[j] != ids[i]], np.int64)
+        if not len(others):
+            continue
+        row = np.full(n, -1)
+        row[others] = np.arange(len(others))
+        common = np.zeros((len(others), len(own)), bool)
+        for at, x in enumerate(own):
+            found = row[holders[starts[x] : starts[x + 1]]]
+            common[found[found >= 0], at] = True
+        # Only runs of the least length with enough common shingles can belong to a passage.
+        sums = np.pad(np.cumsum(common, axis=1), ((0, 0), (1, 0)))
+        dense = sums[:, size:] - sums[:, :-size] >= least
+        edges = np.zeros((len(others), len(own) + 1), np.int32)
+        edges[:, : dense.shape[1]] += dense
+        edges[:, size : size + dense.shape[1]] -= dense
+        common &= np.cumsum(edges, axis=1)[:, :-1] > 0
+        while (gain := (common & free).sum(axis=1)).any():
+            best = int(gain.argmax())
+            j = others[best]
+            new = False
+            for first, last, *_ in common_passages(own, number[ends[j] : ends[j + 1]], size, similarity):
+                new |= bool((common[best] & free)[first : last + 1].any())
+                free[first : last + 1] = False
+            common[best] = False
+            if new:
+                yield i, int(j)
+
+
+def _open_links(size: int, similarity: float):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in sorted_groups(batches, 3):
+            ids = block["id"].to_pylist()
+            order = sorted(range(len(ids)), key=ids.__getitem__)
+            block = block.take(pa.array(order))
+            lists = block["shingles"].combine_chunks()
+            flat, ends = lists.flatten().to_numpy().view(np.uint32), np.cumsum([0, *lists.value_lengths().to_pylist()])
+            windows = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            links = list(block_partners([ids[k] for k in order], block["side"].to_numpy(), windows, size, similarity))
+            if links:
+                yield pa.RecordBatch.from_arrays([block["id"].combine_chunks().take(pa.array(x)) for x in zip(*links, strict=True)], names=["id", "other"])
+
+    return compare
+
+
+def _links_beyond(shared: DataFrame, found: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``(id, other)`` of documents that share more than the passages found so far tell."""
+    kind = texts.schema["id"].dataType.simpleString()
+    passages = found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("found"))
+    covered = F.exists("found", lambda p: (p.start_word <= F.col("first")) & (p.end_word >= F.col("last") + WIDTH))
+    members = shared.where("size > 2").select("id", "low", "size", "first", "last").join(passages, "id", "left").withColumn("open", ~F.coalesce(covered, F.lit(False)))
+    crowded = members.where("open").select("low").distinct()
+    wanted = members.join(crowded, "low").groupBy("id").agg(F.collect_list(F.struct("low", "size", "first", "last")).alias("windows"), F.first("found").alias("found"))
+    contents = texts.join(wanted, "id").select("id", "text", "windows", "found").mapInArrow(_contents, f"id {kind}, low long, size long, shingles array<int>")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.hash("id"), blocks)
+    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
+    dealt = contents.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+        "low", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", side.alias("side"), "shingles"
+    )
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.repartition(tasks, "low", "i", "j").sortWithinPartitions("low", "i", "j")
+    return cut_lineage(dealt.mapInArrow(_open_links(size, similarity), f"id {kind}, other {kind}").distinct())
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``words`` words that a document shares with one of a smaller key.
 
     Returns ``key, first_<key>, start_word, end_word, first_start_word,
     first_end_word, similarity``; ends are exclusive and similarity is that of
-    the shingle sets.  A passage that many documents share is compared with the
-    first of them that has its smallest hash, never with all: a shared passage
-    costs one row per document and hash function.
+    the shingle sets.  Of a passage that many documents share, each is given with
+    one earlier document, and with others only where these share more of it.
 
     Null, empty and short texts share nothing, and rows with a null key are left
     out.  Repeated rows count as one document, whose passages are given once.
     """
     kind = docs.schema[key].dataType.simpleString()
+    result = f"id {kind}, other {kind}, start_word long, end_word long, other_start_word long, other_end_word long, similarity double"
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     windows = texts.mapInArrow(_windows(words), f"id {kind}, low long, first int, last int")
-    # Only minima are gathered per hash, and Spark can split the join where many documents share one.
-    first = windows.groupBy("low").agg(F.min(F.struct("id", "first", "last")).alias("other"), F.max("id").alias("most")).where("most > other.id").drop("most")
+    # One pass over the windows, which are small rows, finds the first document of each hash.
+    alike = Window.partitionBy("low")
+    shared = cut_lineage(
+        windows.select(
+            "*", F.min(F.struct("id", "first", "last")).over(alike).alias("other"), F.max("id").over(alike).alias("most"), F.count("*").over(alike).alias("size")
+        )
+        .where("most > other.id")
+        .drop("most")
+    )
     pairs = (
-        windows.join(first, "low")
-        .where("id <> other.id")
+        shared.where("id <> other.id")
         .groupBy("id", F.col("other.id").alias("other"))
         .agg(F.collect_list(F.struct("low", "first", "last", F.col("other.first").alias("other_first"), F.col("other.last").alias("other_last"))).alias("windows"))
         .where(F.size(F.array_distinct(F.transform("windows", lambda w: w.low.bitwiseAND(F.lit(7).cast("long"))))) >= AGREE)
@@ -243,9 +377,14 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .groupBy("area")
         .agg(F.max(F.when(F.col("own"), F.col("passage"))).alias("passage"), F.max(F.when(~F.col("own"), F.col("passage"))).alias("other_passage"))
         .select("area.id", "area.other", "area.first", "area.other_first", "passage", "other_passage")
-        .mapInArrow(_verify(words, similarity), f"id {kind}, other {kind}, start_word long, end_word long, other_start_word long, other_end_word long, similarity double")
+        .mapInArrow(_verify(words, similarity), result)
     )
-    return found.distinct().withColumnsRenamed({"id": key, "other": f"first_{key}", "other_start_word": "first_start_word", "other_end_word": "first_end_word"})
+    found = cut_lineage(found.distinct())
+    links = _links_beyond(shared, found, texts, words - WIDTH + 1, similarity)
+    whole = links.join(texts.toDF("id", "passage"), "id").join(texts.toDF("other", "other_passage"), "other")
+    more = whole.select("id", "other", F.lit(0).alias("first"), F.lit(0).alias("other_first"), "passage", "other_passage").mapInArrow(_verify(words, similarity), result)
+    found = found.join(links, ["id", "other"], "left_anti").union(more.distinct())
+    return found.withColumnsRenamed({"id": key, "other": f"first_{key}", "other_start_word": "first_start_word", "other_end_word": "first_end_word"})
 
 
 def repeated_passage_report(spark, data_dir: str) -> DataFrame:
