@@ -8,6 +8,8 @@ small job that stops after ``max_rows + 1`` rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], parts: int = 32, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``rows`` inner-joined with ``groups``, which has one row per key, also where one key has most of the rows.
+
+    A small ``groups`` is broadcast.  A larger one is repeated ``parts`` times, and the
+    rows of each key are dealt out over the copies, so no task gets a whole key.
+    """
+    if groups.limit(max_rows + 1).count() <= max_rows:
+        return rows.join(F.broadcast(groups), list(keys))
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(*rows.columns), F.lit(parts)))
+    return dealt.join(copies, [*keys, "_part"]).drop("_part")

@@ -294,7 +294,7 @@ _PARSE_SQL = {
 }
 
 
-def _text_sql(i: int) -> str:
+def _text_sql(i: int | str) -> str:
     f = f"f[{i}]"
     return (
         f"NULLIF(CASE WHEN {f} LIKE '\"%\"' AND length({f}) >= 2 "
@@ -302,7 +302,7 @@ def _text_sql(i: int) -> str:
     )
 
 
-def _parse_sql(i: int, type_name: str) -> str:
+def _parse_sql(i: int | str, type_name: str) -> str:
     return _PARSE_SQL[type_name].format(v=_text_sql(i))
 
 
@@ -337,6 +337,27 @@ def feed_rows_cte(layout, name: str, as_text: bool = False, trailing=()) -> str:
 )"""
 
 
+def fields_by_header_cte(columns, required) -> str:
+    """DuckDB CTE ``by_header``: typed rows of every file that names the ``required`` columns, bound by its header."""
+    wanted = ", ".join(f"'{n}'" for n in required)
+    values = ",\n         ".join(f"{_parse_sql(f'list_position(names, {n.lower()!r})', t)} AS {n}" for n, t in columns)
+    return f"""
+headers AS (
+  SELECT source_file, list_transform(string_split(line, ','), lambda x: lower(trim(x, '"'))) AS names
+  FROM trip_feed_lines WHERE line_number = 1
+),
+placed AS (
+  SELECT l.source_file, l.line_number, names, {_FIELDS_SQL} AS f
+  FROM trip_feed_lines l JOIN headers h ON l.source_file = h.source_file
+  WHERE l.line_number > 1 AND trim(l.line) <> '' AND list_has_all(names, [{wanted}])
+),
+by_header AS (
+  SELECT source_file, line_number,
+         {values}
+  FROM placed
+)"""
+
+
 def _layout_list(layout) -> str:
     return ", ".join(c for c, _ in layout)
 
@@ -383,6 +404,12 @@ FROM {name}_data
 WHERE len(f) < {n} OR {fails}"""
 
 
+def good_lines_sql(layout, name: str) -> str:
+    """The pickup and total of the rows of ``{name}`` whose line isn't bad."""
+    bad = f"SELECT source_file, line_number FROM ({_bad_lines_sql(layout, name)})"
+    return f"SELECT source_file, tpep_pickup_datetime, total_amount FROM {name} WHERE (source_file, line_number) NOT IN ({bad})"
+
+
 QUARANTINE_BAD_LINES_SQL = f"""
 WITH {feed_rows_cte(ZONE_LAYOUT, 'recent')},
 {feed_rows_cte(COORDINATE_LAYOUT, 'legacy')}

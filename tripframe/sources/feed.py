@@ -38,6 +38,8 @@ LEGACY_FILES = r"yellow_tripdata_2015-[0-9]{2}\.csv$"
 FILE_MONTH = r"yellow_tripdata_([0-9]{4}-[0-9]{2})"
 
 QUOTED_FIELD = '(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
+# A comma that an even number of quotes follows.
+COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 # Accepted file names are sent to every executor up to this size.
 BROADCAST_BYTES = 64 << 20
@@ -58,8 +60,9 @@ def is_blank(line: Column | str = "line") -> Column:
 
 
 def header_names(line: Column | str = "line") -> Column:
+    """The names of a header line, without the quotes around them."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(c, ",", -1)
+    return F.transform(F.split(c, COMMA_OUTSIDE_QUOTES, -1), lambda x: F.regexp_replace(x, '^"(.*)"$', "$1"))
 
 
 def header_matches(names: Column, layout) -> Column:

@@ -5,7 +5,8 @@ A folder holds one Parquet dataset per table, named ``<table>.parquet``:
 * ``taxi_trips`` -- recent trips, zone layout plus two trailing charges;
 * ``taxi_trips_legacy`` -- older trips, coordinate layout;
 * ``taxi_zones`` -- the zone lookup, id stored as text;
-* ``trip_feed_lines`` -- raw delivered CSV files, one row per line.
+* ``trip_feed_lines`` -- raw delivered CSV files, one row per line;
+* ``trip_feed_deliveries`` -- when each of these files had landed.
 
 Reads are lazy: Catalyst prunes columns and pushes filters into each scan.
 """
@@ -20,6 +21,7 @@ TRIPS = "taxi_trips"
 LEGACY_TRIPS = "taxi_trips_legacy"
 ZONES = "taxi_zones"
 FEED_LINES = "trip_feed_lines"
+DELIVERIES = "trip_feed_deliveries"
 
 
 def table_path(data_dir: str, name: str) -> str:
