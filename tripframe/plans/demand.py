@@ -1,7 +1,6 @@
 """Demand jobs over a data folder, with reference SQL for each report.
 
-Each job reads the tables it needs from ``data_dir``, runs the operators and
-rounds double columns to six decimals, the precision its reports carry.
+Each job reads the tables it needs from ``data_dir`` and runs the operators.
 The ``*_SQL`` constants state the same reports in DuckDB SQL over views
 named after the tables; the tests compare the two.
 """
@@ -11,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.operators import demand, filters
-from tripframe.plans.workspace import round_doubles
 from tripframe.sources.tables import TripTables
 
 # Valid demand trips (both timestamps, positive duration, distance and total,
@@ -57,12 +55,12 @@ grouped AS (
 )
 SELECT pickup_date, pickup_hour, {TIME_BAND_SQL_EXPR} AS time_band,
        trips, unique_pickup_zones,
-       round(avg_passenger_count, 6) AS avg_passenger_count,
-       round(avg_duration_minutes, 6) AS avg_duration_minutes,
-       round(avg_trip_distance, 6) AS avg_trip_distance,
-       round(avg_total_amount, 6) AS avg_total_amount,
-       round(total_revenue, 6) AS total_revenue,
-       round(100.0 * trips / SUM(n_rows) OVER (), 6) AS trip_share_in_personal_window
+       avg_passenger_count,
+       avg_duration_minutes,
+       avg_trip_distance,
+       avg_total_amount,
+       total_revenue,
+       (100.0 * trips / SUM(n_rows) OVER ()) AS trip_share_in_personal_window
 FROM grouped
 """
 
@@ -83,11 +81,11 @@ BUSIEST_HOURS_SQL_FORM_SQL = f"""
 WITH {VALID_DEMAND_TRIPS_CTE}
 SELECT pickup_date, pickup_hour, COUNT(*) AS trips,
        COUNT(DISTINCT PULocationID) AS unique_pickup_zones,
-       round(AVG(passenger_count), 6) AS avg_passenger_count,
-       round(AVG(duration_minutes), 6) AS avg_duration_minutes,
-       round(AVG(trip_distance), 6) AS avg_trip_distance,
-       round(AVG(total_amount), 6) AS avg_total_amount,
-       round(SUM(total_amount), 6) AS total_revenue
+       AVG(passenger_count) AS avg_passenger_count,
+       AVG(duration_minutes) AS avg_duration_minutes,
+       AVG(trip_distance) AS avg_trip_distance,
+       AVG(total_amount) AS avg_total_amount,
+       SUM(total_amount) AS total_revenue
 FROM valid GROUP BY pickup_date, pickup_hour
 ORDER BY trips DESC, SUM(total_amount) DESC, pickup_date, pickup_hour
 LIMIT 10
@@ -96,9 +94,9 @@ LIMIT 10
 TIME_BAND_SUMMARY_SQL = f"""
 WITH {VALID_DEMAND_TRIPS_CTE}
 SELECT {TIME_BAND_SQL_EXPR} AS time_band, COUNT(VendorID) AS trips,
-       round(AVG(duration_minutes), 6) AS avg_duration,
-       round(AVG(trip_distance), 6) AS avg_distance,
-       round(SUM(total_amount), 6) AS total_revenue
+       AVG(duration_minutes) AS avg_duration,
+       AVG(trip_distance) AS avg_distance,
+       SUM(total_amount) AS total_revenue
 FROM valid GROUP BY 1
 """
 
@@ -106,9 +104,9 @@ WEEKEND_BAND_SUMMARY_SQL = f"""
 WITH {VALID_DEMAND_TRIPS_CTE}
 SELECT CAST(CASE WHEN strftime(tpep_pickup_datetime, '%a') IN ('Sat', 'Sun') THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
        {TIME_BAND_SQL_EXPR} AS time_band, COUNT(VendorID) AS trips,
-       round(AVG(duration_minutes), 6) AS avg_duration,
-       round(AVG(trip_distance), 6) AS avg_distance,
-       round(SUM(total_amount), 6) AS total_revenue
+       AVG(duration_minutes) AS avg_duration,
+       AVG(trip_distance) AS avg_distance,
+       SUM(total_amount) AS total_revenue
 FROM valid GROUP BY 1, 2
 """
 
@@ -118,8 +116,8 @@ SELECT strftime(tpep_pickup_datetime, '%a') AS weekday,
        CAST(CASE WHEN tpep_pickup_datetime IS NULL THEN NULL
                  WHEN strftime(tpep_pickup_datetime, '%a') IN ('Sat', 'Sun') THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
        COUNT(*) AS trips,
-       round(SUM(total_amount), 6) AS total_revenue,
-       round(AVG(total_amount), 6) AS avg_total_amount
+       SUM(total_amount) AS total_revenue,
+       AVG(total_amount) AS avg_total_amount
 FROM taxi_trips GROUP BY 1, 2, 3
 """
 
@@ -127,8 +125,8 @@ MONTHLY_TRIP_SUMMARY_SQL = """
 SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
        CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month,
        COUNT(*) AS trips,
-       round(SUM(total_amount), 6) AS total_revenue,
-       round(AVG(trip_distance), 6) AS avg_trip_distance,
+       SUM(total_amount) AS total_revenue,
+       AVG(trip_distance) AS avg_trip_distance,
        COUNT(*) FILTER (WHERE total_amount < 0) AS refunds
 FROM taxi_trips GROUP BY 1, 2
 """
@@ -136,8 +134,8 @@ FROM taxi_trips GROUP BY 1, 2
 ZONE_DAILY_DEMAND_SQL = """
 SELECT PULocationID, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
        COUNT(*) AS trips,
-       round(SUM(total_amount), 6) AS total_revenue,
-       round(AVG(trip_distance), 6) AS avg_trip_distance
+       SUM(total_amount) AS total_revenue,
+       AVG(trip_distance) AS avg_trip_distance
 FROM taxi_trips GROUP BY 1, 2
 """
 
@@ -155,8 +153,8 @@ SELECT *,
             WHEN hour(tpep_pickup_datetime) BETWEEN 12 AND 16 THEN 'Afternoon'
             WHEN hour(tpep_pickup_datetime) BETWEEN 17 AND 21 THEN 'Evening'
             ELSE 'Late' END AS time_band,
-       round((floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60, 6) AS duration_minutes,
-       round((floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 3600, 6) AS duration_hours
+       ((floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60) AS duration_minutes,
+       ((floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 3600) AS duration_hours
 FROM taxi_trips
 """
 
@@ -185,48 +183,47 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pickup date-hour of valid trips on days 11-13 with trips, zones,
     means, revenue and share."""
-    return round_doubles(demand.hourly_demand(_trips(spark, data_dir)))
+    return demand.hourly_demand(_trips(spark, data_dir))
 
 
 def busiest_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup date-hours of valid trips on days 11-13."""
-    return round_doubles(demand.busiest_hours(_trips(spark, data_dir)))
+    return demand.busiest_hours(_trips(spark, data_dir))
 
 
 def busiest_hours_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest-hours report in Spark SQL: all valid rows, no band or share."""
-    return round_doubles(demand.busiest_hours_sql(spark, _trips(spark, data_dir)))
+    return demand.busiest_hours_sql(spark, _trips(spark, data_dir))
 
 
 def time_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid demand trips on days 11-13 per time-of-day band: trips, mean duration and distance, revenue."""
-    return round_doubles(demand.time_band_summary(_trips(spark, data_dir)))
+    return demand.time_band_summary(_trips(spark, data_dir))
 
 
 def weekend_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid demand trips on days 11-13 per weekend flag and time-of-day band."""
-    return round_doubles(demand.weekend_band_summary(_trips(spark, data_dir)))
+    return demand.weekend_band_summary(_trips(spark, data_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean total per weekday and pickup hour, over all trips."""
-    return round_doubles(demand.weekday_hour_demand(_trips(spark, data_dir)))
+    return demand.weekday_hour_demand(_trips(spark, data_dir))
 
 
 def monthly_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue, mean distance and refunds per pickup year and month, stray years included."""
-    return round_doubles(demand.monthly_trip_summary(_trips(spark, data_dir)))
+    return demand.monthly_trip_summary(_trips(spark, data_dir))
 
 
 def zone_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean distance per pickup zone id and pickup date, over all trips."""
-    return round_doubles(demand.zone_daily_demand(_trips(spark, data_dir)))
+    return demand.zone_daily_demand(_trips(spark, data_dir))
 
 
 def trip_calendar_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recent trip with calendar parts, weekday, weekend flag, band and duration."""
-    trips = _trips(spark, data_dir)
-    return round_doubles(demand.trip_calendar_enrichment(trips), keep=trips.columns)
+    return demand.trip_calendar_enrichment(_trips(spark, data_dir))
 
 
 def valid_demand_trips(spark: SparkSession, data_dir: str) -> DataFrame:

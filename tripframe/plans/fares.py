@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.operators import fares
-from tripframe.plans.workspace import round_doubles
 from tripframe.sources.tables import TripTables
 
 RATE_CODE_COUNTS_SQL = """
@@ -22,15 +21,15 @@ WITH c AS (
   WHERE trip_distance > 0 AND fare_amount > 0 GROUP BY RateCodeID
 )
 SELECT dataset, RatecodeID, trips,
-       round(100.0 * trips / SUM(trips) OVER (PARTITION BY dataset), 6) AS share_percentage
+       (100.0 * trips / SUM(trips) OVER (PARTITION BY dataset)) AS share_percentage
 FROM c
 """
 
 AVG_TIP_BY_VENDOR_SQL = """
 SELECT * FROM (
-  SELECT '2024' AS dataset, VendorID, round(AVG(tip_amount), 6) AS avg_tip_amount FROM taxi_trips GROUP BY VendorID
+  SELECT '2024' AS dataset, VendorID, AVG(tip_amount) AS avg_tip_amount FROM taxi_trips GROUP BY VendorID
   UNION ALL
-  SELECT '2015', VendorID, round(AVG(tip_amount), 6) FROM taxi_trips_legacy GROUP BY VendorID
+  SELECT '2015', VendorID, AVG(tip_amount) FROM taxi_trips_legacy GROUP BY VendorID
 ) ORDER BY dataset, VendorID NULLS LAST
 """
 
@@ -41,21 +40,21 @@ SELECT VendorID,
             WHEN hour(tpep_pickup_datetime) BETWEEN 12 AND 16 THEN 'Afternoon'
             WHEN hour(tpep_pickup_datetime) BETWEEN 17 AND 21 THEN 'Evening'
             ELSE 'Late' END AS time_band,
-       COUNT(*) AS trips, round(AVG(tip_amount), 6) AS avg_tip_amount,
+       COUNT(*) AS trips, AVG(tip_amount) AS avg_tip_amount,
        COUNT(*) FILTER (WHERE payment_type = 1) AS card_trips
 FROM taxi_trips GROUP BY 1, 2
 """
 
 
 PAYMENT_TYPE_TIPS_SQL = """
-SELECT '2024' AS dataset, payment_type, COUNT(*) AS trips, round(AVG(tip_amount), 6) AS avg_tip_amount,
-       round(SUM(tip_amount) FILTER (WHERE fare_amount > 0)
-             / NULLIF(SUM(fare_amount) FILTER (WHERE fare_amount > 0), 0), 6) AS tip_share_of_fare
+SELECT '2024' AS dataset, payment_type, COUNT(*) AS trips, AVG(tip_amount) AS avg_tip_amount,
+       (SUM(tip_amount) FILTER (WHERE fare_amount > 0)
+             / NULLIF(SUM(fare_amount) FILTER (WHERE fare_amount > 0), 0)) AS tip_share_of_fare
 FROM taxi_trips GROUP BY payment_type
 UNION ALL
-SELECT '2015', payment_type, COUNT(*), round(AVG(tip_amount), 6),
-       round(SUM(tip_amount) FILTER (WHERE fare_amount > 0)
-             / NULLIF(SUM(fare_amount) FILTER (WHERE fare_amount > 0), 0), 6)
+SELECT '2015', payment_type, COUNT(*), AVG(tip_amount),
+       (SUM(tip_amount) FILTER (WHERE fare_amount > 0)
+             / NULLIF(SUM(fare_amount) FILTER (WHERE fare_amount > 0), 0))
 FROM taxi_trips_legacy GROUP BY payment_type
 """
 
@@ -69,7 +68,7 @@ def _correlation_sql(fill: bool) -> str:
             x, y = a, b
             src = f"(SELECT * FROM {table} WHERE {a} IS NOT NULL AND {b} IS NOT NULL)"
         return (
-            f"(SELECT round(covar_samp({x}, {y}) / NULLIF(stddev_samp({x}) * stddev_samp({y}), 0), 6) FROM {src})"
+            f"(SELECT (covar_samp({x}, {y}) / NULLIF(stddev_samp({x}) * stddev_samp({y}), 0)) FROM {src})"
         )
 
     parts = []
@@ -99,29 +98,29 @@ def rate_code_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_code_share_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid trips per rate code in each table with each code's share of the table."""
-    return round_doubles(fares.rate_code_share_by_era(_tables(spark, data_dir).both_eras()))
+    return fares.rate_code_share_by_era(_tables(spark, data_dir).both_eras())
 
 
 def avg_tip_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tip per vendor in each trip table, unfiltered."""
-    return round_doubles(fares.avg_tip_by_vendor(_tables(spark, data_dir).both_eras()))
+    return fares.avg_tip_by_vendor(_tables(spark, data_dir).both_eras())
 
 
 def avg_tip_by_vendor_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean tip and card trips per vendor and time-of-day band of recent trips."""
-    return round_doubles(fares.avg_tip_by_vendor_band(_tables(spark, data_dir).trips()))
+    return fares.avg_tip_by_vendor_band(_tables(spark, data_dir).trips())
 
 
 def fare_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of distance, fare and tip per table, NULLs counted as zero."""
-    return round_doubles(fares.fare_correlations(_tables(spark, data_dir).both_eras(), nulls="zero"))
+    return fares.fare_correlations(_tables(spark, data_dir).both_eras(), nulls="zero")
 
 
 def fare_correlations_drop_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of distance, fare and tip per table, leaving out NULL pairs."""
-    return round_doubles(fares.fare_correlations(_tables(spark, data_dir).both_eras(), nulls="drop"))
+    return fares.fare_correlations(_tables(spark, data_dir).both_eras(), nulls="drop")
 
 
 def payment_type_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean tip and tip share of fare per payment type in each trip table."""
-    return round_doubles(fares.payment_type_tips(_tables(spark, data_dir).both_eras()))
+    return fares.payment_type_tips(_tables(spark, data_dir).both_eras())

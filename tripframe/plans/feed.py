@@ -20,7 +20,7 @@ from tripframe.plans.demand import busiest_hours_sql_over, valid_demand_trips_ct
 from tripframe.plans.mobility import MOTION_HOURS_SQL, hourly_mobility_sql_over
 from tripframe.plans.profile import report_rows_sql, save_report
 from tripframe.plans.zones import LOOKUP_ROWS_CTE
-from tripframe.plans.workspace import job_dir, round_doubles
+from tripframe.plans.workspace import job_dir
 from tripframe.schemas import COORDINATE_LAYOUT, ZONE_LAYOUT, ZONE_TRAILING
 from tripframe.sources import feed, files
 from tripframe.sources.feed import FeedRead
@@ -186,7 +186,7 @@ def clean_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for era, layout, pattern in ERAS:
         _report_rejected(lines, layout, pattern, os.path.join(out, f"rejected_files_{era}"))
         rows = _staged_lines(lines, era, layout, pattern, out).where("outcome = 'clean'").drop("reason", "line", "outcome")
-        rows = rows.withColumnsRenamed({"RateCodeID": "RatecodeID"} if era == 2015 else {})
+        rows = filters.project_rename(rows, renames={"RateCodeID": "RatecodeID"} if era == 2015 else None)
         clean.append(rows.select(F.lit(era).alias("era"), "*"))
     both = clean[0].unionByName(clean[1], allowMissingColumns=True)
     return both.select("era", "source_file", "line_number", *CLEAN_COLUMNS)
@@ -228,7 +228,7 @@ def busiest_hours_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     out = job_dir(spark, "busiest_hours_from_feed", data_dir)
     sliced = write_slice(spark, prepare_recent_slice_from(lines), os.path.join(out, "slice"))
-    return round_doubles(demand.busiest_hours(sliced, day_col="pickup_day", hour_col="pickup_hour"))
+    return demand.busiest_hours(sliced, day_col="pickup_day", hour_col="pickup_hour")
 
 
 def hourly_mobility_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +238,7 @@ def hourly_mobility_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "hourly_mobility_from_feed", data_dir)
     rows = feed.read_legacy_feed(lines).rows.select(*_layout_names(COORDINATE_LAYOUT))
     copy = write_slice(spark, rows, os.path.join(out, "trips_2015"))
-    return round_doubles(mobility.hourly_mobility(copy))
+    return mobility.hourly_mobility(copy)
 
 
 def profile_report_from_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +256,7 @@ def profile_report_from_slices(spark: SparkSession, data_dir: str) -> DataFrame:
             "2015": profile.profile_measures(legacy, hour_col="pickup_hour"),
         }
     )
-    return round_doubles(save_report(spark, report, os.path.join(out, "report.json")))
+    return save_report(spark, report, os.path.join(out, "report.json"))
 
 
 def rate_code_counts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,7 +487,7 @@ report AS (
 UNION ALL
 {report_rows_sql("2015", "legacy_slice", legacy_cols, "pickup_hour", None, False)}
 )
-SELECT dataset, metric, key, round(CAST(value AS DOUBLE), 6) AS value FROM report
+SELECT dataset, metric, key, CAST(value AS DOUBLE) AS value FROM report
 """
 
 

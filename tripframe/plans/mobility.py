@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.operators import filters, mobility
-from tripframe.plans.workspace import round_doubles
 from tripframe.sources.tables import TripTables
 
 # Great-circle distance of a coordinate-layout row in DuckDB SQL: the clamped
@@ -72,15 +71,15 @@ pct AS (
   FROM ranked GROUP BY pickup_hour
 )
 SELECT k.pickup_hour, COUNT(*) AS trips,
-       round(AVG(duration_minutes), 6) AS avg_duration_minutes,
-       round(ANY_VALUE(p.median_duration_minutes), 6) AS median_duration_minutes,
-       round(ANY_VALUE(p.p90_duration_minutes), 6) AS p90_duration_minutes,
-       round(AVG(speed_kmh), 6) AS avg_speed_kmh,
-       round(SUM(km) / NULLIF(SUM(duration_hours), 0), 6) AS agg_speed_kmh,
-       round(AVG(haversine_km), 6) AS avg_haversine_km,
-       round(AVG(distance_gap_km), 6) AS avg_distance_gap_km,
-       round(AVG(detour_ratio), 6) AS avg_detour_ratio,
-       round(AVG(congestion_candidate), 6) AS congestion_candidate_share
+       AVG(duration_minutes) AS avg_duration_minutes,
+       ANY_VALUE(p.median_duration_minutes) AS median_duration_minutes,
+       ANY_VALUE(p.p90_duration_minutes) AS p90_duration_minutes,
+       AVG(speed_kmh) AS avg_speed_kmh,
+       (SUM(km) / NULLIF(SUM(duration_hours), 0)) AS agg_speed_kmh,
+       AVG(haversine_km) AS avg_haversine_km,
+       AVG(distance_gap_km) AS avg_distance_gap_km,
+       AVG(detour_ratio) AS avg_detour_ratio,
+       AVG(congestion_candidate) AS congestion_candidate_share
 FROM kept k JOIN pct p ON k.pickup_hour = p.pickup_hour
 GROUP BY k.pickup_hour ORDER BY k.pickup_hour
 """
@@ -104,8 +103,8 @@ def _extreme_sql(measure: str) -> str:
     return f"""
 WITH {_measured_cte(_MOTION_HOURS)}
 SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance,
-       round(duration_minutes, 6) AS duration_minutes, pickup_latitude, pickup_longitude,
-       round(haversine_km, 6) AS haversine_km, round({measure}, 6) AS {measure}
+       duration_minutes, pickup_latitude, pickup_longitude,
+       haversine_km, ({measure}) AS {measure}
 FROM kept ORDER BY {measure} DESC NULLS LAST, {order} LIMIT 5
 """
 
@@ -125,12 +124,12 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
        pickup_longitude, pickup_latitude, RateCodeID, store_and_fwd_flag, dropoff_longitude,
        dropoff_latitude, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
        improvement_surcharge, total_amount,
-       trip_distance_km AS trip_distance_km,
-       duration_minutes AS duration_minutes,
-       duration_hours AS duration_hours,
+       trip_distance_km,
+       duration_minutes,
+       duration_hours,
        trip_distance_km / NULLIF(duration_hours, 0) AS speed_kmh,
        duration_minutes / NULLIF(trip_distance_km, 0) AS duration_per_km,
-       haversine_km AS haversine_km,
+       haversine_km,
        trip_distance_km - haversine_km AS distance_gap_km,
        trip_distance_km / NULLIF(haversine_km, 0) AS detour_ratio,
        CAST(CASE WHEN trip_distance_km / NULLIF(duration_hours, 0) < 10 AND trip_distance_km >= 1
@@ -161,8 +160,8 @@ ranked AS (
 DURATION_PERCENTILES_SQL = f"""
 WITH {_RECENT_DURATIONS}
 SELECT pickup_hour, COUNT(*) AS trips,
-       round(MIN(duration_minutes) FILTER (WHERE rn = ceil(0.5 * n)), 6) AS median_duration_minutes,
-       round(MIN(duration_minutes) FILTER (WHERE rn = ceil(0.9 * n)), 6) AS p90_duration_minutes
+       (MIN(duration_minutes) FILTER (WHERE rn = ceil(0.5 * n))) AS median_duration_minutes,
+       (MIN(duration_minutes) FILTER (WHERE rn = ceil(0.9 * n))) AS p90_duration_minutes
 FROM ranked GROUP BY pickup_hour
 """
 
@@ -176,15 +175,15 @@ speeds AS (
 
 AGGREGATE_SPEED_SQL = f"""
 WITH {_RECENT_SPEEDS}
-SELECT pickup_hour, COUNT(*) AS trips, round(AVG(speed_kmh), 6) AS avg_speed_kmh,
-       round(SUM(km) / SUM(hours), 6) AS agg_speed_kmh
+SELECT pickup_hour, COUNT(*) AS trips, AVG(speed_kmh) AS avg_speed_kmh,
+       (SUM(km) / SUM(hours)) AS agg_speed_kmh
 FROM speeds GROUP BY pickup_hour
 """
 
 CONGESTION_SHARE_SQL = f"""
 WITH {_RECENT_SPEEDS}
 SELECT pickup_hour, COUNT(*) AS trips,
-       round(AVG(CASE WHEN speed_kmh < 10 AND km >= 1 THEN 1 ELSE 0 END), 6) AS congestion_candidate_share
+       AVG(CASE WHEN speed_kmh < 10 AND km >= 1 THEN 1 ELSE 0 END) AS congestion_candidate_share
 FROM speeds GROUP BY pickup_hour
 """
 
@@ -199,17 +198,17 @@ def _recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup hour 11-13: speed, distance, detour and congestion of valid in-box older trips."""
-    return round_doubles(mobility.hourly_mobility(_legacy(spark, data_dir)))
+    return mobility.hourly_mobility(_legacy(spark, data_dir))
 
 
 def hourly_mobility_all_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mobility report for every pickup hour of the day."""
-    return round_doubles(mobility.hourly_mobility(_legacy(spark, data_dir), hours=None))
+    return mobility.hourly_mobility(_legacy(spark, data_dir), hours=None)
 
 
 def hourly_mobility_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mobility report in Spark SQL; equals the DataFrame form."""
-    return round_doubles(mobility.hourly_mobility_sql(spark, _legacy(spark, data_dir)))
+    return mobility.hourly_mobility_sql(spark, _legacy(spark, data_dir))
 
 
 def hourly_motion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,13 +219,13 @@ def hourly_motion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def slowest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five mobility trips with the most minutes per metered km."""
     legacy = _legacy(spark, data_dir)
-    return round_doubles(mobility.slowest_trips(legacy), keep=legacy.columns)
+    return mobility.slowest_trips(legacy)
 
 
 def fastest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five mobility trips with the highest metered speed."""
     legacy = _legacy(spark, data_dir)
-    return round_doubles(mobility.fastest_trips(legacy), keep=legacy.columns)
+    return mobility.fastest_trips(legacy)
 
 
 def trip_motion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,14 +251,14 @@ def min_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower median and p90 of recent trip durations per pickup hour."""
-    return round_doubles(mobility.duration_percentiles(_recent(spark, data_dir)))
+    return mobility.duration_percentiles(_recent(spark, data_dir))
 
 
 def aggregate_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup hour: mean per-trip speed beside total km over total hours."""
-    return round_doubles(mobility.aggregate_speed(_recent(spark, data_dir)))
+    return mobility.aggregate_speed(_recent(spark, data_dir))
 
 
 def congestion_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup hour: the fraction of moving recent trips that look congested."""
-    return round_doubles(mobility.congestion_share(_recent(spark, data_dir)))
+    return mobility.congestion_share(_recent(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tripframe.operators import profile
 from tripframe.plans.mobility import DURATION_SQL_EXPR
-from tripframe.plans.workspace import job_dir, round_doubles
+from tripframe.plans.workspace import job_dir
 from tripframe.plans.zones import LOOKUP_ROWS_CTE
 from tripframe.schemas import COORDINATE_LAYOUT, ZONE_LAYOUT, ZONE_TRAILING
 from tripframe.sources.tables import TripTables
@@ -25,7 +25,7 @@ def _null_rows_sql(label: str, table: str, columns) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{label}' AS dataset, '{name}' AS column_name, '{type_name}' AS data_type, "
         f"COUNT(*) FILTER (WHERE {name} IS NULL) AS null_count, "
-        f"round(100.0 * COUNT(*) FILTER (WHERE {name} IS NULL) / NULLIF(COUNT(*), 0), 6) AS null_percentage, "
+        f"(100.0 * COUNT(*) FILTER (WHERE {name} IS NULL) / NULLIF(COUNT(*), 0)) AS null_percentage, "
         f"{pos} AS position FROM {table}"
         for pos, (name, type_name) in enumerate(columns)
     )
@@ -63,7 +63,7 @@ def _anomaly_sql(order: str, where: str = "") -> str:
     for label, table in _LABELS:
         parts.append(
             f"""SELECT * FROM (SELECT '{label}' AS dataset, trip_distance,
-                   round({DURATION_SQL_EXPR}, 6) AS duration_minutes, total_amount
+                   ({DURATION_SQL_EXPR}) AS duration_minutes, total_amount
             FROM {table} {where} ORDER BY {order} LIMIT 5)"""
         )
     return "\nUNION ALL\n".join(parts)
@@ -92,8 +92,8 @@ s AS (
          100.0 * coalesce(r.n, 0) / NULLIF((SELECT SUM(n) FROM r), 0) AS share_2024
   FROM hours h LEFT JOIN o ON h.pickup_hour = o.pickup_hour LEFT JOIN r ON h.pickup_hour = r.pickup_hour
 )
-SELECT pickup_hour, round(share_2015, 6) AS share_2015, round(share_2024, 6) AS share_2024,
-       round(share_2024 - share_2015, 6) AS share_change
+SELECT pickup_hour, share_2015, share_2024,
+       (share_2024 - share_2015) AS share_change
 FROM s ORDER BY pickup_hour
 """
 
@@ -136,7 +136,7 @@ report AS (
 UNION ALL
 {report_rows_sql("2015", "taxi_trips_legacy", _TABLE_COLUMNS["taxi_trips_legacy"], "hour(tpep_pickup_datetime)", None, False)}
 )
-SELECT dataset, metric, key, round(CAST(value AS DOUBLE), 6) AS value FROM report
+SELECT dataset, metric, key, CAST(value AS DOUBLE) AS value FROM report
 """
 
 REPORT_SCHEMA = T.StructType(
@@ -162,7 +162,7 @@ def _tables(spark: SparkSession, data_dir: str) -> TripTables:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, NULL count and NULL percentage of every column of both trip tables."""
-    return round_doubles(profile.null_profile(_tables(spark, data_dir).both_eras()))
+    return profile.null_profile(_tables(spark, data_dir).both_eras())
 
 
 def hour_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,23 +182,23 @@ def negative_amount_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_distance_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five longest metered distances of each table, with duration and total."""
-    return round_doubles(profile.longest_distance_trips(_tables(spark, data_dir).both_eras()), keep=("trip_distance", "total_amount"))
+    return profile.longest_distance_trips(_tables(spark, data_dir).both_eras())
 
 
 def longest_duration_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five longest durations of each table, with distance and total."""
-    return round_doubles(profile.longest_duration_trips(_tables(spark, data_dir).both_eras()), keep=("trip_distance", "total_amount"))
+    return profile.longest_duration_trips(_tables(spark, data_dir).both_eras())
 
 
 def negative_amount_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most negative totals of each table."""
-    return round_doubles(profile.negative_amount_sample(_tables(spark, data_dir).both_eras()), keep=("trip_distance", "total_amount"))
+    return profile.negative_amount_sample(_tables(spark, data_dir).both_eras())
 
 
 def hourly_share_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each table's trips per pickup hour and the change between eras."""
     t = _tables(spark, data_dir)
-    return round_doubles(profile.hourly_share_comparison(spark, t.legacy_trips(), t.trips()))
+    return profile.hourly_share_comparison(spark, t.legacy_trips(), t.trips())
 
 
 def trip_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,4 +212,4 @@ def trip_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     saved = save_report(spark, report, os.path.join(job_dir(spark, "trip_profile_report", data_dir), "report.json"))
-    return round_doubles(saved)
+    return saved

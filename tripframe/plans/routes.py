@@ -35,7 +35,7 @@ WITH counts AS (
   SELECT PULocationID, CAST(tpep_pickup_datetime AS DATE) AS d, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS h, COUNT(*) AS n
   FROM taxi_trips WHERE year(tpep_pickup_datetime) = 2024 GROUP BY 1, 2, 3
 ),
-cells AS (SELECT DISTINCT PULocationID, CAST(d + 7 * w AS DATE) AS d, h FROM counts, range(5) r(w))
+cells AS (SELECT DISTINCT PULocationID, d + CAST(7 * w AS INTEGER) AS d, h FROM counts, range(5) r(w))
 SELECT c.PULocationID, c.d AS pickup_date, c.h AS pickup_hour,
        CASE WHEN year(c.d) = 2024 THEN coalesce(MAX(t.n) FILTER (WHERE t.d = c.d), 0) END AS trips,
        coalesce(SUM(t.n) FILTER (WHERE t.d < c.d), 0) / 4.0 AS expected_trips

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.plans.feed import feed_rows_cte, good_lines_sql
-from tripframe.plans.workspace import job_dir, round_doubles
+from tripframe.plans.workspace import job_dir
 from tripframe.sources import tables
 from tripframe.schemas import COORDINATE_LAYOUT, ZONE_LAYOUT
 from tripframe.streaming import deliveries
@@ -23,12 +23,12 @@ from tripframe.streaming import trips as trip_stream
 STREAMING_HOURLY_DEMAND_SQL = """
 SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
        CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
-       COUNT(*) AS trips, round(SUM(total_amount), 6) AS total_revenue
+       COUNT(*) AS trips, SUM(total_amount) AS total_revenue
 FROM taxi_trips GROUP BY 1, 2
 """
 
 STREAMING_ZONE_COUNTS_SQL = """
-SELECT PULocationID, COUNT(*) AS trips, round(SUM(total_amount), 6) AS total_revenue
+SELECT PULocationID, COUNT(*) AS trips, SUM(total_amount) AS total_revenue
 FROM taxi_trips GROUP BY 1
 """
 
@@ -69,13 +69,13 @@ def _snapshot(spark: SparkSession, name: str, data_dir: str, aggregate: DataFram
 def streaming_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips and revenue per pickup date-hour over the streamed trips."""
     totals = trip_stream.hourly_demand_totals(_trip_stream(spark, data_dir))
-    return round_doubles(_snapshot(spark, "streaming_hourly_demand", data_dir, totals))
+    return _snapshot(spark, "streaming_hourly_demand", data_dir, totals)
 
 
 def streaming_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running trips and revenue per pickup zone over the streamed trips."""
     totals = trip_stream.zone_totals(_trip_stream(spark, data_dir))
-    return round_doubles(_snapshot(spark, "streaming_zone_counts", data_dir, totals))
+    return _snapshot(spark, "streaming_zone_counts", data_dir, totals)
 
 
 def streaming_negative_amount_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripframe.operators import zones
 from tripframe.plans.mobility import DURATION_SQL_EXPR, MOVING_SQL
-from tripframe.plans.workspace import round_doubles
 from tripframe.sources.tables import TripTables
 
 # Lookup rows with an integer id (trimmed text that reads as an integer), in DuckDB SQL.
@@ -34,7 +33,7 @@ LOOKUP_COVERAGE_SQL = f"""
 WITH {LOOKUP_ROWS_CTE}
 SELECT COUNT(*) AS total_rows,
        COUNT(*) FILTER (WHERE PULocationID IN (SELECT zone_id FROM lookup_rows)) AS matched_rows,
-       round(100.0 * COUNT(*) FILTER (WHERE PULocationID IN (SELECT zone_id FROM lookup_rows)) / NULLIF(COUNT(*), 0), 6)
+       (100.0 * COUNT(*) FILTER (WHERE PULocationID IN (SELECT zone_id FROM lookup_rows)) / NULLIF(COUNT(*), 0))
          AS joinability_percentage
 FROM taxi_trips
 """
@@ -82,8 +81,8 @@ speeds AS (
   FROM taxi_trips WHERE {MOVING_SQL}
 )
 SELECT s.PULocationID, ANY_VALUE(n.Zone) AS Zone, COUNT(*) AS trips,
-       round(SUM(km) / SUM(hours), 6) AS agg_speed_kmh,
-       round(AVG(CASE WHEN km / hours < 10 AND km >= 1 THEN 1 ELSE 0 END), 6) AS congestion_candidate_share
+       (SUM(km) / SUM(hours)) AS agg_speed_kmh,
+       AVG(CASE WHEN km / hours < 10 AND km >= 1 THEN 1 ELSE 0 END) AS congestion_candidate_share
 FROM speeds s LEFT JOIN names n ON s.PULocationID = n.zone_id
 GROUP BY s.PULocationID
 """
@@ -116,7 +115,7 @@ def zone_lookup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of recent trips whose pickup zone id the lookup knows."""
     t = _tables(spark, data_dir)
-    return round_doubles(zones.lookup_coverage(t.trips(), t.zones()))
+    return zones.lookup_coverage(t.trips(), t.zones())
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +150,7 @@ def top_routes_named(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone: moving trips, aggregate speed and congested share, with name."""
     t = _tables(spark, data_dir)
-    return round_doubles(zones.congestion_by_pickup_zone(t.trips(), t.zones()))
+    return zones.congestion_by_pickup_zone(t.trips(), t.zones())
 
 
 def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
