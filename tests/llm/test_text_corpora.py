@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tripframe.llm.decontamination import drop_leaks, find_leaks
 from tripframe.llm.graph import components
 from tripframe.llm.html_text import extract_main_text
-from tripframe.llm.language_id import codewords, fit_language_model, identify_languages
+from tripframe.llm.language_id import codewords, fit_language_model, identify_languages, language_report
 from tripframe.llm.mixing import mix_sources, sample_copies, source_targets
 from tripframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from tripframe.llm.quality_classifier import fit_quality_model, score_quality
+from tripframe.llm.quality_classifier import fit_quality_model, quality_report, score_quality
 from tripframe.llm.quality_rules import apply_quality_rules, keep_good_documents
 from tripframe.llm.repeated_passages import compact_windows, repeated_passages
 from tripframe.llm.sharding import shard_report, shuffle_into_shards
@@ -133,7 +133,7 @@ def test_codewords_differ(n):
 def test_quality_votes_on_held_out_texts(spark):
     rows = [(i, " ".join(w + "%%%" * (i % 4 == 0) for w in prose(i, 80)), int(i % 4 != 0)) for i in range(240)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = fit_quality_model(docs.where("doc_id % 3 = 0"))
+    model = fit_quality_model(docs, docs.where("doc_id % 3 = 0"))
     found = score_quality(docs, model).join(docs, "doc_id").where("doc_id % 3 <> 0")
     assert found.where("predicted = quality").count() >= 0.97 * found.count()
     assert all(0 <= r.score <= 1 for r in score_quality(table(spark, ODD_TEXTS), model).collect())
@@ -291,3 +291,35 @@ def test_passages_are_found_behind_a_shorter_common_part(spark):
     texts = beside([p[8:52] for p in passages] + passages + passages, 1000)
     rows = repeated_passages(table(spark, texts)).collect()
     assert {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in rows} == {(120 + i, 60 + i, 40, 100) for i in range(60)}
+
+
+def test_one_large_mixed_group_equals_brute_force(spark):
+    base = prose(5, 60)
+    texts = []
+    for i in range(90):
+        rng = random.Random(i)
+        words = [f"x{i}_{j}" if rng.random() < rng.choice((0.02, 0.05, 0.09)) else w for j, w in enumerate(base)]
+        texts.append(" ".join(words))
+    sets = [set(zip(w, w[1:], strict=False)) for w in map(words_of, texts)]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert 3 < len(set(label)) < 80
+    for block in (4, 500):
+        rows = near_duplicates(table(spark, texts), width=2, block=block).collect()
+        assert [r.component_id for r in sorted(rows)] == label
+
+
+def test_held_out_labels_change_no_answer(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    hidden = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs.withColumn("lang", F.when(hidden, "xx").otherwise(F.col("lang"))).write.parquet(f"{scratch}/documents.parquet")
+    labels.withColumn("quality", F.when(hidden, 1 - F.col("quality")).otherwise(F.col("quality"))).write.parquet(f"{scratch}/labels.parquet")
+    for report in (language_report, quality_report):
+        before, after = (sorted(map(tuple, report(spark, d).collect())) for d in (folder, scratch))
+        assert before == after
+        assert {row[1] for row in before} == {True, False}

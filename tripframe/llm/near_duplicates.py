@@ -38,7 +38,7 @@ BAND_ROWS = 4
 BITS = 4
 #: How far a sketch may estimate below the wanted similarity: over four standard deviations.
 SLACK = 0.11
-#: Members of a band bucket compared at once in one block.
+#: Members of each of the two groups of a band bucket that are compared in one block.
 BLOCK = 500
 
 _RANDOM = np.random.default_rng(5)
@@ -160,6 +160,27 @@ def _block_links(width: int, percent: int):
     return compare
 
 
+def _cells(block: int):
+    """The blocks ``(i, j, side)`` of a bucket that a member is compared in.
+
+    Members of the largest component never meet each other, so they are dealt
+    out once to each group of the others, and only the others are copied to
+    every group.  Sides that differ are compared; side 2 also with itself.
+    """
+    in_largest = F.col("component") == F.col("largest.component")
+    largest, others = (F.ceil(n / block).cast("int") for n in (F.col("largest.n"), F.col("size") - F.col("largest.n")))
+    own = F.pmod(F.hash("node"), F.when(in_largest, largest).otherwise(others))
+
+    def cell(i, j, side):
+        return F.struct(i.alias("i"), j.alias("j"), side.cast("int").alias("side"))
+
+    groups = F.sequence(F.lit(0), others - 1)
+    met = F.transform(groups, lambda i: cell(i, own, F.lit(1)))
+    meets = F.transform(F.sequence(F.lit(0), largest - 1), lambda j: cell(own, j, F.lit(0)))
+    beside = F.transform(groups, lambda g: cell(F.least(g, own), largest + F.greatest(g, own), F.when(g == own, 2).when(own < g, 0).otherwise(1)))
+    return F.when(in_largest, met).otherwise(F.concat(meets, beside))
+
+
 class _SetIndex:
     """Shingle sets with, for every shingle, the sets that hold it."""
 
@@ -187,7 +208,7 @@ def _agreement(a: str, b: str):
     return (equal - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """One row per document: ``key, n_shingles, component_id, kept``.
 
     Words are compared with A-Z in lower case.  Documents are linked when
@@ -236,21 +257,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     found = cut_lineage(components(links))
 
     # Buckets whose members did not all meet: compare across components.
-    placed = members.where("size > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("band")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own_block = F.pmod(F.hash("node"), blocks)
+    placed = members.where("size > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node")).select("band", "node", "component")
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    split = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("size")).where("size > largest.n")
     crossed = (
         placed.join(split, "band")
-        .select("band", "node", "component", own_block.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        .select(
-            "band",
-            F.least("own", "other").alias("i"),
-            F.greatest("own", "other").alias("j"),
-            "node",
-            "component",
-            F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"),
-        )
+        .select("band", "node", "component", F.inline(_cells(block)))
         .join(sketches.join(texts.toDF("node", "text"), "node"), "node")
         .select("band", "i", "j", "node", "component", "side", "sketch", "text")
     )

@@ -65,10 +65,17 @@ def _folded(column: pa.Array, weights: np.ndarray, axes: np.ndarray) -> np.ndarr
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """A model of at most about ``per_label`` texts of each label (0 or 1); rows without text or label are left out."""
-    share = labelled.where(F.col(text).isNotNull()).agg(F.avg(F.col(label).cast("double"))).first()[0]
-    rows = labelled_sample(labelled.where(F.col(text).isNotNull()), label, key, per_label).select(text, label).toPandas()
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = SAMPLE_PER_LABEL
+) -> QualityModel:
+    """A model of at most about ``per_label`` texts of each label (0 or 1); rows without text or label are left out.
+
+    The sample is drawn from the labels alone, and then only its texts are fetched.
+    """
+    labels = labels.select(key, label).where(F.col(label).isNotNull() & F.col(key).isNotNull())
+    share = labels.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    sample = labelled_sample(labels, label, key, per_label)
+    rows = docs.select(key, text).where(F.col(text).isNotNull()).join(F.broadcast(sample), key).select(text, label).toPandas()
     texts = pa.array(rows[text], pa.string())
     counts = np.concatenate([_terms(texts.slice(i, 500)) for i in range(0, len(texts), 500)]) if len(rows) else np.zeros((1, TERMS), np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
@@ -121,5 +128,5 @@ def quality_report(spark, data_dir: str) -> DataFrame:
     """Quality score of every document; labels of a third of them are held out from fitting."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out("doc_id")))
+    model = fit_quality_model(docs, labels.where(~held_out("doc_id")))
     return score_quality(docs, model).select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted")
