@@ -323,3 +323,43 @@ def test_held_out_labels_change_no_answer(spark, data_root, scratch):
         before, after = (sorted(map(tuple, report(spark, d).collect())) for d in (folder, scratch))
         assert before == after
         assert {row[1] for row in before} == {True, False}
+
+
+def test_more_buckets_than_one_shuffle_fills(spark):
+    docs = table(spark, [f"text {i}" for i in range(500)])
+    rows = shuffle_into_shards(docs, shards=7, bucket_bytes=4000, most_buckets=3).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(500))
+    assert sorted((r.slot, r.shard) for r in rows) == [(i // 7, i % 7) for i in range(500)]
+    assert [r.doc_id for r in sorted(rows, key=lambda r: (r.slot, r.shard))] != list(range(500))
+
+
+def test_clean_texts_in_other_languages_stay(spark):
+    russian = " ".join(f"слово{i} и ещё{i}" for i in range(40)) + "."
+    listed = " ".join(f"cheap{i} watches{i}" for i in range(60)) + " the end"
+    kept = {r.doc_id for r in keep_good_documents(table(spark, [russian, listed])).collect()}
+    assert kept == {0}
+
+
+TEXT = "<p>" + " ".join(f"word{i}" for i in range(50)) + "</p><p>Short end.</p>"
+MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>Name</title><meta charset=utf-8><body>{MENU}<article>{TEXT}</article>",
+        f'<div class="layout has-sidebar"><article>{TEXT}</article></div>',
+        f'<div class="page sidebar-left"><main>{TEXT}</main><section id="comments"><article><p>I liked this.</p></article></section></div>',
+        f'<div class="no-sidebar">{TEXT}</div>',
+        f'<div data-id="share">{TEXT}</div>',
+        f"<body>{MENU}<div>{TEXT}</div>{MENU}",
+    ],
+)
+def test_main_text_of_ordinary_pages(spark, page):
+    text = extract_main_text(spark.createDataFrame([(page,)], "html string")).first().text
+    assert text == " ".join(f"word{i}" for i in range(50)) + "\nShort end."
+
+
+def test_links_that_end_an_article_are_text(spark):
+    page = f"<article>{TEXT}<ul><li><a href=1>First source</a><li><a href=2>Second source</a></ul></article><footer>Imprint</footer>"
+    assert extract_main_text(spark.createDataFrame([(page,)], "html string")).first().text.endswith("Short end.\nFirst source\nSecond source")

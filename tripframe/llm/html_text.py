@@ -29,9 +29,9 @@ LABELLED_BLOCKS = """
  1 120 0.3  20 0.0   8 1.0  1
  1   2 0.0   6 1.0   0 0.0  1
  1  14 0.0   3 1.0   4 1.0  1
- 1   6 1.0  90 0.0   5 1.0  0
- 1   5 1.0   6 1.0   7 1.0  0
- 1   8 0.9  40 0.0  12 0.0  0
+ 1   6 1.0  90 0.0   5 1.0  1
+ 1   5 1.0   6 1.0   7 1.0  1
+ 1   4 1.0   5 1.0   0 0.0  1
  1  25 0.5  60 0.1  50 0.0  1
  0  70 0.0   4 0.0  85 0.0  1
  0  95 0.1  70 0.0  60 0.0  1
@@ -40,13 +40,25 @@ LABELLED_BLOCKS = """
  0   8 0.0  95 0.0  70 0.0  1
  0   7 0.0  50 0.0  60 0.1  1
  0   9 0.0   5 1.0  80 0.0  1
+ 0   3 0.0   2 1.0  60 0.0  1
  0  12 0.0  75 0.0  90 0.0  1
+ 0   4 0.0  80 0.0   0 0.0  1
+ 0   6 0.0  45 0.1   3 1.0  1
+ 0   2 0.0  30 0.0   2 1.0  1
  0   3 1.0   2 1.0   3 1.0  0
  0   2 1.0   0 0.0   2 1.0  0
+ 0   4 1.0  70 0.0   3 1.0  0
+ 0   5 1.0   4 0.0  60 0.0  0
  0   6 0.0   3 1.0   2 1.0  0
  0   5 0.0   4 1.0   0 0.0  0
  0   4 0.0   6 0.0   3 1.0  0
  0   7 0.0   2 0.0   5 0.0  0
+ 0   3 0.0   0 0.0   2 1.0  0
+ 0   6 0.0  25 1.0  40 1.0  0
+ 0   5 0.0  35 1.0   0 0.0  0
+ 0   8 0.0  12 0.9  50 0.9  0
+ 0   6 0.0  25 0.0  40 0.0  1
+ 0   5 0.0  35 0.1   0 0.0  1
  0  30 0.9  12 1.0  10 1.0  0
  0  14 0.8  60 0.0   9 1.0  0
 -1   4 1.0   0 0.0   5 1.0  0
@@ -61,7 +73,7 @@ LABELLED_BLOCKS = """
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|textarea|select|iframe|object|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|textarea|select|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -69,11 +81,31 @@ _TOKEN = re.compile(
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside body details dialog div fieldset figure footer form header main menu nav ol section table td ul".split())
 _SIDE = frozenset("aside dialog fieldset footer form header menu nav".split())
-_SIDE_NAMES = re.compile(
-    r"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|menu|modal"
-    r"|nav(?:bar|igation)?|newsletter|notices?|alert|popup|related|replies|search|share|sharing|sidebar|side-bar|social|subscribe|toolbar|widget)\b",
-    re.IGNORECASE,
+_NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+#: Words in the names of elements that hold side matter.
+_SIDE_WORDS = frozenset(
+    "ad ads advert advertisement sponsor sponsored promo banner breadcrumb breadcrumbs complementary contentinfo cookie cookies consent footer menu modal nav navbar navigation"
+    " newsletter notice notices alert popup search share sharing sidebar social subscribe toolbar widget".split()
 )
+#: The same for what readers write and for other articles, where an ``article`` isn't the page's own.
+_OTHER_WORDS = frozenset("comment comments disqus related replies".split())
+#: A name that begins with one of these tells of a layout, not of its own contents.
+_LAYOUT_WORDS = frozenset("has no with without is".split())
+
+
+def side_matter(attributes: str) -> int:
+    """-1 if the names in an element's attributes tell of side matter, -2 for readers' or other articles, else 0."""
+    found = 0
+    for match in _NAMES.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = re.split("[-_]+", name)
+            if words[0] in _LAYOUT_WORDS:
+                continue
+            if not _OTHER_WORDS.isdisjoint(words):
+                return -2
+            if not _SIDE_WORDS.isdisjoint(words):
+                found = -1
+    return found
 
 
 class Block(NamedTuple):
@@ -126,10 +158,14 @@ def text_blocks(page: str) -> list[Block]:
                     break
         elif not token[4].endswith("/"):
             place = opened[-1][1] if opened else 0
-            if name in ("article", "main"):
-                place = place if place < 0 else 1
-            elif name in _SIDE and not (name == "header" and place > 0) or name != "body" and _SIDE_NAMES.search(token[4]):
-                place = -1
+            named = side_matter(token[4]) if name != "body" else 0
+            if named:
+                place = min(place, named)
+            elif name in ("article", "main"):
+                # A wrapper's name may tell of its layout, so the article in it still counts.
+                place = 1 if place > -2 else place
+            elif name in _SIDE and not (name == "header" and place > 0):
+                place = -2
             opened.append((name, place))
     parts.append(page[at:])
     close_block()
@@ -138,7 +174,7 @@ def text_blocks(page: str) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     sizes = [(0, 0.0), *((b.words, b.linked) for b in blocks), (0, 0.0)]
-    return [(b.place, *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
+    return [(max(b.place, -1), *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
 
 
 def fit_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 6):

@@ -30,7 +30,7 @@ RULES = (
     Rule("word_length", "mean_word_length", 2, 15),
     Rule("symbols", "symbols_per_word", None, 0.25),
     Rule("exclamations", "exclamation_words", None, 0.3),
-    Rule("no_stop_words", "stop_words", 0.02, None),
+    Rule("few_stop_words", "stop_words", 0.02, None),
     Rule("repeated_lines", "repeated_lines", None, 0.5),
 )
 
@@ -106,7 +106,8 @@ def quality_measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         _share(F.col("word_chars"), words).alias("mean_word_length"),
         _share(F.col("n_symbols"), words).alias("symbols_per_word"),
         _share(F.col("n_exclaimed"), words).alias("exclamation_words"),
-        _share(F.col("n_stop_words"), words).alias("stop_words"),
+        # A text with none of the words is in a language that the list doesn't cover, so no rule applies.
+        (F.nullif(F.col("n_stop_words"), F.lit(0)) / words).alias("stop_words"),
         _share(F.col("n_dup_lines"), F.nullif(F.col("n_lines"), F.lit(0))).alias("repeated_lines"),
     )
 
