@@ -28,13 +28,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.llm.near_duplicates import sorted_groups
-from tripframe.llm.storage import cut_lineage
+from tripframe.llm.storage import cut_lineage, stored
 from tripframe.llm.words import mix, shingle_hashes, word_array, word_hashes
 
 WIDTH = 5
 HASHES = 8
 #: Hash functions that have to agree; at similarity 0.8 they fail to with a chance of 0.008%, and less above.
 AGREE = 2
+#: How far a window reaches from its smallest hash, in least passage lengths.
+REACH = 1
 #: Windows of one hash that are compared at once in one block.
 BLOCK = 2000
 
@@ -106,15 +108,17 @@ def _windows(words: int):
                     order = np.lexsort((values[centre], doc))
                     centre, doc = centre[order], doc[order]
                     new = np.flatnonzero(np.concatenate(([True], (np.diff(doc) != 0) | (values[centre[1:]] != values[centre[:-1]]))))
-                    left, right = np.minimum.reduceat(left[order], new), np.maximum.reduceat(right[order], new)
+                    # Passages of the least length around the smallest hash decide; longer ones have others beside it.
+                    left, right = np.maximum(left[order], centre - REACH * size), np.minimum(right[order], centre + REACH * size)
+                    left, right = np.minimum.reduceat(left, new), np.maximum.reduceat(right, new)
                     centre, doc = centre[new], doc[new]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            batch.column(0).take(pa.array(long[doc])),
+                            *(batch.column(c).take(pa.array(long[doc])) for c in (0, 2)),
                             pa.array((values[centre] & np.uint64(2**64 - 8) | np.uint64(k)).view(np.int64)),
                             *(pa.array((x - starts[doc]).astype(np.int32)) for x in (left, right)),
                         ],
-                        names=["id", "low", "first", "last"],
+                        names=["id", "mark", "low", "first", "last"],
                     )
 
     return cut
@@ -336,6 +340,14 @@ def _links_beyond(shared: DataFrame, found: DataFrame, texts: DataFrame, size: i
     return cut_lineage(dealt.mapInArrow(_open_links(size, similarity), f"id {kind}, other {kind}").distinct())
 
 
+def _copies(marked: DataFrame, words: int) -> DataFrame:
+    """One passage, the whole text, for each document whose text an earlier one has."""
+    counted = marked.select("id", "mark", F.regexp_count("text", F.lit("[^ \\t-\\r]+")).cast("long").alias("n")).where(F.col("n") >= words)
+    first = counted.groupBy("mark").agg(F.min("id").alias("other"), F.countDistinct("id").alias("copies")).where("copies > 1").drop("copies")
+    start = F.lit(0).cast("long")
+    return counted.join(first, "mark").where("id > other").select("id", "other", start, "n", start, "n", F.lit(1.0))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``words`` words that a document shares with one of a smaller key.
 
@@ -350,10 +362,14 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     kind = docs.schema[key].dataType.simpleString()
     result = f"id {kind}, other {kind}, start_word long, end_word long, other_start_word long, other_end_word long, similarity double"
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
-    windows = texts.mapInArrow(_windows(words), f"id {kind}, low long, first int, last int")
-    # One pass over the windows, which are small rows, finds the first document of each hash.
+    marked = texts.withColumn("mark", F.xxhash64("text"))
+    windows = marked.mapInArrow(_windows(words), f"id {kind}, mark long, low long, first int, last int")
+    # Of equal texts, only the first one's windows are compared.
     alike = Window.partitionBy("low")
-    shared = cut_lineage(
+    first_copy = F.coalesce(F.col("mark") != F.lag("mark").over(alike.orderBy("mark", "id")), F.lit(True))
+    windows = windows.withColumn("first_copy", first_copy).where("first_copy").drop("mark", "first_copy")
+    # One pass over the windows, which are small rows, finds the first document of each hash.
+    shared = stored(
         windows.select(
             "*", F.min(F.struct("id", "first", "last")).over(alike).alias("other"), F.max("id").over(alike).alias("most"), F.count("*").over(alike).alias("size")
         )
@@ -366,7 +382,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .agg(F.collect_list(F.struct("low", "first", "last", F.col("other.first").alias("other_first"), F.col("other.last").alias("other_last"))).alias("windows"))
         .where(F.size(F.array_distinct(F.transform("windows", lambda w: w.low.bitwiseAND(F.lit(7).cast("long"))))) >= AGREE)
     )
-    areas = cut_lineage(pairs.mapInArrow(_areas(ceil((1 - similarity) * words)), f"id {kind}, other {kind}, first int, last int, other_first int, other_last int"))
+    areas = stored(pairs.mapInArrow(_areas(ceil((1 - similarity) * words)), f"id {kind}, other {kind}, first int, last int, other_first int, other_last int"))
     # Both sides fetch their words in one join, and only the words inside the areas travel on.
     area = F.struct("*").alias("area")
     wanted = areas.select(area, F.lit(True).alias("own"), "id", "first", "last").union(areas.select(area, F.lit(False), "other", "other_first", "other_last"))
@@ -379,11 +395,12 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select("area.id", "area.other", "area.first", "area.other_first", "passage", "other_passage")
         .mapInArrow(_verify(words, similarity), result)
     )
-    found = cut_lineage(found.distinct())
+    found = stored(found.distinct())
     links = _links_beyond(shared, found, texts, words - WIDTH + 1, similarity)
     whole = links.join(texts.toDF("id", "passage"), "id").join(texts.toDF("other", "other_passage"), "other")
     more = whole.select("id", "other", F.lit(0).alias("first"), F.lit(0).alias("other_first"), "passage", "other_passage").mapInArrow(_verify(words, similarity), result)
     found = found.join(links, ["id", "other"], "left_anti").union(more.distinct())
+    found = found.union(_copies(marked, words))
     return found.withColumnsRenamed({"id": key, "other": f"first_{key}", "other_start_word": "first_start_word", "other_end_word": "first_end_word"})
 
 
