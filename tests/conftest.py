@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("taxi_trips", "taxi_trips_legacy", "taxi_zones", "trip_feed_lines")
+TABLES = ("taxi_trips", "taxi_trips_legacy", "taxi_zones", "trip_feed_lines", "trip_feed_deliveries")
 
 
 @pytest.fixture(scope="session")

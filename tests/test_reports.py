@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from helpers import same_rows
-from tripframe.plans import demand, fares, feed, mobility, profile, streams, zones
+from tripframe.plans import all_jobs, archive, demand, fares, feed, fleet, mobility, profile, routes, streams, zones
 
 CASES = [
     (demand.busiest_hours, demand.BUSIEST_HOURS_SQL),
@@ -79,6 +79,14 @@ CASES = [
     (streams.streaming_zone_counts, streams.STREAMING_ZONE_COUNTS_SQL),
     (streams.streaming_negative_amount_alerts, streams.STREAMING_NEGATIVE_AMOUNT_ALERTS_SQL),
     (streams.streaming_feed_ingest, feed.READ_TRIPS_ZONE_LAYOUT_SQL),
+    (streams.streaming_late_trip_audit, streams.STREAMING_LATE_TRIP_AUDIT_SQL),
+    (streams.monthly_revenue_updates, streams.MONTHLY_REVENUE_UPDATES_SQL),
+    (archive.trip_archive, archive.TRIP_ARCHIVE_SQL),
+    (fleet.taxis_under_way, fleet.TAXIS_UNDER_WAY_SQL),
+    (fleet.shared_ride_potential, fleet.SHARED_RIDE_POTENTIAL_SQL),
+    (routes.trip_route_comparison, routes.TRIP_ROUTE_COMPARISON_SQL),
+    (routes.zone_demand_forecast, routes.ZONE_DEMAND_FORECAST_SQL),
+    (all_jobs.run_all_jobs, all_jobs.RUN_ALL_JOBS_SQL),
 ]
 
 
@@ -101,7 +109,7 @@ def odd_dir(data_root):
 @pytest.fixture(scope="module")
 def odd_duck(odd_dir):
     con = duckdb.connect()
-    for t in ("taxi_trips", "taxi_trips_legacy", "taxi_zones", "trip_feed_lines"):
+    for t in ("taxi_trips", "taxi_trips_legacy", "taxi_zones", "trip_feed_lines", "trip_feed_deliveries"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd_dir}/{t}.parquet')")
     return con
 
