@@ -20,7 +20,7 @@ from tripframe.llm.mixing import mix_sources, sample_copies, source_targets
 from tripframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tripframe.llm.quality_classifier import fit_quality_model, quality_report, score_quality
 from tripframe.llm.quality_rules import apply_quality_rules, keep_good_documents
-from tripframe.llm.repeated_passages import compact_windows, repeated_passages
+from tripframe.llm.repeated_passages import compact_windows, promising, rarest, repeated_passages
 from tripframe.llm.sharding import shard_report, shuffle_into_shards
 from tripframe.llm.warc import read_archives, records_in_range, write_archives
 from tripframe.llm.words import word_hashes
@@ -293,6 +293,35 @@ def test_passages_are_found_behind_a_shorter_common_part(spark):
     assert {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in rows} == {(120 + i, 60 + i, 40, 100) for i in range(60)}
 
 
+def test_passages_around_a_very_common_phrase_are_found(spark):
+    phrase = prose(5, 20, 10**6)
+    passages = [prose(100 + i, 20, 10**6) + phrase + prose(600 + i, 20, 10**6) for i in range(300)]
+    rows = repeated_passages(table(spark, beside(passages + passages, 2000))).collect()
+    assert {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in rows} == {(300 + i, i, 40, 100) for i in range(300)}
+
+
+def test_similar_windows_share_a_rare_shingle():
+    rng = np.random.default_rng(2)
+    common = rng.integers(1, 2**31, 15, dtype=np.uint32) * 2 + 1
+    for _ in range(200):
+        passage = np.concatenate((rng.integers(1, 2**31, 31, dtype=np.uint32) * 2 + 1, common))
+        changed = passage.copy()
+        changed[rng.choice(46, 5, replace=False)] = rng.integers(1, 2**31, 5, dtype=np.uint32) * 2 + 1
+        sides = [np.concatenate([rng.integers(1, 2**31, 20, dtype=np.uint32) * 2 + 1, x, rng.integers(1, 2**31, 20, dtype=np.uint32) * 2 + 1]) for x in (passage, changed)]
+        one, other = (rarest(x, common, 46, 0.8) for x in sides)
+        assert len(np.intersect1d(one, other)) and not len(np.intersect1d(one, common))
+
+
+def test_only_windows_with_an_open_common_run_are_compared():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(1, 2**31, 10, dtype=np.uint32) * 2 + 1
+    closed, alone = shared - 1, rng.integers(1, 2**31, 10, dtype=np.uint32) * 2 + 1
+    windows = [shared, alone, shared, closed, shared]
+    alive, later = promising(np.array([0, 0, 0, 0, 1]), np.full(5, 10), np.concatenate(windows).astype(np.uint32), 10, 0.8)
+    assert alive.tolist() == [True, False, True, True, False]
+    assert later.tolist() == [False, False, True, False, False]
+
+
 def test_one_large_mixed_group_equals_brute_force(spark):
     base = prose(5, 60)
     texts = []

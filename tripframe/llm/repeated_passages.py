@@ -13,8 +13,10 @@ compared, and passages with enough common shingles are reported.
 
 At first each window meets only the first document of its hash.  Where three or
 more documents have a hash and a window reaches beyond the passages found so
-far, the contents of all its windows are compared in blocks.  A block names one
-partner for each stretch that is still open, not all pairs.
+far, the contents of all its windows are compared.  Each stretch that is still
+open gets one partner, not all pairs.  Large groups are split first: two similar
+passages share one of their rarest shingles, so only windows that have such a
+shingle in common meet.
 """
 
 from __future__ import annotations
@@ -37,8 +39,10 @@ HASHES = 8
 AGREE = 2
 #: How far a window reaches from its smallest hash, in least passage lengths.
 REACH = 1
-#: Windows of one hash that are compared at once in one block.
-BLOCK = 2000
+#: Windows of one hash that are compared at once; larger groups are split by rare shingles.
+BLOCK = 250
+#: Windows whose shared shingles are counted together.
+BATCH = 4000
 
 
 def _window_minima(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -98,20 +102,20 @@ def _windows(words: int):
                 tokens = np.zeros(starts[-1] + lengths[-1] + 1, np.uint64)
                 for s, d in zip(starts, long, strict=True):
                     tokens[s : s + end[d] - begin[d]] = shingles[begin[d] : end[d]] | np.uint64(1)
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(tokens)))
                 for k in range(HASHES):
                     values = np.where(tokens > 0, mix(tokens + np.uint64(k << 40)) | np.uint64(1), np.uint64(0))
                     centre, left, right = compact_windows(values, size)
                     if not len(centre):
                         continue
                     doc = np.searchsorted(starts, centre, "right") - 1
-                    # A shingle that a document repeats gives one window over all its places.
-                    order = np.lexsort((values[centre], doc))
-                    centre, doc = centre[order], doc[order]
-                    new = np.flatnonzero(np.concatenate(([True], (np.diff(doc) != 0) | (values[centre[1:]] != values[centre[:-1]]))))
                     # Passages of the least length around the smallest hash decide; longer ones have others beside it.
-                    left, right = np.maximum(left[order], centre - REACH * size), np.minimum(right[order], centre + REACH * size)
-                    left, right = np.minimum.reduceat(left, new), np.maximum.reduceat(right, new)
-                    centre, doc = centre[new], doc[new]
+                    left, right = np.maximum(left, centre - REACH * size), np.minimum(right, centre + REACH * size)
+                    # Where a document repeats a shingle, one of its places with equal surroundings does.
+                    around = sums[right + 1] - sums[left]
+                    order = np.lexsort((around, values[centre], doc))
+                    new = np.any([np.diff(x[order], prepend=~x[order[:1]]) != 0 for x in (doc, values[centre], around)], axis=0)
+                    centre, left, right, doc = (x[order[new]] for x in (centre, left, right, doc))
                     yield pa.RecordBatch.from_arrays(
                         [
                             *(batch.column(c).take(pa.array(long[doc])) for c in (0, 2)),
@@ -220,38 +224,114 @@ def _verify(words: int, similarity: float):
     return verify
 
 
+def _half(shingles: np.ndarray) -> np.ndarray:
+    """Half of each hash, which does where links are confirmed on the texts; the lowest bit is free for a flag."""
+    return (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+
+
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each window; their lowest bit tells whether they lie outside all passages found so far."""
     for whole in batches:
         for i in range(0, whole.num_rows, 50):
             batch = whole.slice(i, 50)
             shingles, begin, end = shingle_hashes(*word_hashes(batch.column(1)), WIDTH)
-            rows, lows, sizes, parts = [], [], [], []
+            rows, keys, parts = [], [], []
             for d, (windows, found) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
-                # Half a hash does here, as links are confirmed on the texts.
-                own = (shingles[begin[d] : end[d]] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+                own = _half(shingles[begin[d] : end[d]])
                 for passage in found or ():
                     own[passage["start_word"] : passage["end_word"] - WIDTH + 1] &= ~np.uint32(1)
                 for w in windows:
                     rows.append(d)
-                    lows.append(w["low"])
-                    sizes.append(w["size"])
+                    keys.append((w["low"], w["rare"], w["size"]))
                     parts.append(own[w["first"] : w["last"] + 1])
             if rows:
                 ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(pa.array(rows)),
-                        pa.array(lows, pa.int64()),
-                        pa.array(sizes, pa.int64()),
+                        *(pa.array(x, pa.int64()) for x in zip(*keys, strict=True)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).view(np.int32))),
                     ],
-                    names=["id", "low", "size", "shingles"],
+                    names=["id", "low", "rare", "size", "shingles"],
                 )
 
 
-def block_partners(ids: list, sides: np.ndarray, windows: list[np.ndarray], size: int, similarity: float) -> Iterator[tuple[int, int]]:
-    """``(window, earlier window)`` for each open stretch that a window shares with one of a smaller id.
+def rarest(window: np.ndarray, common: np.ndarray, size: int, similarity: float) -> np.ndarray:
+    """Shingles of which two similar passages share one, unless all that they share is ``common``.
+
+    Of two passages, at most a fixed number of shingles is not in the other.  So
+    the first shared one, in any order of all shingles, is among as many and one
+    of either side.  Here common shingles come last, and then are left out.
+    """
+    apart = int((1 - similarity) / similarity * size + 1e-9) + 1
+    distinct = np.unique(window)
+    if len(distinct) == len(window) > size > apart:
+        order = window | (np.isin(window, common).astype(np.uint64) << np.uint64(32))
+        runs = np.lib.stride_tricks.sliding_window_view(order, size)
+        distinct = np.unique(np.partition(runs, apart - 1, axis=1)[:, :apart]).astype(np.uint32)
+    return distinct[~np.isin(distinct, common)]
+
+
+def _split(size: int, similarity: float):
+    """One row for each rare shingle of a window."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for i in range(0, whole.num_rows, 50):
+                batch = whole.slice(i, 50)
+                shingles, begin, end = shingle_hashes(*word_hashes(batch.column(1)), WIDTH)
+                rows, windows, parts = [], [], []
+                for d, found in enumerate(batch.column(2).to_pylist()):
+                    own = _half(shingles[begin[d] : end[d]])
+                    for w in found:
+                        parts.append(rarest(own[w["first"] : w["last"] + 1], np.array(w["common"], np.int32).view(np.uint32), size, similarity))
+                        rows.append(d)
+                        windows.append((w["low"], w["first"], w["last"]))
+                if rows:
+                    at = np.repeat(np.arange(len(rows)), [len(x) for x in parts])
+                    low, first, last = np.array(windows, np.int64)[at].T
+                    columns = [pa.array(low), pa.array(np.concatenate(parts).astype(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.array(rows)[at])), *columns], names=["id", "low", "rare", "first", "last"])
+
+    return split
+
+
+def promising(groups: np.ndarray, lengths: np.ndarray, shingles: np.ndarray, size: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(alive, later)``: windows that can share a passage within their group, and those that can share an open one with an earlier window.
+
+    Such a window has a run of ``size`` shingles of which enough are in other
+    windows of the group.  As those may drop out too, this is repeated until none does.
+    """
+    least = ceil(similarity * size)
+    n = len(lengths)
+    window = np.repeat(np.arange(n), lengths)
+    tokens = (groups[window].astype(np.uint64) << np.uint64(32)) | (shingles >> np.uint32(1))
+    order = np.argsort(tokens, kind="stable")
+    holder = window[order]
+    new = np.flatnonzero(np.concatenate(([True], np.diff(tokens[order]) > 0)))
+    number = np.empty(len(tokens), np.int64)
+    number[order] = np.repeat(np.arange(len(new)), np.diff([*new, len(tokens)]))
+    starts = np.arange(max(0, len(tokens) - size + 1))
+    starts = starts[window[starts] == window[starts + size - 1]]
+
+    def runs(chosen: np.ndarray) -> np.ndarray:
+        sums = np.concatenate(([0], np.cumsum(chosen)))
+        return starts[sums[starts + size] - sums[starts] >= least]
+
+    alive, before = np.ones(n, bool), n + 1
+    while alive.sum() < before:
+        before = alive.sum()
+        first = np.minimum.reduceat(np.where(alive[holder], holder, n), new)[number]
+        last = np.maximum.reduceat(np.where(alive[holder], holder, -1), new)[number]
+        alive &= np.bincount(window[runs(first < last)], minlength=n) > 0
+    earlier = first < window
+    dense = runs(earlier)
+    free = np.concatenate(([0], np.cumsum(earlier & (shingles & np.uint32(1) > 0))))
+    return alive, alive & (np.bincount(window[dense[free[dense + size] > free[dense]]], minlength=n) > 0)
+
+
+def block_partners(ids: list, sides: np.ndarray, windows: list[np.ndarray], later: np.ndarray, size: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """``(window, earlier window)`` for each open stretch that one of the windows ``later`` shares with one of a smaller id.
 
     Windows are in order of their ids.  Those of the same side are not compared, unless it is side 2.
     """
@@ -267,7 +347,7 @@ def block_partners(ids: list, sides: np.ndarray, windows: list[np.ndarray], size
     def holding(shingles: np.ndarray) -> np.ndarray:
         return np.concatenate([holders[starts[x] : starts[x + 1]] for x in shingles]) if len(shingles) else holders[:0]
 
-    for i in range(1, n):
+    for i in later:
         own = number[ends[i] : ends[i + 1]]
         free = (windows[i] & np.uint32(1)).astype(bool)
         shared = np.bincount(holding(np.unique(own[free])), minlength=n) > 0
@@ -305,17 +385,30 @@ def block_partners(ids: list, sides: np.ndarray, windows: list[np.ndarray], size
 
 
 def _open_links(size: int, similarity: float):
+    def links(blocks: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_tables(blocks).append_column("block", pa.array(np.repeat(np.arange(len(blocks)), [len(b) for b in blocks])))
+        rows = rows.sort_by([("block", "ascending"), ("id", "ascending")]).combine_chunks()
+        lists, sides, group = rows["shingles"].combine_chunks(), rows["side"].to_numpy(), rows["block"].to_numpy()
+        flat, lengths = lists.flatten().to_numpy().view(np.uint32), lists.value_lengths().to_numpy()
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        alive, later = promising(group, lengths, flat, size, similarity)
+        kept = np.flatnonzero(alive & np.isin(group, group[later]))
+        for block in np.split(kept, np.flatnonzero(np.diff(group[kept])) + 1) if len(kept) else ():
+            windows = [flat[ends[k] : ends[k + 1]] for k in block]
+            found = list(block_partners(rows["id"].take(pa.array(block)).to_pylist(), sides[block], windows, np.flatnonzero(later[block]), size, similarity))
+            if found:
+                yield pa.RecordBatch.from_arrays([rows["id"].combine_chunks().take(pa.array(block[list(x)])) for x in zip(*found, strict=True)], names=["id", "other"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sorted_groups(batches, 3):
-            ids = block["id"].to_pylist()
-            order = sorted(range(len(ids)), key=ids.__getitem__)
-            block = block.take(pa.array(order))
-            lists = block["shingles"].combine_chunks()
-            flat, ends = lists.flatten().to_numpy().view(np.uint32), np.cumsum([0, *lists.value_lengths().to_pylist()])
-            windows = [flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            links = list(block_partners([ids[k] for k in order], block["side"].to_numpy(), windows, size, similarity))
-            if links:
-                yield pa.RecordBatch.from_arrays([block["id"].combine_chunks().take(pa.array(x)) for x in zip(*links, strict=True)], names=["id", "other"])
+        held, n = [], 0
+        for block in sorted_groups(batches, 4):
+            held.append(block)
+            n += len(block)
+            if n >= BATCH:
+                yield from links(held)
+                held, n = [], 0
+        if held:
+            yield from links(held)
 
     return compare
 
@@ -325,18 +418,33 @@ def _links_beyond(shared: DataFrame, found: DataFrame, texts: DataFrame, size: i
     kind = texts.schema["id"].dataType.simpleString()
     passages = found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("found"))
     covered = F.exists("found", lambda p: (p.start_word <= F.col("first")) & (p.end_word >= F.col("last") + WIDTH))
-    members = shared.where("size > 2").select("id", "low", "size", "first", "last").join(passages, "id", "left").withColumn("open", ~F.coalesce(covered, F.lit(False)))
-    crowded = members.where("open").select("low").distinct()
-    wanted = members.join(crowded, "low").groupBy("id").agg(F.collect_list(F.struct("low", "size", "first", "last")).alias("windows"), F.first("found").alias("found"))
-    contents = texts.join(wanted, "id").select("id", "text", "windows", "found").mapInArrow(_contents, f"id {kind}, low long, size long, shingles array<int>")
+    crowded = shared.where("size > 2 AND id > other.id").join(passages, "id", "left").where(~F.coalesce(covered, F.lit(False))).select("low").distinct()
+    members = shared.where("size > 2").join(crowded, "low", "left_semi")
+
+    def contents(windows: DataFrame) -> DataFrame:
+        wanted = windows.groupBy("id").agg(F.collect_list(F.struct("low", "rare", "size", "first", "last")).alias("windows")).join(passages, "id", "left")
+        return texts.join(wanted, "id").select("id", "text", "windows", "found").mapInArrow(_contents, f"id {kind}, low long, rare long, size long, shingles array<int>")
+
+    whole = F.lit(0).cast("long").alias("rare")
+    large = members.where(F.col("size") > BLOCK)
+    # What all windows of a large group have in common, its first document has too; that one has been compared with all others.
+    common = contents(large.where("id = other.id AND first = other.first").select("id", "low", whole, "size", "first", "last")).groupBy("low").agg(F.first(F.transform("shingles", lambda x: x.bitwiseOR(F.lit(1)))).alias("common"))
+    rare = (
+        texts.join(large.join(common, "low").groupBy("id").agg(F.collect_list(F.struct("low", "first", "last", "common")).alias("windows")), "id")
+        .select("id", "text", "windows")
+        .mapInArrow(_split(size, similarity), f"id {kind}, low long, rare long, first int, last int")
+    )
+    rare = stored(rare)
+    together = rare.groupBy("low", "rare").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    windows = members.where(F.col("size") <= BLOCK).select("id", "low", whole, "size", "first", "last").union(rare.join(together, ["low", "rare"]).select("id", "low", "rare", "size", "first", "last"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.hash("id"), blocks)
     side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
-    dealt = contents.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
-        "low", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", side.alias("side"), "shingles"
+    dealt = contents(windows).select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
+        "low", "rare", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "id", side.alias("side"), "shingles"
     )
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = dealt.repartition(tasks, "low", "i", "j").sortWithinPartitions("low", "i", "j")
+    dealt = dealt.repartition(tasks, "low", "rare", "i", "j").sortWithinPartitions("low", "rare", "i", "j")
     return cut_lineage(dealt.mapInArrow(_open_links(size, similarity), f"id {kind}, other {kind}").distinct())
 
 
@@ -366,8 +474,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     windows = marked.mapInArrow(_windows(words), f"id {kind}, mark long, low long, first int, last int")
     # Of equal texts, only the first one's windows are compared.
     alike = Window.partitionBy("low")
-    first_copy = F.coalesce(F.col("mark") != F.lag("mark").over(alike.orderBy("mark", "id")), F.lit(True))
-    windows = windows.withColumn("first_copy", first_copy).where("first_copy").drop("mark", "first_copy")
+    first_copy = F.min("id").over(alike.orderBy("mark").rangeBetween(Window.currentRow, Window.currentRow))
+    windows = windows.withColumn("first_copy", first_copy).where("id = first_copy").drop("mark", "first_copy")
     # One pass over the windows, which are small rows, finds the first document of each hash.
     shared = stored(
         windows.select(
