@@ -88,6 +88,15 @@ def test_fastest_ways_equal_shortest_paths(spark):
     assert routes.fastest_ways(df.where("false")).collect() == []
 
 
+def test_ways_are_compared_without_sorting_them(spark, capsys):
+    ways = spark.createDataFrame([(1, 3, (9, 2, [1, 2, 3])), (1, 4, (8, 2, [1, 5, 4])), (1, 6, (8, 2, [1, 2, 6]))], "from_zone int, to_zone int, best struct<seconds:long,rides:int,zones:array<int>>")
+    steps = spark.createDataFrame([(3, 7, 1), (4, 7, 1), (6, 7, 1), (3, 1, 1), (4, 8, 2**40)], "via int, next int, more long")
+    longer = routes.longer_ways(ways, steps)
+    assert {(r.from_zone, r.to_zone, *r.found[:2], *r.found.zones) for r in longer.collect()} == {(1, 7, 9, 3, 1, 2, 6, 7), (1, 8, 8 + 2**40, 3, 1, 5, 4, 8)}
+    longer.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+
+
 def test_forecast_is_the_mean_of_four_weeks(spark):
     first = TS(2024, 3, 4, 8, 30)
     trips = [ride(first, first)] * 3 + [ride(first + datetime.timedelta(weeks=2), first)] + [ride(TS(2024, 12, 31, 8), first), ride(TS(2023, 12, 31, 8), first)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripframe.functions import temporal as tm
@@ -13,6 +13,8 @@ from tripframe.storage import checkpoint_dir
 ROUTE = ("PULocationID", "DOLocationID")
 #: Zone ids that stand for trips of unknown or outside zones.
 CATCH_ALL_ZONES = (264, 265)
+#: More than the number of ways from one zone.
+RANKS = 1 << 31
 
 
 def _ridden(trips: DataFrame) -> DataFrame:
@@ -52,6 +54,24 @@ def route_seconds(trips: DataFrame) -> DataFrame:
     return timed.groupBy("from_zone", "to_zone").agg(_lower_median("seconds").cast("long").alias("direct_seconds"))
 
 
+def longer_ways(ways: DataFrame, steps: DataFrame) -> DataFrame:
+    """The fastest of ``ways`` with one of ``steps`` added, as ``from_zone, to_zone, found``; all ways have as many rides.
+
+    There are as many candidates as triples of zones.  So each is one number, its
+    seconds followed by the rank of its way, of which tasks keep the smallest per
+    pair of zones; whole ways would have to be sorted first.
+    """
+    rank = F.row_number().over(Window.partitionBy("from_zone").orderBy("best.zones"))
+    ranked = ways.withColumn("rank", rank)
+    scale = F.lit(RANKS).cast("decimal(10,0)")
+    starts = ranked.select("from_zone", F.col("to_zone").alias("via"), (F.col("best.seconds").cast("decimal(19,0)") * scale + F.col("rank")).alias("least"))
+    onward = steps.select("via", "next", (F.col("more").cast("decimal(19,0)") * scale).alias("more"))
+    least = starts.join(onward, "via").where("from_zone <> next").groupBy("from_zone", "next").agg(F.min(F.col("least") + F.col("more")).alias("least"))
+    least = least.select("from_zone", "next", F.expr(f"least div {RANKS}").alias("seconds"), (F.col("least") % scale).cast("int").alias("rank"))
+    way = F.struct("seconds", (F.col("best.rides") + 1).alias("rides"), F.concat("best.zones", F.array("next")).alias("zones"))
+    return least.join(ranked.drop("to_zone"), ["from_zone", "rank"]).select("from_zone", F.col("next").alias("to_zone"), way.alias("found"))
+
+
 def fastest_ways(routes: DataFrame) -> DataFrame:
     """The fastest way between any two zones that routes join, also over other zones.
 
@@ -69,9 +89,7 @@ def fastest_ways(routes: DataFrame) -> DataFrame:
     best = routes.select(*ends, way.alias("best"))
     new, steps = best, routes.select(F.col("from_zone").alias("via"), F.col("to_zone").alias("next"), F.col("direct_seconds").alias("more"))
     while True:
-        longer = F.struct((F.col("best.seconds") + F.col("more")).alias("seconds"), (F.col("best.rides") + 1).alias("rides"), F.concat("best.zones", F.array("next")).alias("zones"))
-        found = new.join(steps, F.col("to_zone") == F.col("via")).where("from_zone <> next").select("from_zone", F.col("next").alias("to_zone"), longer.alias("found"))
-        found = found.groupBy(*ends).agg(F.min("found").alias("found"))
+        found = longer_ways(new, steps)
         faster = F.col("best").isNull() | (F.col("found.seconds") < F.col("best.seconds"))
         merged = best.join(found, ends, "full").select(*ends, F.when(faster, F.col("found")).otherwise(F.col("best")).alias("best"), F.coalesce(faster, F.lit(False)).alias("new"))
         merged = merged.checkpoint()
