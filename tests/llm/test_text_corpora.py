@@ -88,6 +88,21 @@ def test_near_duplicates_match_brute_force(spark, width):
         assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(label)
 
 
+def test_near_duplicates_read_the_corpus_twice(spark):
+    """Once to sign it and once for the texts of candidates."""
+    texts = [" ".join(prose(i % 40, 60)) + f" {i}" * (i // 40) for i in range(80)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = near_duplicates(table(spark, texts).mapInArrow(count, SCHEMA)).collect()
+    assert [r.component_id for r in sorted(rows)] == [*range(40)] * 2
+    assert read.value == 2 * len(texts)
+
+
 def test_quality_rules_count_and_judge(spark):
     good = " ".join(w if i % 4 else "the" for i, w in enumerate(prose(1, 200)))
     spam = " ".join(f"{w}###" for w in prose(2, 200))
