@@ -20,10 +20,10 @@ from tripframe.llm.mixing import mix_sources, sample_copies, source_targets
 from tripframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tripframe.llm.quality_classifier import fit_quality_model, quality_report, score_quality
 from tripframe.llm.quality_rules import apply_quality_rules, keep_good_documents
-from tripframe.llm.repeated_passages import compact_windows, promising, rarest, repeated_passages
+from tripframe.llm.repeated_passages import _windows, common_run, compact_windows, promising, rarest, repeated_passages
 from tripframe.llm.sharding import shard_report, shuffle_into_shards
 from tripframe.llm.warc import read_archives, records_in_range, write_archives
-from tripframe.llm.words import word_hashes
+from tripframe.llm.words import word_counts, word_hashes
 
 SCHEMA = "doc_id long, text string, source string, id string, row string, shard int"
 ODD_TEXTS = [None, "", " \n\t ", "word", "Ünïcode wörds\x0bhere", "a\x00b c", "same same same same same", "\n\n\n"]
@@ -48,6 +48,7 @@ def test_word_hashes_follow_words():
 
     texts = [*ODD_TEXTS, "one two", " one\ttwo ", "x" * 3_000_000 + " one"]
     hashes, first = word_hashes(pa.array(texts))
+    assert word_counts(pa.array(texts)).tolist() == [len(words_of(text)) for text in texts]
     seen = {}
     for i, text in enumerate(texts):
         own = words_of(text)
@@ -271,6 +272,23 @@ def test_compact_windows_match_brute_force():
         assert list(zip(*compact_windows(values, size), strict=True)) == want
 
 
+def test_few_windows_meet_in_every_common_run():
+    import pyarrow as pa
+
+    def windows(texts):
+        batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), pa.array([0] * len(texts))], names=["id", "text", "mark"])
+        return pa.Table.from_batches(_windows(50, 0.8)([batch])).to_pylist()
+
+    run = common_run(46, 0.8) + 4
+    assert (run, common_run(46, 1)) == (25, 46)
+    shared = [prose(i, run, 10**6) for i in range(200)]
+    lows = [{w["low"] for w in windows(beside([x], seed))} for seed in (3000, 5000) for x in shared]
+    assert all(lows[i] & lows[200 + i] for i in range(200))
+    assert len(windows([" ".join(prose(1, 10_000, 10**6))])) < 2000
+    # Made-up text that repeats one word has a single window.
+    assert len(windows(["again " * 500])) == 1
+
+
 def test_repeated_passages_are_located(spark):
     passage = prose(1, 70)
     hosts = [prose(10 + i, 200) for i in range(6)]

@@ -1,15 +1,15 @@
 """Near-duplicate passages of documents, found by compact windows.
 
-A document is its sequence of five-word shingles.  For a hash function, every
-passage has a shingle of smallest hash.  All passages that share one such
-shingle form a compact window: they lie between the nearest smaller hashes to
-its left and right, the bounds of its subtree in the Cartesian tree of the
-hashes.  So a document needs about two windows per passage length and hash
-function instead of one signature per passage.
+A document is its sequence of shingles, runs of a few words.  Every run of
+shingles has one of smallest hash.  All runs that share one such shingle form a compact window:
+they lie between the nearest smaller hashes to its left and right, the bounds of
+its subtree in the Cartesian tree of the hashes.  So a document needs about two
+windows per run length instead of one signature per run.
 
-Windows of different documents that share a smallest hash are joined.  Where the
-windows of two documents overlap under enough hash functions, both texts are
-compared, and passages with enough common shingles are reported.
+Two similar passages differ in few places, so they have a run of some length in
+common, and with it the shingle of smallest hash.  Windows of different documents
+that share a smallest hash are joined, the texts around them are compared, and
+passages with enough common shingles are reported.
 
 At first each window meets only the first document of its hash.  Where three or
 more documents have a hash and a window reaches beyond the passages found so
@@ -21,6 +21,7 @@ shingle in common meet.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from math import ceil
 
@@ -31,16 +32,17 @@ from pyspark.sql import functions as F
 
 from tripframe.llm.near_duplicates import sorted_groups
 from tripframe.llm.storage import cut_lineage, stored
-from tripframe.llm.words import mix, shingle_hashes, word_array, word_hashes
+from tripframe.llm.words import mix, shingle_hashes, word_counts, word_hashes
 
 WIDTH = 5
-HASHES = 8
-#: Hash functions that have to agree; at similarity 0.8 they fail to with a chance of 0.008%, and less above.
-AGREE = 2
+#: Words of the shingles whose hashes make the windows; longer ones recur less by chance, but make more windows.
+ANCHOR = 12
 #: How far a window reaches from its smallest hash, in least passage lengths.
 REACH = 1
 #: Windows of one hash that are compared at once; larger groups are split by rare shingles.
 BLOCK = 250
+#: Areas of one document that are cut from its text at once.
+AREAS = 1000
 #: Windows whose shared shingles are counted together.
 BATCH = 4000
 
@@ -86,15 +88,36 @@ def compact_windows(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return centre[keep], left[keep], right[keep]
 
 
-def _windows(words: int):
+def common_run(size: int, similarity: float) -> int:
+    """Shingles in a row that two similar passages of ``size`` shingles or more have in common at least.
+
+    Each place where they part takes ``WIDTH - 1`` shingles or more from either
+    side, so longer passages may part in more places.  Phrases that a passage
+    repeats may take fewer.
+    """
+    lost = WIDTH - 1
+    least, places = size, 0
+    while similarity < 1:
+        places += 1
+        needed = max(size, ceil(lost * places * (1 + similarity) / (1 - similarity) - 1e-6))
+        least = min(least, ceil((needed - lost * places) / (places + 1)))
+        if needed > size:
+            break
+    return max(1, least)
+
+
+def _windows(words: int, similarity: float):
     size = words - WIDTH + 1
+    run = common_run(size, similarity) + WIDTH - 1
+    anchor = min(ANCHOR, run)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for i in range(0, whole.num_rows, 500):
                 batch = whole.slice(i, 500)
-                shingles, begin, end = shingle_hashes(*word_hashes(batch.column(1)), WIDTH)
-                long = np.flatnonzero(end - begin >= size)
+                hashes, first = word_hashes(batch.column(1))
+                shingles, begin, end = shingle_hashes(hashes, first, anchor)
+                long = np.flatnonzero(np.diff(first) >= words)
                 if not len(long):
                     continue
                 lengths = end[long] - begin[long]
@@ -103,43 +126,45 @@ def _windows(words: int):
                 for s, d in zip(starts, long, strict=True):
                     tokens[s : s + end[d] - begin[d]] = shingles[begin[d] : end[d]] | np.uint64(1)
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(tokens)))
-                for k in range(HASHES):
-                    values = np.where(tokens > 0, mix(tokens + np.uint64(k << 40)) | np.uint64(1), np.uint64(0))
-                    centre, left, right = compact_windows(values, size)
-                    if not len(centre):
-                        continue
-                    doc = np.searchsorted(starts, centre, "right") - 1
-                    # Passages of the least length around the smallest hash decide; longer ones have others beside it.
-                    left, right = np.maximum(left, centre - REACH * size), np.minimum(right, centre + REACH * size)
-                    # Where a document repeats a shingle, one of its places with equal surroundings does.
-                    around = sums[right + 1] - sums[left]
-                    order = np.lexsort((around, values[centre], doc))
-                    new = np.any([np.diff(x[order], prepend=~x[order[:1]]) != 0 for x in (doc, values[centre], around)], axis=0)
-                    centre, left, right, doc = (x[order[new]] for x in (centre, left, right, doc))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            *(batch.column(c).take(pa.array(long[doc])) for c in (0, 2)),
-                            pa.array((values[centre] & np.uint64(2**64 - 8) | np.uint64(k)).view(np.int64)),
-                            *(pa.array((x - starts[doc]).astype(np.int32)) for x in (left, right)),
-                        ],
-                        names=["id", "mark", "low", "first", "last"],
-                    )
+                values = np.where(tokens > 0, mix(tokens) | np.uint64(1), np.uint64(0))
+                centre, _, _ = compact_windows(values, run - anchor + 1)
+                if not len(centre):
+                    continue
+                doc = np.searchsorted(starts, centre, "right") - 1
+                # A stretch that repeats one phrase over and over has one window.
+                chain = np.flatnonzero((np.diff(centre, prepend=-1) > anchor) | (np.diff(values[centre], prepend=np.uint64(0)) != 0) | (np.diff(doc, prepend=-1) != 0))
+                until = centre[np.append(chain[1:], len(centre)) - 1]
+                centre, doc = centre[chain], doc[chain]
+                # Passages of the least length around the smallest hash decide; longer ones have others beside it.
+                left, right = np.maximum(starts[doc], centre - REACH * size), np.minimum(starts[doc] + lengths[doc] - 1, until + REACH * size)
+                # Where a document repeats a shingle, one of its places with equal surroundings does.
+                around = sums[right + 1] - sums[left]
+                order = np.lexsort((around, values[centre], doc))
+                new = np.any([np.diff(x[order], prepend=~x[order[:1]]) != 0 for x in (doc, values[centre], around)], axis=0)
+                centre, left, right, doc = (x[order[new]] for x in (centre, left, right, doc))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(c).take(pa.array(long[doc])) for c in (0, 2)),
+                        pa.array(values[centre].view(np.int64)),
+                        *(pa.array((x - starts[doc]).astype(np.int32)) for x in (left, right + anchor - WIDTH)),
+                    ],
+                    names=["id", "mark", "low", "first", "last"],
+                )
 
     return cut
 
 
-def _agreeing(windows: list[dict]) -> list[tuple[int, int, int, int]]:
-    """Areas of two documents where the windows of enough hash functions overlap in both."""
-    areas: list[list] = []
+def _together(windows: list[dict]) -> list[list[int]]:
+    """Areas of two documents where their common windows overlap in both."""
+    areas: list[list[int]] = []
     for w in sorted(windows, key=lambda w: (w["first"], w["other_first"])):
         for area in reversed(areas):
             if w["first"] <= area[1] and w["other_first"] <= area[3] and w["other_last"] >= area[2]:
                 area[1], area[2], area[3] = max(area[1], w["last"]), min(area[2], w["other_first"]), max(area[3], w["other_last"])
-                area[4].add(w["low"] & 7)
                 break
         else:
-            areas.append([w["first"], w["last"], w["other_first"], w["other_last"], {w["low"] & 7}])
-    return [tuple(a[:4]) for a in areas if len(a[4]) >= AGREE]
+            areas.append([w["first"], w["last"], w["other_first"], w["other_last"]])
+    return areas
 
 
 def common_passages(own: np.ndarray, other: np.ndarray, size: int, similarity: float) -> Iterator[tuple[int, int, int, int, float]]:
@@ -191,7 +216,7 @@ def _areas(margin: int):
             found = [
                 (d, max(0, a - margin), b + margin, max(0, x - margin), y + margin)
                 for d, windows in enumerate(batch.column(2).to_pylist())
-                for a, b, x, y in _agreeing(windows)
+                for a, b, x, y in _together(windows)
             ]
             rows, *bounds = zip(*found, strict=True) if found else [()] * 5
             ids = [batch.column(c).take(pa.array(rows, pa.int64())) for c in (0, 1)]
@@ -200,6 +225,22 @@ def _areas(margin: int):
     return place
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each area of a text, as they stand there."""
+    for whole in batches:
+        for i in range(0, whole.num_rows, 50):
+            areas, passages = [], []
+            for text, wanted in zip(*(whole.slice(i, 50).column(c).to_pylist() for c in (0, 1)), strict=True):
+                spans = [m.span() for m in re.finditer(r"[^ \t-\r]+", text)]
+                for area in wanted:
+                    areas.append(area)
+                    passages.append(text[spans[area["low"]][0] : spans[min(area["high"] + WIDTH, len(spans)) - 1][1]])
+            if areas:
+                rows = pa.array(areas, whole.schema.field(1).type.value_type)
+                names = ["own", "id", "other", "first", "other_first"]
+                yield pa.RecordBatch.from_arrays([*(rows.field(n) for n in names), pa.array(passages, pa.string())], names=[*names, "passage"])
+
+
 def _verify(words: int, similarity: float):
     size = words - WIDTH + 1
 
@@ -344,27 +385,30 @@ def block_partners(ids: list, sides: np.ndarray, windows: list[np.ndarray], late
     held = np.unique(number * n + np.repeat(np.arange(n), np.diff(ends)))
     starts, holders = np.searchsorted(held, np.arange(len(tokens) + 1) * n), held % n
 
-    def holding(shingles: np.ndarray) -> np.ndarray:
-        return np.concatenate([holders[starts[x] : starts[x + 1]] for x in shingles]) if len(shingles) else holders[:0]
+    def holding(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows that hold each of the shingles, and the place of that shingle."""
+        counts = starts[shingles + 1] - starts[shingles]
+        place = np.repeat(np.arange(len(shingles)), counts)
+        return holders[(starts[shingles] - np.cumsum(counts) + counts)[place] + np.arange(len(place))], place
 
     for i in later:
         own = number[ends[i] : ends[i + 1]]
         free = (windows[i] & np.uint32(1)).astype(bool)
-        shared = np.bincount(holding(np.unique(own[free])), minlength=n) > 0
+        shared = np.bincount(holding(np.unique(own[free]))[0], minlength=n) > 0
         shared[i:] = False
         if not shared.any():
             continue
         shared &= (sides != sides[i]) | (sides == 2)
-        shared &= np.bincount(holding(np.unique(own)), minlength=n) >= least
+        shared &= np.bincount(holding(np.unique(own))[0], minlength=n) >= least
         others = np.array([j for j in np.flatnonzero(shared) if ids[j] != ids[i]], np.int64)
         if not len(others):
             continue
         row = np.full(n, -1)
         row[others] = np.arange(len(others))
         common = np.zeros((len(others), len(own)), bool)
-        for at, x in enumerate(own):
-            found = row[holders[starts[x] : starts[x + 1]]]
-            common[found[found >= 0], at] = True
+        held_by, at = holding(own)
+        known = row[held_by] >= 0
+        common[row[held_by[known]], at[known]] = True
         # Only runs of the least length with enough common shingles can belong to a passage.
         sums = np.pad(np.cumsum(common, axis=1), ((0, 0), (1, 0)))
         dense = sums[:, size:] - sums[:, :-size] >= least
@@ -413,13 +457,15 @@ def _open_links(size: int, similarity: float):
     return compare
 
 
-def _links_beyond(shared: DataFrame, found: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``(id, other)`` of documents that share more than the passages found so far tell."""
+def _links_beyond(shared: DataFrame, found: DataFrame, texts: DataFrame, size: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """``(id, other)`` of documents that share more than the passages found so far tell, and the texts of all that may."""
     kind = texts.schema["id"].dataType.simpleString()
     passages = found.groupBy("id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("found"))
     covered = F.exists("found", lambda p: (p.start_word <= F.col("first")) & (p.end_word >= F.col("last") + WIDTH))
     crowded = shared.where("size > 2 AND id > other.id").join(passages, "id", "left").where(~F.coalesce(covered, F.lit(False))).select("low").distinct()
-    members = shared.where("size > 2").join(crowded, "low", "left_semi")
+    members = stored(shared.where("size > 2").join(crowded, "low", "left_semi"))
+    # Few documents are left here, so their texts are set aside for the steps below.
+    texts = stored(texts.join(members.select("id").distinct(), "id", "left_semi"))
 
     def contents(windows: DataFrame) -> DataFrame:
         wanted = windows.groupBy("id").agg(F.collect_list(F.struct("low", "rare", "size", "first", "last")).alias("windows")).join(passages, "id", "left")
@@ -445,13 +491,20 @@ def _links_beyond(shared: DataFrame, found: DataFrame, texts: DataFrame, size: i
     )
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.repartition(tasks, "low", "rare", "i", "j").sortWithinPartitions("low", "rare", "i", "j")
-    return cut_lineage(dealt.mapInArrow(_open_links(size, similarity), f"id {kind}, other {kind}").distinct())
+    return cut_lineage(dealt.mapInArrow(_open_links(size, similarity), f"id {kind}, other {kind}").distinct()), texts
+
+
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(word_counts(batch.column(2)))], names=["id", "mark", "n"])
 
 
 def _copies(marked: DataFrame, words: int) -> DataFrame:
     """One passage, the whole text, for each document whose text an earlier one has."""
-    counted = marked.select("id", "mark", F.regexp_count("text", F.lit("[^ \\t-\\r]+")).cast("long").alias("n")).where(F.col("n") >= words)
-    first = counted.groupBy("mark").agg(F.min("id").alias("other"), F.countDistinct("id").alias("copies")).where("copies > 1").drop("copies")
+    kind = marked.schema["id"].dataType.simpleString()
+    counted = marked.select("id", "mark", "text").mapInArrow(_lengths, f"id {kind}, mark long, n long").where(F.col("n") >= words)
+    # Equal texts are equally long, so only one side counts its words.
+    first = marked.where("text IS NOT NULL").groupBy("mark").agg(F.min("id").alias("other"), F.countDistinct("id").alias("copies")).where("copies > 1").drop("copies")
     start = F.lit(0).cast("long")
     return counted.join(first, "mark").where("id > other").select("id", "other", start, "n", start, "n", F.lit(1.0))
 
@@ -471,7 +524,7 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     result = f"id {kind}, other {kind}, start_word long, end_word long, other_start_word long, other_end_word long, similarity double"
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL")
     marked = texts.withColumn("mark", F.xxhash64("text"))
-    windows = marked.mapInArrow(_windows(words), f"id {kind}, mark long, low long, first int, last int")
+    windows = marked.mapInArrow(_windows(words, similarity), f"id {kind}, mark long, low long, first int, last int")
     # Of equal texts, only the first one's windows are compared.
     alike = Window.partitionBy("low")
     first_copy = F.min("id").over(alike.orderBy("mark").rangeBetween(Window.currentRow, Window.currentRow))
@@ -487,24 +540,26 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     pairs = (
         shared.where("id <> other.id")
         .groupBy("id", F.col("other.id").alias("other"))
-        .agg(F.collect_list(F.struct("low", "first", "last", F.col("other.first").alias("other_first"), F.col("other.last").alias("other_last"))).alias("windows"))
-        .where(F.size(F.array_distinct(F.transform("windows", lambda w: w.low.bitwiseAND(F.lit(7).cast("long"))))) >= AGREE)
+        .agg(F.collect_list(F.struct("first", "last", F.col("other.first").alias("other_first"), F.col("other.last").alias("other_last"))).alias("windows"))
     )
     areas = stored(pairs.mapInArrow(_areas(ceil((1 - similarity) * words)), f"id {kind}, other {kind}, first int, last int, other_first int, other_last int"))
     # Both sides fetch their words in one join, and only the words inside the areas travel on.
-    area = F.struct("*").alias("area")
-    wanted = areas.select(area, F.lit(True).alias("own"), "id", "first", "last").union(areas.select(area, F.lit(False), "other", "other_first", "other_last"))
-    passage = F.array_join(F.slice(word_array(F.col("text")), F.col("first") + 1, F.col("last") - F.col("first") + WIDTH), " ")
+    pair = ["id", "other", "first", "other_first"]
+    own = areas.select("id", F.struct(F.lit(True).alias("own"), *pair, F.col("first").alias("low"), F.col("last").alias("high")).alias("area"))
+    facing = areas.select(F.col("other").alias("id"), F.struct(F.lit(False).alias("own"), *pair, F.col("other_first").alias("low"), F.col("other_last").alias("high")).alias("area"))
+    part = F.floor(F.row_number().over(Window.partitionBy("id").orderBy("area.low")) / AREAS)
+    wanted = own.union(facing).withColumn("part", part).groupBy("id", "part").agg(F.collect_list("area").alias("areas"))
     found = (
-        wanted.join(texts, "id")
-        .select("area", "own", passage.alias("passage"))
-        .groupBy("area")
+        texts.join(wanted, "id")
+        .select("text", "areas")
+        .mapInArrow(_cut, f"own boolean, id {kind}, other {kind}, first int, other_first int, passage string")
+        .groupBy(pair)
         .agg(F.max(F.when(F.col("own"), F.col("passage"))).alias("passage"), F.max(F.when(~F.col("own"), F.col("passage"))).alias("other_passage"))
-        .select("area.id", "area.other", "area.first", "area.other_first", "passage", "other_passage")
+        .select("id", "other", "first", "other_first", "passage", "other_passage")
         .mapInArrow(_verify(words, similarity), result)
     )
     found = stored(found.distinct())
-    links = _links_beyond(shared, found, texts, words - WIDTH + 1, similarity)
+    links, texts = _links_beyond(shared, found, texts, words - WIDTH + 1, similarity)
     whole = links.join(texts.toDF("id", "passage"), "id").join(texts.toDF("other", "other_passage"), "other")
     more = whole.select("id", "other", F.lit(0).alias("first"), F.lit(0).alias("other_first"), "passage", "other_passage").mapInArrow(_verify(words, similarity), result)
     found = found.join(links, ["id", "other"], "left_anti").union(more.distinct())
