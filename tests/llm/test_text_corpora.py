@@ -20,7 +20,7 @@ from tripframe.llm.mixing import mix_sources, sample_copies, source_targets
 from tripframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tripframe.llm.quality_classifier import fit_quality_model, quality_report, score_quality
 from tripframe.llm.quality_rules import apply_quality_rules, keep_good_documents
-from tripframe.llm.repeated_passages import _windows, common_run, compact_windows, promising, rarest, repeated_passages
+from tripframe.llm.repeated_passages import _windows, common_passages, common_run, compact_windows, promising, rarest, repeated_passages
 from tripframe.llm.sharding import shard_report, shuffle_into_shards
 from tripframe.llm.warc import read_archives, records_in_range, write_archives
 from tripframe.llm.words import word_counts, word_hashes
@@ -289,6 +289,14 @@ def test_few_windows_meet_in_every_common_run():
     assert len(windows(["again " * 500])) == 1
 
 
+def test_common_passages_are_cut_out_where_they_moved():
+    rng = np.random.default_rng(3)
+    own, other = rng.integers(1, 2**62, (2, 300)).astype(np.uint64)
+    other[30:90], other[200:260] = own[120:180], own[10:70]
+    other[225:230] = other[:5]
+    assert sorted(common_passages(own, other, 46, 0.8)) == [(10, 69, 200, 259, 55 / 65), (120, 179, 30, 89, 1.0)]
+
+
 def test_repeated_passages_are_located(spark):
     passage = prose(1, 70)
     hosts = [prose(10 + i, 200) for i in range(6)]

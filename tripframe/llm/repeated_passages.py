@@ -175,30 +175,39 @@ def common_passages(own: np.ndarray, other: np.ndarray, size: int, similarity: f
     stretch below ``size`` is widened to it over shingles that differ, as an
     edit near the end of a passage hides the words beyond.
     """
-    order = np.argsort(other, kind="stable")
-    at = np.minimum(np.searchsorted(other[order], own), len(other) - 1)
-    shared = np.flatnonzero(other[order][at] == own)
-    places = order[at[shared]]
+    # Small numbers stand for the shingles, so that a set of them is a row of flags.
+    distinct, number = np.unique(np.concatenate((own, other)), return_inverse=True)
+    own, other = number[: len(own)], number[len(own) :]
+    place = np.full(len(distinct), -1)
+    place[other[::-1]] = np.arange(len(other))[::-1]
+    shared = np.flatnonzero(place[own] >= 0)
+    places = place[own[shared]]
+
+    def flags(shingles: np.ndarray) -> np.ndarray:
+        chosen = np.zeros(len(distinct), bool)
+        chosen[shingles] = True
+        return chosen
+
     parts = [(0, len(shared))]
     while parts:
         low, high = parts.pop()
         if high - low < similarity * size:
             continue
         first, last = int(shared[low]), int(shared[high - 1])
-        mine = np.unique(own[first : last + 1])
-        theirs = np.flatnonzero(np.isin(other, mine))
-        piece = max(np.split(theirs, np.flatnonzero(np.diff(theirs) > 2 * WIDTH) + 1), key=len)
-        start, end = int(piece[0]), int(piece[-1])
+        mine = flags(own[first : last + 1])
+        theirs = np.flatnonzero(mine[other])
+        pieces = np.concatenate(([0], np.flatnonzero(np.diff(theirs) > 2 * WIDTH) + 1, [len(theirs)]))
+        longest = int(np.diff(pieces).argmax())
+        start, end = int(theirs[pieces[longest]]), int(theirs[pieces[longest + 1] - 1])
         if (missing := size - (last - first + 1)) > 0:
             before = min(missing, first, start)
             after = missing - before
             if max(last - len(own), end - len(other)) + after >= 0:
                 continue
             first, last, start, end = first - before, last + after, start - before, end + after
-            mine = np.unique(own[first : last + 1])
-        facing = np.unique(other[start : end + 1])
-        both = len(np.intersect1d(mine, facing, assume_unique=True))
-        alike = both / (len(mine) + len(facing) - both)
+            mine = flags(own[first : last + 1])
+        facing = flags(other[start : end + 1])
+        alike = int(np.count_nonzero(mine & facing)) / int(np.count_nonzero(mine | facing))
         if alike >= similarity:
             yield first, last, start, end, alike
             continue
