@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from tripframe.llm.mixing import mix_sources, sample_copies, source_targets
 from tripframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tripframe.llm.quality_classifier import fit_quality_model, quality_report, score_quality
 from tripframe.llm.quality_rules import apply_quality_rules, keep_good_documents
-from tripframe.llm.repeated_passages import _windows, common_passages, common_run, compact_windows, promising, rarest, repeated_passages
+from tripframe.llm.repeated_passages import _split, _windows, common_passages, common_run, compact_windows, promising, rarest, repeated_passages
 from tripframe.llm.sharding import shard_report, shuffle_into_shards
 from tripframe.llm.warc import read_archives, records_in_range, write_archives
 from tripframe.llm.words import word_counts, word_hashes
@@ -334,6 +335,18 @@ def test_passages_are_found_behind_a_shorter_common_part(spark):
     assert {(r.doc_id, r.first_doc_id, r.start_word, r.end_word) for r in rows} == {(120 + i, 60 + i, 40, 100) for i in range(60)}
 
 
+def test_overlapping_windows_give_a_rare_shingle_once():
+    passage = prose(1, 160, 10**6)
+    text = " ".join(passage + prose(2, 200, 10**6) + passage)
+    windows = [{"first": at, "last": at + 97, "common": [0]} for at in [*range(0, 57, 7), *range(360, 417, 7)]]
+    batch = pa.RecordBatch.from_pylist([{"id": 5, "text": text, "windows": windows}])
+    rows = [r for b in _split(46, 0.8)([batch]) for r in b.to_pylist()]
+    # The two places of the passage lie too far apart to be one stretch.
+    places = [[r for r in rows if (r["first"] < 200) == early] for early in (True, False)]
+    assert [(min(r["first"] for r in p), max(r["last"] for r in p)) for p in places] == [(0, 153), (360, 513)]
+    assert all(len({r["rare"] for r in p}) == len(p) for p in places)
+
+
 def test_passages_around_a_very_common_phrase_are_found(spark):
     phrase = prose(5, 20, 10**6)
     passages = [prose(100 + i, 20, 10**6) + phrase + prose(600 + i, 20, 10**6) for i in range(300)]

@@ -323,25 +323,31 @@ def rarest(window: np.ndarray, common: np.ndarray, size: int, similarity: float)
 
 
 def _split(size: int, similarity: float):
-    """One row for each rare shingle of a window."""
+    """One row for each rare shingle of a document, with the stretch of its windows there.
+
+    Windows overlap and share most of their shingles, so a row for each of them would repeat one many times.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for i in range(0, whole.num_rows, 50):
                 batch = whole.slice(i, 50)
                 shingles, begin, end = shingle_hashes(*word_hashes(batch.column(1)), WIDTH)
-                rows, windows, parts = [], [], []
+                windows, parts = [], []
                 for d, found in enumerate(batch.column(2).to_pylist()):
                     own = _half(shingles[begin[d] : end[d]])
                     for w in found:
                         parts.append(rarest(own[w["first"] : w["last"] + 1], np.array(w["common"], np.int32).view(np.uint32), size, similarity))
-                        rows.append(d)
-                        windows.append((w["low"], w["first"], w["last"]))
-                if rows:
-                    at = np.repeat(np.arange(len(rows)), [len(x) for x in parts])
-                    low, first, last = np.array(windows, np.int64)[at].T
-                    columns = [pa.array(low), pa.array(np.concatenate(parts).astype(np.int64)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.array(rows)[at])), *columns], names=["id", "low", "rare", "first", "last"])
+                        windows.append((d, w["first"], w["last"]))
+                if any(map(len, parts)):
+                    row, first, last = np.repeat(np.array(windows, np.int64), [len(x) for x in parts], axis=0).T
+                    rare = np.concatenate(parts).astype(np.int64)
+                    order = np.lexsort((first, rare, row))
+                    row, rare, first, last = (x[order] for x in (row, rare, first, last))
+                    apart = (np.diff(row) != 0) | (np.diff(rare) != 0) | (first[1:] > last[:-1])
+                    start = np.concatenate(([0], np.flatnonzero(apart) + 1))
+                    columns = [pa.array(rare[start]), *(pa.array(x.astype(np.int32)) for x in (first[start], np.maximum.reduceat(last, start)))]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[start])), *columns], names=["id", "rare", "first", "last"])
 
     return split
 
@@ -485,13 +491,13 @@ def _links_beyond(shared: DataFrame, found: DataFrame, texts: DataFrame, size: i
     # What all windows of a large group have in common, its first document has too; that one has been compared with all others.
     common = contents(large.where("id = other.id AND first = other.first").select("id", "low", whole, "size", "first", "last")).groupBy("low").agg(F.first(F.transform("shingles", lambda x: x.bitwiseOR(F.lit(1)))).alias("common"))
     rare = (
-        texts.join(large.join(common, "low").groupBy("id").agg(F.collect_list(F.struct("low", "first", "last", "common")).alias("windows")), "id")
+        texts.join(large.join(common, "low").groupBy("id").agg(F.collect_list(F.struct("first", "last", "common")).alias("windows")), "id")
         .select("id", "text", "windows")
-        .mapInArrow(_split(size, similarity), f"id {kind}, low long, rare long, first int, last int")
+        .mapInArrow(_split(size, similarity), f"id {kind}, rare long, first int, last int")
     )
     rare = stored(rare)
-    together = rare.groupBy("low", "rare").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    windows = members.where(F.col("size") <= BLOCK).select("id", "low", whole, "size", "first", "last").union(rare.join(together, ["low", "rare"]).select("id", "low", "rare", "size", "first", "last"))
+    together = rare.groupBy("rare").agg(F.count("*").alias("size"), F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    windows = members.where(F.col("size") <= BLOCK).select("id", "low", whole, "size", "first", "last").union(rare.join(together, "rare").select("id", F.lit(0).cast("long"), "rare", "size", "first", "last"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.hash("id"), blocks)
     side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
